@@ -60,7 +60,8 @@ def weekday_sunday0(t: str | Column) -> Column:
 
 def weekday_name(t: str | Column) -> Column:
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.weekday(col(t)) + 1)
+    t = col(t)
+    return F.when(t.isNotNull(), F.get(names, F.weekday(t)))
 
 
 def calendar_parts(t: str | Column, sunday_first: bool) -> list[Column]:

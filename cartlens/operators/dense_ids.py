@@ -42,7 +42,7 @@ def with_dense_ids(
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = materialise(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense-ids")
-    part = (F.col("_mid") >> _PART_BITS).alias("_part")
+    part = F.shiftright(F.col("_mid"), _PART_BITS).alias("_part")
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
     counts = tagged.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the offset is the number of rows in all earlier ranges. The window
@@ -50,7 +50,7 @@ def with_dense_ids(
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     offsets = offsets.withColumn("_start", F.lit(int(start)).cast("long"))
-    out = tagged.withColumn("_part", F.col("_mid") >> _PART_BITS).join(
+    out = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _PART_BITS)).join(
         F.broadcast(offsets), on="_part", how="inner"
     )
     return out.withColumn(id_col, F.col("_start") + F.col("_offset") + pos).drop(

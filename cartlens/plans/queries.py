@@ -320,3 +320,106 @@ def category_value_star(spark, data_dir):
 def hourly_activity(spark, data_dir):
     s = light(spark, data_dir)
     return star_reports.hourly_activity(s.facts, s.dates)
+
+
+# ---------------------------------------------------------------------------------------------
+# Table-writing jobs: each run writes into a fresh folder under the warehouse root.
+
+
+def _fresh_warehouse(spark, job: str):
+    from cartlens.config import fresh_location
+    from cartlens.sources.warehouse import Warehouse
+
+    return Warehouse(spark, fresh_location(spark, job))
+
+
+def build_strict_star(spark, data_dir):
+    from cartlens.plans import etl
+
+    return etl.build_strict_star(raw_events(spark, data_dir), _fresh_warehouse(spark, "strict_star")).facts
+
+
+def refresh_light_star(spark, data_dir):
+    from cartlens.plans import etl
+
+    return etl.refresh_light_star(raw_events(spark, data_dir), _fresh_warehouse(spark, "light_star"))
+
+
+def build_filled_events(spark, data_dir):
+    from cartlens.plans import etl
+
+    return etl.build_filled_events(raw_events(spark, data_dir), _fresh_warehouse(spark, "filled"))
+
+
+def quarantine_bad_rows(spark, data_dir):
+    from cartlens.plans import etl
+
+    return etl.quarantine_bad_rows(raw_events(spark, data_dir), _fresh_warehouse(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Integrity checks over the light star and the stored dimensions.
+
+
+def check_row_constraints(spark, data_dir):
+    from cartlens.operators import integrity
+
+    return integrity.row_constraint_report(fact_events_unfiltered(spark, data_dir))
+
+
+def check_unique_keys(spark, data_dir):
+    from cartlens.operators import integrity
+    from cartlens.sources import tables
+
+    s = light(spark, data_dir)
+    return integrity.unique_key_report(
+        [
+            (s.categories, "dim_category_light", "category_id"),
+            (s.products, "dim_product_light", "product_id"),
+            (s.dates, "dim_date_light", "date_key"),
+            (s.dates, "dim_date_light", "event_hour"),
+            (tables.read_known_categories(spark, data_dir), "known_categories", "category_id"),
+            (tables.read_known_products(spark, data_dir), "known_products", "product_id"),
+            (tables.read_load_runs(spark, data_dir), "load_runs", "run_id"),
+        ]
+    )
+
+
+def check_foreign_keys(spark, data_dir):
+    from cartlens.operators import integrity
+    from cartlens.sources import tables
+
+    s = light(spark, data_dir)
+    facts = light_star.facts_unfiltered(s.clean)
+    return integrity.foreign_key_report(
+        [
+            (s.products, "category_id", s.categories, "category_id", "product_category"),
+            (
+                tables.read_known_products(spark, data_dir),
+                "category_id",
+                tables.read_known_categories(spark, data_dir),
+                "category_id",
+                "stored_product_category",
+            ),
+            (facts, "date_key", s.dates, "date_key", "fact_date"),
+            (facts, "product_id", s.products, "product_id", "fact_product"),
+        ]
+    )
+
+
+def stage_row_counts(spark, data_dir):
+    """Rows kept at each stage of both cleaning paths and both stars."""
+    raw = raw_events(spark, data_dir)
+    stages = [
+        ("raw", raw),
+        ("clean_light", cleaning.clean_light(raw)),
+        ("clean_strict", quality.clean_strict(quality.flag_rows(raw))),
+        ("filled", cleaning.filled_events(raw)),
+        ("light_facts", light(spark, data_dir).facts),
+        ("strict_facts", strict(spark, data_dir).facts),
+    ]
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("stage"), "row_count") for n, df in stages]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -70,7 +70,7 @@ SELECT source_file, line_no, event_time, event_type, product_id, category_id, ca
                     CASE WHEN invalid_event_type THEN 'invalid_event_type' END,
                     CASE WHEN bad_price THEN 'bad_price' END,
                     CASE WHEN out_of_range_timestamp THEN 'out_of_range_timestamp' END,
-                    CASE WHEN duplicate THEN 'duplicate_events' END], x -> x IS NOT NULL) AS reasons
+                    CASE WHEN duplicate THEN 'duplicate_events' END], lambda x: x IS NOT NULL) AS reasons
 FROM ({flagged_sql()}) WHERE {_ANY}
 """
 
@@ -227,3 +227,13 @@ SELECT c.cohort_start, c.period_index, c.active_users, s.active_users AS cohort_
        round(c.active_users * 100.0::DOUBLE / s.active_users, 2) AS retention_pct
 FROM counts c JOIN counts s ON s.cohort_start = c.cohort_start AND s.period_index = 0
 """
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'raw' AS stage, COUNT(*) AS row_count FROM shop_events
+UNION ALL SELECT 'clean_light', COUNT(*) FROM shop_events WHERE price IS NOT NULL AND NOT isnan(price)
+UNION ALL SELECT 'clean_strict', COUNT(*) FROM ({CLEAN_STRICT_SQL})
+UNION ALL SELECT 'filled', COUNT(*) FROM (SELECT DISTINCT event_time, event_type, product_id, category_id,
+    category_code, brand, CASE WHEN isnan(price) THEN NULL ELSE price END, user_id, user_session FROM shop_events)
+UNION ALL SELECT 'light_facts', COUNT(*) FROM ({{light_facts}})
+UNION ALL SELECT 'strict_facts', COUNT(*) FROM ({CLEAN_STRICT_SQL})
+"""
