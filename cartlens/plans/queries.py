@@ -423,3 +423,68 @@ def stage_row_counts(spark, data_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Run log, insert-only merges and the incremental loader.
+
+
+def files_to_load(spark, data_dir, force: bool = False):
+    from cartlens.operators import runlog
+    from cartlens.sources import tables
+
+    return runlog.files_to_load(raw_events(spark, data_dir), tables.read_load_runs(spark, data_dir), force)
+
+
+def latest_run_per_file(spark, data_dir):
+    from cartlens.operators import runlog
+    from cartlens.sources import tables
+
+    return runlog.latest_run_per_file(tables.read_load_runs(spark, data_dir))
+
+
+def merge_new_categories(spark, data_dir):
+    """Stored categories plus unseen strict categories, written as the merged table."""
+    from cartlens.operators import runlog
+    from cartlens.sources import tables
+
+    merged = runlog.insert_only_merge(
+        tables.read_known_categories(spark, data_dir), strict(spark, data_dir).categories, "category_id"
+    )
+    wh = _fresh_warehouse(spark, "merge_categories")
+    wh.write(merged, "dim_category")
+    return wh.read("dim_category")
+
+
+def merge_new_products(spark, data_dir):
+    """Stored products plus unseen strict products; refused when a new product's category is
+    neither stored nor among the newly built categories."""
+    from cartlens.operators import runlog
+    from cartlens.sources import tables
+
+    s = strict(spark, data_dir)
+    stored = tables.read_known_products(spark, data_dir)
+    new_rows = runlog.unseen_rows(s.products, stored, "product_id")
+    parents = tables.read_known_categories(spark, data_dir).select("category_id").unionByName(
+        s.categories.select("category_id")
+    )
+    runlog.require_parents(new_rows, "category_id", parents, "category_id", "new products")
+    merged = runlog.insert_only_merge(stored, s.products, "product_id")
+    wh = _fresh_warehouse(spark, "merge_products")
+    wh.write(merged, "dim_product")
+    return wh.read("dim_product")
+
+
+def load_event_files(spark, data_dir, force: bool = False):
+    """Adopt the stored dimensions and run log, then load every event file incrementally."""
+    from cartlens.plans import loader
+    from cartlens.sources import tables
+
+    star = loader.StarWarehouse(_fresh_warehouse(spark, "load"))
+    star.initialise()
+    star.adopt(
+        tables.read_known_categories(spark, data_dir),
+        tables.read_known_products(spark, data_dir),
+        tables.read_load_runs(spark, data_dir),
+    )
+    return loader.load_files(star, raw_events(spark, data_dir), force)
