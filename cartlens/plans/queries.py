@@ -488,3 +488,36 @@ def load_event_files(spark, data_dir, force: bool = False):
         tables.read_load_runs(spark, data_dir),
     )
     return loader.load_files(star, raw_events(spark, data_dir), force)
+
+
+# ---------------------------------------------------------------------------------------------
+# Raw CSV files held as lines.
+
+
+def _lines(spark, data_dir):
+    from cartlens.sources import tables
+
+    return tables.read_event_file_lines(spark, data_dir)
+
+
+def ingest_csv_files(spark, data_dir):
+    """Typed event rows from the raw CSV files; the per-file read report is written alongside."""
+    from cartlens.sources import csv_lines
+
+    lines = _lines(spark, data_dir)
+    csv_lines.require_files(lines)
+    wh = _fresh_warehouse(spark, "ingest")
+    wh.write(csv_lines.ingest_report(lines), "source_file_report")
+    return csv_lines.parse_events(lines)
+
+
+def csv_header_check(spark, data_dir):
+    from cartlens.sources import csv_lines
+
+    return csv_lines.header_check(_lines(spark, data_dir))
+
+
+def malformed_csv_lines(spark, data_dir):
+    from cartlens.sources import csv_lines
+
+    return csv_lines.malformed_lines(_lines(spark, data_dir))
