@@ -147,3 +147,8 @@ SELECT source_file, line_no, event_time, event_type, product_id, category_id, ca
        user_id, user_session
 FROM ({CLEAN_LIGHT_SQL})
 """
+
+HOURLY_EVENT_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS event_hour, event_type, COUNT(*) AS events
+FROM ({CLEAN_LIGHT_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
