@@ -521,3 +521,22 @@ def malformed_csv_lines(spark, data_dir):
     from cartlens.sources import csv_lines
 
     return csv_lines.malformed_lines(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Approximate and learned answers.
+
+
+def approx_top_viewed_products(spark, data_dir, min_share: float = 0.0075, capacity: int = 2000):
+    """Heavily viewed products (about 1% of views or more) with estimated view counts."""
+    from cartlens.operators import sketches
+
+    views = light_events(spark, data_dir).filter(F.col("event_type") == "view")
+    hits = sketches.frequent_items(views, "product_id", min_share, capacity)
+    return hits.select("product_id", F.col("count").alias("views"))
+
+
+def session_purchase_propensity(spark, data_dir, horizon_days: int = 7):
+    from cartlens.plans import propensity
+
+    return propensity.session_purchase_propensity(strict(spark, data_dir).facts, horizon_days=horizon_days)
