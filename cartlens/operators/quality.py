@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import quality as Q
+from cartlens.operators import positions
 from cartlens.schemas import EVENT_COLUMNS, EVENT_KEY, POSITION_COLUMNS
 
 FLAG_COLUMNS = ("null_critical", "invalid_event_type", "bad_price", "out_of_range_timestamp", "duplicate")
@@ -27,35 +28,38 @@ def _position() -> Column:
     return F.struct(F.col("source_file"), F.col("line_no"))
 
 
-def first_positions(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per event key (within ``scope`` columns, if any): the first position in source order."""
-    keys = list(scope) + list(EVENT_KEY)
-    return events.groupBy(*keys).agg(F.min(_position()).alias("_first"))
+def _event_key(scope: Sequence[str] = ()) -> Column:
+    """The event key as one struct value; struct equality treats NULL fields as equal."""
+    return F.struct(*[F.col(k) for k in list(scope) + list(EVENT_KEY)])
 
 
-def with_first_position(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Adds ``_first``, the position of the first row sharing this row's key (NULLs match)."""
-    keys = list(scope) + list(EVENT_KEY)
-    firsts = first_positions(events, scope)
-    renamed = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first")
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-    return events.join(renamed, on=cond, how="inner").drop(*[f"_k_{k}" for k in keys])
+def with_first_position(events: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Adds ``_pos`` (this row's position) and ``_first`` (the first position of its key).
+
+    Also returns the file table that decodes positions.
+    """
+    located, files = positions.with_position(events)
+    keyed = located.withColumn("_key", _event_key(scope))
+    # The first-position table has about one row per input row, so it is never worth
+    # broadcasting: a sort-merge join spills, and adaptive execution splits a dominant key.
+    firsts = keyed.groupBy("_key").agg(F.min("_pos").alias("_first")).hint("merge")
+    return keyed.join(firsts, on="_key", how="inner").drop("_key"), files
 
 
 def flag_rows(
     events: DataFrame, rules: Q.QualityRules = Q.QualityRules(), scope: Sequence[str] = ()
 ) -> DataFrame:
     """Every row with its five boolean flags; ``scope`` limits repeat search (e.g. per file)."""
-    located = with_first_position(events, scope)
+    located, _ = with_first_position(events, scope)
     return located.withColumns(
         {
             "null_critical": Q.null_critical(),
             "invalid_event_type": Q.invalid_event_type(rules),
             "bad_price": Q.bad_price(rules),
             "out_of_range_timestamp": Q.out_of_range_timestamp(rules),
-            "duplicate": _position() != F.col("_first"),
+            "duplicate": F.col("_pos") != F.col("_first"),
         }
-    ).drop("_first")
+    ).drop("_first", "_pos")
 
 
 def any_flag() -> Column:
@@ -123,23 +127,18 @@ def quality_report_by(flagged: DataFrame, *group: str) -> DataFrame:
 
 def duplicate_rows(events: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row's key, each with the position of the key's first row."""
-    located = with_first_position(events.select(*POSITION_COLUMNS, *EVENT_KEY))
-    return located.filter(_position() != F.col("_first")).select(
-        "source_file",
-        "line_no",
-        F.col("_first.source_file").alias("first_file"),
-        F.col("_first.line_no").alias("first_line_no"),
-    )
+    located, files = with_first_position(events.select(*POSITION_COLUMNS, *EVENT_KEY))
+    repeats = located.filter(F.col("_pos") != F.col("_first"))
+    decoded = positions.decode("_first", files, "first_file", "first_line_no", repeats)
+    return decoded.select("source_file", "line_no", "first_file", "first_line_no")
 
 
 def cross_file_duplicates(events: DataFrame) -> DataFrame:
     """Rows whose key already occurs in an earlier file (by name), with that first file."""
-    slim = events.select(*POSITION_COLUMNS, *EVENT_KEY)
-    firsts = slim.groupBy(*EVENT_KEY).agg(F.min("source_file").alias("first_file"))
-    renamed = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in EVENT_KEY], "first_file")
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in EVENT_KEY]
+    slim = events.select(*POSITION_COLUMNS, _event_key().alias("_key"))
+    firsts = slim.groupBy("_key").agg(F.min("source_file").alias("first_file")).hint("merge")
     return (
-        slim.join(renamed, on=cond, how="inner")
+        slim.join(firsts, on="_key", how="inner")
         .filter(F.col("source_file") > F.col("first_file"))
         .select("source_file", "line_no", "first_file")
     )

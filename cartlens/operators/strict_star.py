@@ -67,22 +67,30 @@ def chosen_product_rows(clean: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(clean: DataFrame, categories: DataFrame) -> DataFrame:
-    """Chosen rows whose category exists; the category side is the small one."""
-    chosen = chosen_product_rows(clean)
+def keep_known_categories(chosen: DataFrame, categories: DataFrame) -> DataFrame:
+    """Chosen product rows whose category exists, as dimension rows."""
     return chosen.join(categories.select("category_id"), on="category_id", how="left_semi").select(
         "product_id", "category_id", "brand", "base_price"
     )
 
 
-def orphan_products(clean: DataFrame, categories: DataFrame) -> DataFrame:
-    """Products left out of dim_product: chosen category NULL or unknown; with clean row count."""
-    chosen = chosen_product_rows(clean)
+def orphans_of(chosen: DataFrame, categories: DataFrame) -> DataFrame:
+    """Chosen product rows whose category is NULL or unknown, with their clean row counts."""
     return chosen.join(categories.select("category_id"), on="category_id", how="left_anti").select(
         "product_id", "category_id", "facts"
     )
 
 
+def dim_product(clean: DataFrame, categories: DataFrame) -> DataFrame:
+    """Products whose chosen row's category exists in the category dimension."""
+    return keep_known_categories(chosen_product_rows(clean), categories)
+
+
+def orphan_products(clean: DataFrame, categories: DataFrame) -> DataFrame:
+    """Products left out of dim_product: chosen category NULL or unknown; with clean row count."""
+    return orphans_of(chosen_product_rows(clean), categories)
+
+
 def dim_date(clean: DataFrame) -> DataFrame:
     hours = clean.filter(F.col("event_time").isNotNull()).select(hour_start("event_time").alias("event_hour")).distinct()
     return hours.select(
