@@ -16,3 +16,10 @@ def top_k(df: DataFrame, measure: str, keys: Sequence[str], k: int = 10) -> Data
     """The k rows with the largest ``measure``; ties broken by ``keys`` ascending, NULLs last."""
     order = [F.desc_nulls_last(measure)] + [F.asc_nulls_last(c) for c in keys]
     return df.orderBy(*order).limit(k)
+
+
+def preview(df: DataFrame, n: int = 10, order: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order``, a repeatable choice (ascending, NULLs last)."""
+    if order:
+        df = df.orderBy(*[F.asc_nulls_last(c) for c in order])
+    return df.limit(n)

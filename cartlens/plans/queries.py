@@ -73,6 +73,10 @@ def light(spark: SparkSession, data_dir: str) -> LightStar:
 # Reports over raw and light-cleaned rows.
 
 
+def row_count(spark, data_dir):
+    return reports.row_count(raw_events(spark, data_dir))
+
+
 def avg_price(spark, data_dir):
     return reports.avg_price(raw_events(spark, data_dir))
 

@@ -34,6 +34,14 @@ def _money_sql(c: str = "price") -> str:
 # Over all raw rows.
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM shop_events"
+
+
 def avg_price(events: DataFrame) -> DataFrame:
     """Mean price over every row and type; NULL and NaN prices ignored; NULL if none remain."""
     p = price_or_null("price")

@@ -9,6 +9,7 @@ from cartlens.plans import reports as r
 from tests.conftest import assert_same_rows
 
 CASES = [
+    (q.row_count, r.ROW_COUNT_SQL),
     (q.avg_price, r.AVG_PRICE_SQL),
     (q.top_brands_by_events, r.TOP_BRANDS_BY_EVENTS_SQL),
     (q.category_value_raw, r.CATEGORY_VALUE_RAW_SQL),
