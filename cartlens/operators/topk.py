@@ -23,3 +23,12 @@ def preview(df: DataFrame, n: int = 10, order: Sequence[str] | None = None) -> D
     if order:
         df = df.orderBy(*[F.asc_nulls_last(c) for c in order])
     return df.limit(n)
+
+
+def sort_bounded(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by its grouping domain (e.g. 24 hours of a day).
+
+    Such a result is gathered into one partition and sorted there, which skips the sampling
+    job and range shuffle of a global sort. Use only where the bound is structural.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
