@@ -22,8 +22,49 @@ from cartlens.config import checkpoint_dir
 _PART_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
-def materialise(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` to a fresh folder under the checkpoint folder and read it back."""
+class Scratch:
+    """Intermediate copies under the checkpoint folder, removed when the job is done.
+
+    ``with Scratch(spark) as scratch: ...`` removes, on exit, exactly the folders this object
+    created; outputs that must outlive the job are written elsewhere first.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.remove()
+
+    def new_path(self, label: str) -> str:
+        path = f"{checkpoint_dir(self.spark).rstrip('/')}/cartlens-{label}-{uuid.uuid4().hex}"
+        self.paths.append(path)
+        return path
+
+    def materialise(self, df: DataFrame, label: str = "stage") -> DataFrame:
+        path = self.new_path(label)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def remove(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.paths = []
+
+
+def materialise(df: DataFrame, label: str = "stage", scratch: Scratch | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
+
+    With ``scratch``, the folder is removed when that scratch space is closed.
+    """
+    if scratch is not None:
+        return scratch.materialise(df, label)
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/cartlens-{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
@@ -36,12 +77,13 @@ def with_dense_ids(
     id_col: str = "event_id",
     start: int = 1,
     num_ranges: int | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """``df`` with ``id_col`` = start, start+1, ... following ``order`` (ascending)."""
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = materialise(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense-ids")
+    tagged = materialise(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense-ids", scratch)
     part = F.shiftright(F.col("_mid"), _PART_BITS).alias("_part")
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
     counts = tagged.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))

@@ -111,7 +111,7 @@ def fact_rows(clean: DataFrame) -> DataFrame:
     )
 
 
-def fact_events(clean: DataFrame, start: int = 1) -> DataFrame:
+def fact_events(clean: DataFrame, start: int = 1, scratch=None) -> DataFrame:
     """The fact table with dense ids ``start``, ``start+1``, ... in source order."""
-    with_ids = with_dense_ids(fact_rows(clean), ["source_file", "line_no"], "event_id", start)
+    with_ids = with_dense_ids(fact_rows(clean), ["source_file", "line_no"], "event_id", start, scratch=scratch)
     return with_ids.select("event_id", "date_key", *FACT_COLUMNS, "price")

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from cartlens import schemas
 from cartlens.functions.quality import QualityRules
 from cartlens.operators import quality, runlog, strict_star
-from cartlens.operators.dense_ids import materialise, with_dense_ids
+from cartlens.operators.dense_ids import Scratch, materialise, with_dense_ids
 from cartlens.sources.warehouse import Warehouse
 
 LOG_RECORD = T.StructType(schemas.PIPELINE_LOG.fields + [T.StructField("stage", T.IntegerType(), False)])
@@ -126,7 +126,14 @@ class LoadRefused(RuntimeError):
 
 
 def _load_one(star: StarWarehouse, events: DataFrame, run_id: int, rules: QualityRules) -> tuple[int, int, int]:
-    flagged = materialise(quality.flag_rows(events, rules), "load-flagged")
+    with Scratch(star.spark) as scratch:
+        return _load_in(star, events, run_id, rules, scratch)
+
+
+def _load_in(
+    star: StarWarehouse, events: DataFrame, run_id: int, rules: QualityRules, scratch: Scratch
+) -> tuple[int, int, int]:
+    flagged = materialise(quality.flag_rows(events, rules), "load-flagged", scratch)
     counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(quality.any_flag()).alias("d")).first()
     extracted, dropped = int(counts["n"]), int(counts["d"])
     clean = quality.clean_strict(flagged)
@@ -155,7 +162,7 @@ def _load_one(star: StarWarehouse, events: DataFrame, run_id: int, rules: Qualit
 
     start = star.visible("fact_events").agg(F.max("event_id")).first()[0]
     start = 1 if start is None else int(start) + 1
-    with_ids = with_dense_ids(facts, ["source_file", "line_no"], "event_id", start)
+    with_ids = with_dense_ids(facts, ["source_file", "line_no"], "event_id", start, scratch=scratch)
 
     star.write_run(new_categories, "dim_category", run_id)
     star.write_run(new_products, "dim_product", run_id)

@@ -39,8 +39,18 @@ class Warehouse:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-    def write(self, df: DataFrame, table: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+    def write(
+        self,
+        df: DataFrame,
+        table: str,
+        mode: str = "overwrite",
+        partition_by: list[str] | None = None,
+        max_records_per_file: int | None = None,
+    ) -> None:
+        """Write a table; ``max_records_per_file`` caps file size (rows per file), not rows."""
         writer = df.write.mode(mode)
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
