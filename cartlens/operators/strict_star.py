@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,15 @@ def _position():
     return F.struct(F.col("source_file"), F.col("line_no"))
 
 
-def dim_category(clean: DataFrame) -> DataFrame:
+def dim_category(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per non-NULL category id (within ``scope``, e.g. per file): first code, split."""
     firsts = (
         clean.filter(F.col("category_id").isNotNull())
-        .groupBy("category_id")
+        .groupBy(*scope, "category_id")
         .agg(F.min_by("category_code", _position()).alias("category_code"))
     )
     return firsts.select(
+        *scope,
         "category_id",
         "category_code",
         main_category_strict("category_code").alias("main_category"),
@@ -45,11 +49,11 @@ def dim_category(clean: DataFrame) -> DataFrame:
     )
 
 
-def chosen_product_rows(clean: DataFrame) -> DataFrame:
+def chosen_product_rows(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per non-NULL product: its highest-priced row (latest on ties) and its clean row count."""
     picked = (
         clean.filter(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        .groupBy(*scope, "product_id")
         .agg(
             F.max_by(
                 F.struct("category_id", "brand", "price"),
@@ -59,6 +63,7 @@ def chosen_product_rows(clean: DataFrame) -> DataFrame:
         )
     )
     return picked.select(
+        *scope,
         "product_id",
         F.col("_row.category_id").alias("category_id"),
         F.col("_row.brand").alias("brand"),
@@ -91,9 +96,15 @@ def orphan_products(clean: DataFrame, categories: DataFrame) -> DataFrame:
     return orphans_of(chosen_product_rows(clean), categories)
 
 
-def dim_date(clean: DataFrame) -> DataFrame:
-    hours = clean.filter(F.col("event_time").isNotNull()).select(hour_start("event_time").alias("event_hour")).distinct()
+def dim_date(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per observed hour (within ``scope``), Monday as day 0."""
+    hours = (
+        clean.filter(F.col("event_time").isNotNull())
+        .select(*scope, hour_start("event_time").alias("event_hour"))
+        .distinct()
+    )
     return hours.select(
+        *scope,
         hour_key("event_hour").alias("date_key"),
         "event_hour",
         *calendar_parts("event_hour", sunday_first=False),

@@ -1,20 +1,24 @@
 """Incremental, all-or-nothing loading of event files into the strict star warehouse.
 
 Files are taken in ascending name order. A file with a successful run is skipped unless
-forced. Each other file is cleaned alone by the strict rules (repeats judged within the
-file), modelled as the strict star, checked, and published:
-
-* every attempt gets the next run id and appends a 'running' log record;
-* new dimension rows (unseen keys only; stored rows never change) and the file's facts are
-  written under ``run_id=<n>`` folders, which readers ignore until the run commits;
-* the 'success' log record is the commit: from then on readers see the run's dimension rows,
-  and the file's facts from its latest successful run only, so a forced reload replaces the
+forced. All other files are loaded in one batch of Spark jobs, each cleaned on its own by the
+strict rules (repeats judged within the file) and modelled as the strict star:
+
+* every attempt gets the next run id (in file-name order) and appends a 'running' record;
+* a file is refused when one of its facts names a product that is neither stored, nor its
+  own, nor inserted by an earlier successful file (a small fixpoint over the missing
+  products settles chains of such dependencies);
+* new dimension rows (unseen keys only, from the earliest successful file holding them;
+  stored rows never change) and the facts are written under ``run_id=<n>`` folders, which
+  readers ignore until the run commits;
+* the 'success' records are the commit: from then on readers see the runs' dimension rows,
+  and each file's facts from its latest successful run only, so a forced reload replaces the
   file's earlier facts;
-* on any error the attempt logs 'failed' with zero counts and the error; nothing it wrote
+* on any error every attempt logs 'failed' with zero counts and the error; nothing written
   becomes visible, and a retry starts cleanly.
 
-Event ids are dense in source order and continue from the largest visible id. Only the
-per-file decision loop runs on the driver; each step inside it is a distributed job.
+Event ids are dense in source order over the successful files and continue from the largest
+visible id. The driver handles only the run ids, counts and log records.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,14 +105,25 @@ class StarWarehouse:
 
     # -- writing ------------------------------------------------------------------------------
 
-    def append_log(self, record: dict) -> None:
-        row = {f.name: record.get(f.name) for f in LOG_RECORD.fields}
-        self.wh.write(self.spark.createDataFrame([row], LOG_RECORD), "pipeline_log", "append")
-
-    def write_run(self, df: DataFrame, table: str, run_id: int) -> None:
-        """Write a run's rows into its own folder; a retry of the same run id replaces them."""
-        cols = [c for c in _STORED[table].fieldNames() if c != "run_id"]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.wh.path(table)}/run_id={run_id}")
+    def append_log_rows(self, rows: DataFrame) -> None:
+        """Append log records; missing columns are NULL."""
+        cols = [
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in LOG_RECORD.fields
+        ]
+        self.wh.write(rows.select(*cols), "pipeline_log", "append")
+
+    def write_runs(self, df: DataFrame, table: str) -> None:
+        """Write rows under their ``run_id=<n>`` folders, replacing only those runs' folders, so a
+        retried run id never leaves rows of its earlier attempt behind."""
+        cols = [F.col(c).cast(_STORED[table][c].dataType) for c in _STORED[table].fieldNames()]
+        (
+            df.select(*cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(self.wh.path(table))
+        )
 
 
 _RUN_ID = T.StructField("run_id", T.IntegerType(), False)
@@ -121,95 +136,195 @@ _STORED = {
 }
 
 
-class LoadRefused(RuntimeError):
-    """The file's star would break a key or reference; nothing of it is published."""
-
-
-def _load_one(star: StarWarehouse, events: DataFrame, run_id: int, rules: QualityRules) -> tuple[int, int, int]:
-    with Scratch(star.spark) as scratch:
-        return _load_in(star, events, run_id, rules, scratch)
-
-
-def _load_in(
-    star: StarWarehouse, events: DataFrame, run_id: int, rules: QualityRules, scratch: Scratch
-) -> tuple[int, int, int]:
-    flagged = materialise(quality.flag_rows(events, rules), "load-flagged", scratch)
-    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(quality.any_flag()).alias("d")).first()
-    extracted, dropped = int(counts["n"]), int(counts["d"])
-    clean = quality.clean_strict(flagged)
-
-    categories = strict_star.dim_category(clean)
-    products = strict_star.dim_product(clean, categories)
-    dates = strict_star.dim_date(clean)
-    stored_categories = star.visible("dim_category")
-    stored_products = star.visible("dim_product")
-    stored_dates = star.visible("dim_date")
-
-    new_categories = runlog.unseen_rows(categories, stored_categories, "category_id")
-    new_products = runlog.unseen_rows(products, stored_products, "product_id")
-    new_dates = runlog.unseen_rows(dates, stored_dates, "date_key")
-
-    all_categories = stored_categories.select("category_id").unionByName(new_categories.select("category_id"))
-    all_products = stored_products.select("product_id").unionByName(new_products.select("product_id"))
-    all_dates = stored_dates.select("date_key").unionByName(new_dates.select("date_key"))
-    facts = strict_star.fact_rows(clean)
-    try:
-        runlog.require_parents(new_products, "category_id", all_categories, "category_id", "new products")
-        runlog.require_parents(facts, "product_id", all_products, "product_id", "facts")
-        runlog.require_parents(facts, "date_key", all_dates, "date_key", "facts")
-    except runlog.MissingParentError as err:
-        raise LoadRefused(str(err)) from err
-
-    start = star.visible("fact_events").agg(F.max("event_id")).first()[0]
-    start = 1 if start is None else int(start) + 1
-    with_ids = with_dense_ids(facts, ["source_file", "line_no"], "event_id", start, scratch=scratch)
-
-    star.write_run(new_categories, "dim_category", run_id)
-    star.write_run(new_products, "dim_product", run_id)
-    star.write_run(new_dates, "dim_date", run_id)
-    star.write_run(with_ids, "fact_events", run_id)
-    loaded = star.wh.read("fact_events", _STORED["fact_events"]).filter(F.col("run_id") == run_id).count()
-    for table, key in (("dim_category", "category_id"), ("dim_product", "product_id"), ("dim_date", "date_key")):
-        dupes = star.wh.read(table, _STORED[table]).filter(F.col("run_id") == run_id).groupBy(key).count()
-        if dupes.filter(F.col("count") > 1).limit(1).count():
-            raise LoadRefused(f"{table}: repeated {key} in the new rows")
-    return extracted, dropped, loaded
+def _first_per_key(rows: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Per key, the row of the earliest file (by name) among ``rows`` (which carry run_id)."""
+    picked = rows.groupBy(key).agg(
+        F.min_by(F.struct(*[c for c in cols if c != key], "run_id"), F.col("source_file")).alias("_r")
+    )
+    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols if c != key], F.col("_r.run_id").alias("run_id"))
+
+
+def _successful_files(missing: DataFrame, providers: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Files whose every missing product is supplied by an earlier successful file.
+
+    ``missing`` holds (source_file, product_id) pairs a file needs from elsewhere;
+    ``providers`` holds (provider, product_id) pairs a file would insert. Files with nothing
+    missing succeed outright; the others are settled by a monotone fixpoint, one small join
+    per round, because a file can only depend on files earlier in name order. Each round's
+    result is written to scratch space, so the plan does not grow with the rounds.
+    """
+    offers = missing.join(providers, "product_id").filter(F.col("provider") < F.col("source_file"))
+    needs = missing.groupBy("source_file").agg(F.count(F.lit(1)).alias("_needed"))
+    ok = materialise(files.join(needs, "source_file", "left_anti").select("source_file"), "load-ok", scratch)
+    size = ok.count()
+    while True:
+        met = (
+            offers.join(ok.withColumnRenamed("source_file", "provider"), "provider", "left_semi")
+            .select("source_file", "product_id")
+            .distinct()
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("_met"))
+        )
+        newly = needs.join(met, "source_file").filter(F.col("_met") == F.col("_needed")).select("source_file")
+        grown = materialise(ok.unionByName(newly).distinct(), "load-ok", scratch)
+        new_size = grown.count()
+        if new_size == size:
+            return grown
+        ok, size = grown, new_size
 
 
 def load_files(
     star: StarWarehouse, events: DataFrame, force: bool = False, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Load every file of ``events`` in ascending name order; one outcome row per file."""
+    """Load every pending file of ``events`` in one batch; one outcome row per file.
+
+    Files are cleaned each on its own (repeats judged within the file), in one pass over all
+    of them. A file is refused when one of its facts names a product that is neither stored,
+    nor its own, nor inserted by an earlier successful file. New dimension rows go to the
+    earliest successful file holding them; event ids are dense over the successful files'
+    facts in source order. Nothing becomes visible until the success records are appended.
+    """
     star.initialise()
-    names = [r[0] for r in events.select("source_file").distinct().orderBy("source_file").collect()]
-    outcomes = []
-    for name in names:
-        runs = star.runs()
-        todo = runlog.files_to_load(star.spark.createDataFrame([(name,)], "source_file string"), runs, force)
-        if todo.limit(1).count() == 0:
-            outcomes.append((name, "skipped", None, None, None))
-            continue
-        last = runs.agg(F.max("run_id")).first()[0]
-        run_id = 1 if last is None else int(last) + 1
-        started = _now()
-        star.append_log(
-            {"run_id": run_id, "source_file": name, "run_started_at": started, "status": runlog.RUNNING,
-             "stage": runlog.STAGE_START}
+    spark = star.spark
+    runs = star.runs()
+    candidates = events.select("source_file").distinct()
+    last_run = runs.agg(F.max("run_id")).first()[0]
+    first_run = 1 if last_run is None else int(last_run) + 1
+    with Scratch(spark) as scratch:
+        # Run ids in file-name order; the window runs over the pending-file list only.
+        pending = runlog.files_to_load(candidates, runs, force).select("source_file")
+        todo = materialise(
+            pending.select(
+                "source_file",
+                (F.lit(first_run - 1) + F.row_number().over(Window.orderBy("source_file"))).cast("long").alias("run_id"),
+            ),
+            "load-files",
+            scratch,
         )
-        try:
-            extracted, dropped, loaded = _load_one(star, events.filter(F.col("source_file") == name), run_id, rules)
-        except Exception as err:  # any failure is logged and leaves nothing visible
-            star.append_log(
-                {"run_id": run_id, "source_file": name, "run_started_at": started, "run_ended_at": _now(),
-                 "rows_extracted": 0, "rows_dropped": 0, "rows_loaded": 0, "status": runlog.FAILED,
-                 "error_message": f"{type(err).__name__}: {err}"[:4000], "stage": runlog.STAGE_END}
+        attempts = todo.count()
+        if attempts:
+            _attempt(star, events, todo, rules, scratch)
+    ended = star.log_records().filter(
+        (F.col("stage") == runlog.STAGE_END) & F.col("run_id").between(first_run, first_run + attempts - 1)
+    )
+    joined = candidates.join(
+        ended.select("source_file", "status", "rows_extracted", "rows_dropped", "rows_loaded"), "source_file", "left"
+    )
+    return joined.select(
+        "source_file",
+        F.coalesce(F.col("status"), F.lit("skipped")).alias("outcome"),
+        "rows_extracted",
+        "rows_dropped",
+        "rows_loaded",
+    )
+
+
+def _attempt(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules: QualityRules, scratch: Scratch) -> None:
+    """Log the attempts as running, load them, and log how each ended."""
+    started = F.lit(_now()).cast("timestamp_ntz").alias("run_started_at")
+    star.append_log_rows(
+        todo.select("run_id", "source_file", started, F.lit(runlog.RUNNING).alias("status"), F.lit(runlog.STAGE_START).alias("stage"))
+    )
+    try:
+        report = materialise(_load_batch(star, events, todo, rules, scratch), "load-report", scratch)
+    except Exception as err:  # any failure ends every attempt as failed and leaves nothing visible
+        star.append_log_rows(
+            todo.select(
+                "run_id",
+                "source_file",
+                started,
+                F.lit(_now()).cast("timestamp_ntz").alias("run_ended_at"),
+                *[F.lit(0).cast("long").alias(c) for c in ("rows_extracted", "rows_dropped", "rows_loaded")],
+                F.lit(runlog.FAILED).alias("status"),
+                F.lit(f"{type(err).__name__}: {err}"[:4000]).alias("error_message"),
+                F.lit(runlog.STAGE_END).alias("stage"),
             )
-            outcomes.append((name, runlog.FAILED, 0, 0, 0))
-            continue
-        star.append_log(
-            {"run_id": run_id, "source_file": name, "run_started_at": started, "run_ended_at": _now(),
-             "rows_extracted": extracted, "rows_dropped": dropped, "rows_loaded": loaded,
-             "status": runlog.SUCCESS, "stage": runlog.STAGE_END}
         )
-        outcomes.append((name, runlog.SUCCESS, extracted, dropped, loaded))
-    return star.spark.createDataFrame(outcomes, OUTCOME)
+        return
+    # The commit: successful runs become visible with these records.
+    star.append_log_rows(
+        report.select(
+            "run_id",
+            "source_file",
+            started,
+            F.lit(_now()).cast("timestamp_ntz").alias("run_ended_at"),
+            "rows_extracted",
+            "rows_dropped",
+            "rows_loaded",
+            "status",
+            "error_message",
+            F.lit(runlog.STAGE_END).alias("stage"),
+        )
+    )
+
+
+def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFrame:
+    """Clean, check and write the pending files; returns per-file end states (not yet logged)."""
+    rows = events.join(todo.select("source_file"), "source_file", "left_semi")
+    flagged = materialise(quality.flag_rows(rows, rules, scope=["source_file"]), "load-flagged", scratch)
+    clean = quality.clean_strict(flagged)
+    counts = flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_extracted"), F.count_if(quality.any_flag()).alias("rows_dropped")
+    )
+
+    # Each file's own strict dimensions.
+    categories = strict_star.dim_category(clean, ["source_file"])
+    chosen = strict_star.chosen_product_rows(clean, ["source_file"])
+    own_products = chosen.join(categories.select("source_file", "category_id"), ["source_file", "category_id"], "left_semi")
+    dates = strict_star.dim_date(clean, ["source_file"])
+    stored_products = star.visible("dim_product").select("product_id")
+
+    # Products a file's facts need from elsewhere: not stored and not among its own.
+    needed = clean.filter(F.col("product_id").isNotNull()).select("source_file", "product_id").distinct()
+    missing = needed.join(own_products.select("source_file", "product_id"), ["source_file", "product_id"], "left_anti").join(
+        stored_products, "product_id", "left_anti"
+    )
+    missing = materialise(missing, "load-missing", scratch)
+    providers = own_products.select(F.col("source_file").alias("provider"), "product_id").join(
+        missing.select("product_id").distinct(), "product_id", "left_semi"
+    )
+    ok = _successful_files(missing, providers, todo.select("source_file"), scratch)
+
+    run_of = todo.join(ok, "source_file", "left_semi")
+    good = clean.join(run_of.select("source_file"), "source_file", "left_semi")
+    new_categories = runlog.unseen_rows(
+        _first_per_key(categories.join(run_of, "source_file"), "category_id", list(schemas.DIM_CATEGORY.fieldNames()) + ["source_file"]),
+        star.visible("dim_category"), "category_id",
+    )
+    new_products = runlog.unseen_rows(
+        _first_per_key(own_products.join(run_of, "source_file"), "product_id", list(schemas.DIM_PRODUCT.fieldNames()) + ["source_file"]),
+        star.visible("dim_product"), "product_id",
+    )
+    new_dates = runlog.unseen_rows(
+        _first_per_key(dates.join(run_of, "source_file"), "date_key", list(schemas.DIM_DATE.fieldNames()) + ["source_file"]),
+        star.visible("dim_date"), "date_key",
+    )
+    start = star.visible("fact_events").agg(F.max("event_id")).first()[0]
+    start = 1 if start is None else int(start) + 1
+    facts = with_dense_ids(strict_star.fact_rows(good).join(run_of, "source_file"), ["source_file", "line_no"], "event_id", start, scratch=scratch)
+
+    star.write_runs(new_categories, "dim_category")
+    star.write_runs(new_products, "dim_product")
+    star.write_runs(new_dates, "dim_date")
+    star.write_runs(facts, "fact_events")
+
+    refusals = missing.join(ok, "source_file", "left_anti").groupBy("source_file").agg(
+        F.slice(F.array_sort(F.collect_set("product_id")), 1, 5).alias("_sample")
+    )
+    report = todo.join(counts, "source_file", "left").join(ok.withColumn("_ok", F.lit(True)), "source_file", "left").join(
+        refusals, "source_file", "left"
+    )
+    success = F.coalesce(F.col("_ok"), F.lit(False))
+    zero = F.lit(0).cast("long")
+    return report.select(
+        "run_id",
+        "source_file",
+        F.when(success, F.coalesce("rows_extracted", zero)).otherwise(zero).alias("rows_extracted"),
+        F.when(success, F.coalesce("rows_dropped", zero)).otherwise(zero).alias("rows_dropped"),
+        F.when(success, F.coalesce("rows_extracted", zero) - F.coalesce("rows_dropped", zero)).otherwise(zero).alias("rows_loaded"),
+        F.when(success, F.lit(runlog.SUCCESS)).otherwise(F.lit(runlog.FAILED)).alias("status"),
+        F.when(
+            ~success,
+            F.concat(F.lit("LoadRefused: facts name products with no stored row, e.g. "), F.array_join(F.col("_sample").cast("array<string>"), ", ")),
+        ).alias("error_message"),
+    )

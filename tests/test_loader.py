@@ -72,14 +72,14 @@ def test_skip_force_and_dense_ids(spark, sf0001, star):
 
 def test_failure_leaves_nothing_visible_and_retry_succeeds(spark, sf0001, star, monkeypatch):
     files = sorted(r[0] for r in q.raw_events(spark, sf0001).select("source_file").distinct().collect())
-    real = loader.StarWarehouse.write_run
+    real = loader.StarWarehouse.write_runs
 
-    def failing(self, df, table, run_id):
-        real(self, df, table, run_id)
+    def failing(self, df, table):
+        real(self, df, table)
         if table == "dim_date":
             raise OSError("storage went away")  # made up for the test
 
-    monkeypatch.setattr(loader.StarWarehouse, "write_run", failing)
+    monkeypatch.setattr(loader.StarWarehouse, "write_runs", failing)
     out = loader.load_files(star, _events(spark, sf0001, files[0])).first()
     assert (out.outcome, out.rows_extracted, out.rows_loaded) == ("failed", 0, 0)
     assert star.visible("dim_category").count() == 0
@@ -87,7 +87,7 @@ def test_failure_leaves_nothing_visible_and_retry_succeeds(spark, sf0001, star,
     failed = star.runs().filter(F.col("status") == "failed").first()
     assert "storage went away" in failed.error_message and failed.rows_loaded == 0
 
-    monkeypatch.setattr(loader.StarWarehouse, "write_run", real)
+    monkeypatch.setattr(loader.StarWarehouse, "write_runs", real)
     retry = loader.load_files(star, _events(spark, sf0001, files[0])).first()
     assert retry.outcome == "success"
     assert star.visible("fact_events").count() == retry.rows_loaded
@@ -113,3 +113,40 @@ def test_load_event_files_job_skips_loaded(spark, sf001):
     for r in forced:
         if r.outcome == "success":
             assert r.rows_extracted == r.rows_dropped + r.rows_loaded
+
+
+def _event(f, n, product, category, price, user=1):
+    # Made-up event rows for the dependency scenarios.
+    import datetime as dt
+
+    return (f, n, dt.datetime(2019, 10, 2, 10, n % 60), "view", product, category, "a.b", "z", price, user, "s")
+
+
+def test_files_depend_on_products_of_earlier_successful_files(spark, star):
+    from cartlens.schemas import POSITIONED_EVENT_SCHEMA
+
+    rows = [
+        # a.csv brings product 1 with a known category.
+        _event("a.csv", 1, 1, 10, 5.0),
+        # b.csv only sees product 1 with no category (an orphan there) but a.csv inserts it.
+        _event("b.csv", 1, 1, None, 9.0),
+        # c.csv has an orphan product 2 that nobody provides: refused.
+        _event("c.csv", 1, 2, None, 3.0),
+        # d.csv needs product 2 as well, which only the refused c.csv would have known: refused.
+        _event("d.csv", 1, 2, None, 4.0),
+        _event("d.csv", 2, 3, 30, 4.0),
+    ]
+    events = spark.createDataFrame(rows, POSITIONED_EVENT_SCHEMA)
+    out = {r.source_file: r for r in loader.load_files(star, events).collect()}
+    assert {f: r.outcome for f, r in out.items()} == {"a.csv": "success", "b.csv": "success", "c.csv": "failed", "d.csv": "failed"}
+    assert out["d.csv"].rows_loaded == 0 and out["b.csv"].rows_loaded == 1
+    assert sorted(r.product_id for r in star.visible("dim_product").collect()) == [1]
+    facts = star.visible("fact_events").orderBy("event_id").collect()
+    assert [(r.source_file, r.event_id) for r in facts] == [("a.csv", 1), ("b.csv", 2)]
+    # Once a stored product exists, the refused file loads on the next run.
+    fix = spark.createDataFrame([_event("e.csv", 1, 2, 10, 1.0)], POSITIONED_EVENT_SCHEMA)
+    loader.load_files(star, fix)
+    again = {r.source_file: r.outcome for r in loader.load_files(star, events).collect()}
+    assert again == {"a.csv": "skipped", "b.csv": "skipped", "c.csv": "success", "d.csv": "success"}
+    ids = sorted(r.event_id for r in star.visible("fact_events").collect())
+    assert ids == list(range(1, len(ids) + 1))
