@@ -43,12 +43,17 @@ def frequent_items(df: DataFrame, key: str, min_share: float, capacity: int = 20
 
     Estimates are lower bounds within V / (capacity + 1) of the exact count.
     """
+    if capacity * min_share < 1:
+        raise ValueError("capacity must be at least 1 / min_share so every hit can be reported")
     keyed = df.select(F.col(key).cast("string").alias("k"))
     summary = keyed.mapInPandas(_summaries(capacity), schema="k string, n long")
     merged = summary.groupBy("k").agg(F.sum("n").alias("n"))
-    # The merged table has at most capacity rows per task; the window runs over it, not events.
+    # Estimates sum to at most V, so at most 1/min_share keys can reach min_share * V, and all
+    # of them rank among the capacity + 1 largest merged counts, next to the total row (the
+    # largest of all). A distributed top-k keeps that bounded set; the window runs over it.
+    top = merged.orderBy(F.desc("n"), F.asc("k")).limit(capacity + 1)
     total = F.max(F.when(F.col("k") == _TOTAL, F.col("n"))).over(Window.partitionBy())
-    with_total = merged.withColumn("_v", total).filter(F.col("k") != _TOTAL)
+    with_total = top.withColumn("_v", total).filter(F.col("k") != _TOTAL)
     hits = with_total.filter(F.col("n") >= F.lit(min_share) * F.col("_v"))
     value = F.when(F.col("k") != _NULL, F.col("k")).cast(df.schema[key].dataType)
     return hits.select(value.alias(key), F.col("n").alias("count"))
