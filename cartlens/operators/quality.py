@@ -125,6 +125,42 @@ def quality_report_by(flagged: DataFrame, *group: str) -> DataFrame:
     return _with_pass_rate(flagged.groupBy(*group).agg(*_report_aggregates()))
 
 
+def quality_report_from_keys(
+    events: DataFrame, rules: Q.QualityRules = Q.QualityRules(), group: Sequence[str] = ()
+) -> DataFrame:
+    """The quality report (per ``group``, e.g. per file, with repeats judged within it)
+    without flagging rows one by one.
+
+    Per event key, one hash aggregate counts the rows, the rows raising any other flag, and
+    notes whether the key's first row is otherwise clean: only that row can pass, so every
+    measure follows from these counts. Only partial aggregates are shuffled, never rows.
+    """
+    located, _ = positions.with_position(events)
+    other = Q.null_critical() | Q.invalid_event_type(rules) | Q.bad_price(rules) | Q.out_of_range_timestamp(rules)
+    per_key = located.groupBy(*group, _event_key(group).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(other).alias("_n_other"),
+        F.min_by(other, F.col("_pos")).alias("_first_other"),
+        F.count_if(Q.null_critical()).alias("_c0"),
+        F.count_if(Q.invalid_event_type(rules)).alias("_c1"),
+        F.count_if(Q.bad_price(rules)).alias("_c2"),
+        F.count_if(Q.out_of_range_timestamp(rules)).alias("_c3"),
+    )
+    passed = F.when(~F.col("_first_other"), F.lit(1)).otherwise(F.lit(0))
+    total = F.sum("_n").cast("long")
+    summed = per_key.groupBy(*group).agg(
+        total.alias("total_rows_processed"),
+        (total - F.sum(passed)).cast("long").alias("rows_dropped"),
+        F.sum(passed).cast("long").alias("rows_passed"),
+        *[F.sum(f"_c{i}").cast("long").alias(n) for i, n in enumerate(Q.FLAG_NAMES[:4])],
+        F.sum(F.col("_n") - 1).cast("long").alias("duplicate_events"),
+    )
+    if not group:
+        # A global aggregate over no rows still yields one row, with NULL sums.
+        summed = summed.select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in summed.columns])
+    return _with_pass_rate(summed)
+
+
 def duplicate_rows(events: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row's key, each with the position of the key's first row."""
     located, files = with_first_position(events.select(*POSITION_COLUMNS, *EVENT_KEY))

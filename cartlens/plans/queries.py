@@ -182,12 +182,11 @@ def duplicate_event_rows(spark, data_dir):
 
 
 def quality_report(spark, data_dir):
-    return quality.quality_report(flagged(spark, data_dir))
+    return quality.quality_report_from_keys(raw_events(spark, data_dir))
 
 
 def quality_report_by_file(spark, data_dir):
-    per_file = quality.flag_rows(raw_events(spark, data_dir), scope=["source_file"])
-    return quality.quality_report_by(per_file, "source_file")
+    return quality.quality_report_from_keys(raw_events(spark, data_dir), group=["source_file"])
 
 
 def clean_strict_events(spark, data_dir):
@@ -200,13 +199,8 @@ def cross_file_duplicates(spark, data_dir):
 
 def load_summary(spark, data_dir):
     """Rows a per-file strict load would add per file, plus a 'COMBINED' total row."""
-    per_file = quality.flag_rows(raw_events(spark, data_dir), scope=["source_file"])
-    passed = per_file.filter(~quality.any_flag())
-    counts = passed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    files = raw_events(spark, data_dir).select("source_file").distinct()
-    per_file_counts = files.join(counts, "source_file", "left").select(
-        "source_file", F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded")
-    )
+    reports_by_file = quality.quality_report_from_keys(raw_events(spark, data_dir), group=["source_file"])
+    per_file_counts = reports_by_file.select("source_file", F.col("rows_passed").alias("rows_loaded"))
     rolled = per_file_counts.rollup("source_file").agg(
         F.sum("rows_loaded").cast("long").alias("rows_loaded"), F.grouping("source_file").alias("_total")
     )

@@ -64,6 +64,18 @@ def test_flags_match_brute_force(spark, rows):
     assert got == _brute(out)
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(row, min_size=0, max_size=40))
+def test_report_from_key_counts_equals_report_from_flags(spark, rows):
+    df = quality_input(_frame(spark, rows)[0])
+    want = quality.quality_report(quality.flag_rows(df)).collect()
+    got = quality.quality_report_from_keys(df).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    by_file = quality.quality_report_by(quality.flag_rows(df, scope=["source_file"]), "source_file")
+    got_by_file = quality.quality_report_from_keys(df, group=["source_file"])
+    assert sorted(tuple(r) for r in got_by_file.collect()) == sorted(tuple(r) for r in by_file.collect())
+
+
 def quality_input(df):
     from cartlens.sources.tables import normalise_events
 
