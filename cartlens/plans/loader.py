@@ -55,6 +55,11 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def _wall_clock(t: datetime):
+    """A UTC wall-clock literal that no session time zone can shift."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass
 class StarWarehouse:
     """The strict star's storage layout inside a ``Warehouse``."""
@@ -221,7 +226,7 @@ def load_files(
 
 def _attempt(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules: QualityRules, scratch: Scratch) -> None:
     """Log the attempts as running, load them, and log how each ended."""
-    started = F.lit(_now()).cast("timestamp_ntz").alias("run_started_at")
+    started = _wall_clock(_now()).alias("run_started_at")
     star.append_log_rows(
         todo.select("run_id", "source_file", started, F.lit(runlog.RUNNING).alias("status"), F.lit(runlog.STAGE_START).alias("stage"))
     )
@@ -233,7 +238,7 @@ def _attempt(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules: Qua
                 "run_id",
                 "source_file",
                 started,
-                F.lit(_now()).cast("timestamp_ntz").alias("run_ended_at"),
+                _wall_clock(_now()).alias("run_ended_at"),
                 *[F.lit(0).cast("long").alias(c) for c in ("rows_extracted", "rows_dropped", "rows_loaded")],
                 F.lit(runlog.FAILED).alias("status"),
                 F.lit(f"{type(err).__name__}: {err}"[:4000]).alias("error_message"),
@@ -247,7 +252,7 @@ def _attempt(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules: Qua
             "run_id",
             "source_file",
             started,
-            F.lit(_now()).cast("timestamp_ntz").alias("run_ended_at"),
+            _wall_clock(_now()).alias("run_ended_at"),
             "rows_extracted",
             "rows_dropped",
             "rows_loaded",

@@ -67,7 +67,8 @@ def session_purchase_propensity(facts: DataFrame, cutoff=None, horizon_days: int
     """Open sessions with their purchase probability, most likely first."""
     cutoff = cutoff or default_cutoff(facts, horizon_days)
     sessions = session_features(facts.filter(F.col("event_time").isNotNull()))
-    boundary = F.lit(cutoff).cast("timestamp_ntz")
+    # The cutoff travels as wall-clock text, so no session time zone can shift it.
+    boundary = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     past = sessions.filter(F.col("last_event_at") < boundary)
     open_sessions = sessions.filter((F.col("last_event_at") >= boundary) & (F.col("purchases") == 0))
     model = train(past)
