@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cartlens.config import checkpoint_dir
 
 _PART_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
+ROWS_PER_RANGE = 2_000_000  # rows per range task when the number of ranges is derived
 
 
 class Scratch:
@@ -78,10 +79,18 @@ def with_dense_ids(
     start: int = 1,
     num_ranges: int | None = None,
     scratch: Scratch | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """``df`` with ``id_col`` = start, start+1, ... following ``order`` (ascending)."""
+    """``df`` with ``id_col`` = start, start+1, ... following ``order`` (ascending).
+
+    Without ``num_ranges``, the rows are counted first and split into enough ranges that
+    none holds more than about ``rows_per_range`` rows (and at least the shuffle partitions).
+    """
     spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges
+    if n is None:
+        rows = df.count()
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_range), 1)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = materialise(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense-ids", scratch)
     part = F.shiftright(F.col("_mid"), _PART_BITS).alias("_part")

@@ -314,7 +314,7 @@ def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules:
     star.write_runs(facts, "fact_events")
 
     refusals = missing.join(ok, "source_file", "left_anti").groupBy("source_file").agg(
-        F.slice(F.array_sort(F.collect_set("product_id")), 1, 5).alias("_sample")
+        F.min("product_id").alias("_first_missing"), F.count(F.lit(1)).alias("_missing")
     )
     report = todo.join(counts, "source_file", "left").join(ok.withColumn("_ok", F.lit(True)), "source_file", "left").join(
         refusals, "source_file", "left"
@@ -330,6 +330,11 @@ def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules:
         F.when(success, F.lit(runlog.SUCCESS)).otherwise(F.lit(runlog.FAILED)).alias("status"),
         F.when(
             ~success,
-            F.concat(F.lit("LoadRefused: facts name products with no stored row, e.g. "), F.array_join(F.col("_sample").cast("array<string>"), ", ")),
+            F.concat(
+                F.lit("LoadRefused: facts name "),
+                F.col("_missing").cast("string"),
+                F.lit(" product(s) with no stored row, e.g. "),
+                F.col("_first_missing").cast("string"),
+            ),
         ).alias("error_message"),
     )
