@@ -108,3 +108,21 @@ def require_parents(children: DataFrame, child_key: str, parents: DataFrame, par
     sample = [r[0] for r in missing.select(child_key).distinct().limit(5).collect()]
     if sample:
         raise MissingParentError(f"{what}: no parent for {child_key} in {sample}")
+
+
+def load_throughput(runs: DataFrame) -> DataFrame:
+    """Per file: successful loads, their total duration and rows loaded per second.
+
+    Runs without an end time or with a zero duration add rows but no seconds.
+    """
+    ok = runs.filter((F.col("status") == SUCCESS) & F.col("run_ended_at").isNotNull())
+    seconds = F.timestamp_diff("SECOND", F.col("run_started_at"), F.col("run_ended_at"))
+    per_file = ok.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.sum(seconds).cast("long").alias("load_seconds"),
+        F.sum("rows_loaded").cast("long").alias("rows_loaded"),
+    )
+    return per_file.withColumn(
+        "rows_per_second",
+        F.round(F.try_divide(F.col("rows_loaded").cast("double"), F.col("load_seconds").cast("double")), 2),
+    )

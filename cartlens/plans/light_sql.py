@@ -152,3 +152,11 @@ HOURLY_EVENT_COUNTS_SQL = f"""
 SELECT date_trunc('hour', event_time) AS event_hour, event_type, COUNT(*) AS events
 FROM ({CLEAN_LIGHT_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+HOURLY_CONVERSION_SQL = f"""
+SELECT d.hour, COUNT(*) FILTER (WHERE f.event_type = 'view') AS views,
+       COUNT(*) FILTER (WHERE f.event_type = 'purchase') AS purchases,
+       round(100.0::DOUBLE * COUNT(*) FILTER (WHERE f.event_type = 'purchase')
+             / NULLIF(COUNT(*) FILTER (WHERE f.event_type = 'view'), 0), 2) AS conversion_rate_percent
+FROM ({LIGHT_FACTS_SQL}) f JOIN ({DIM_DATE_LIGHT_SQL}) d USING (date_key) GROUP BY d.hour
+"""

@@ -310,6 +310,11 @@ def fact_events_unfiltered(spark, data_dir):
     return light_star.facts_unfiltered(light_events(spark, data_dir))
 
 
+def hourly_conversion(spark, data_dir):
+    s = light(spark, data_dir)
+    return star_reports.hourly_conversion(s.facts, s.dates)
+
+
 def category_value_star(spark, data_dir):
     s = light(spark, data_dir)
     return star_reports.category_value_star(s.facts, s.products, s.categories)
@@ -434,6 +439,13 @@ def files_to_load(spark, data_dir, force: bool = False):
     return runlog.files_to_load(raw_events(spark, data_dir), tables.read_load_runs(spark, data_dir), force)
 
 
+def load_throughput(spark, data_dir):
+    from cartlens.operators import runlog
+    from cartlens.sources import tables
+
+    return runlog.load_throughput(tables.read_load_runs(spark, data_dir))
+
+
 def latest_run_per_file(spark, data_dir):
     from cartlens.operators import runlog
     from cartlens.sources import tables

@@ -36,3 +36,12 @@ UNION ALL
 SELECT product_id, category_id, brand, base_price FROM ({DIM_PRODUCT_STRICT_SQL})
 WHERE product_id NOT IN (SELECT product_id FROM known_products)
 """
+
+LOAD_THROUGHPUT_SQL = """
+SELECT source_file, COUNT(*) AS loads,
+       CAST(SUM(date_diff('second', run_started_at, run_ended_at)) AS BIGINT) AS load_seconds,
+       CAST(SUM(rows_loaded) AS BIGINT) AS rows_loaded,
+       round(CAST(SUM(rows_loaded) AS DOUBLE)
+             / NULLIF(CAST(SUM(date_diff('second', run_started_at, run_ended_at)) AS DOUBLE), 0), 2) AS rows_per_second
+FROM load_runs WHERE status = 'success' AND run_ended_at IS NOT NULL GROUP BY source_file
+"""

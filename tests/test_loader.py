@@ -19,6 +19,7 @@ CASES = [
     (q.latest_run_per_file, RS.LATEST_RUN_PER_FILE_SQL),
     (q.merge_new_categories, RS.MERGE_NEW_CATEGORIES_SQL),
     (q.merge_new_products, RS.MERGE_NEW_PRODUCTS_SQL),
+    (q.load_throughput, RS.LOAD_THROUGHPUT_SQL),
 ]
 
 

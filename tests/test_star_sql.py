@@ -38,6 +38,7 @@ CASES = [
     (q.fact_events_unfiltered, L.FACT_EVENTS_UNFILTERED_SQL),
     (q.category_value_star, L.CATEGORY_VALUE_STAR_SQL),
     (q.hourly_activity, L.HOURLY_ACTIVITY_SQL),
+    (q.hourly_conversion, L.HOURLY_CONVERSION_SQL),
 ]
 
 
