@@ -411,17 +411,22 @@ def check_foreign_keys(spark, data_dir):
 
 
 def stage_row_counts(spark, data_dir):
-    """Rows kept at each stage of both cleaning paths and both stars."""
+    """Rows kept at each stage of both cleaning paths and both stars.
+
+    The strict counts come from the per-key quality counts (no per-row join); the strict fact
+    table holds exactly the strict clean rows, as facts are not filtered by product.
+    """
     raw = raw_events(spark, data_dir)
-    stages = [
-        ("raw", raw),
-        ("clean_light", cleaning.clean_light(raw)),
-        ("clean_strict", quality.clean_strict(quality.flag_rows(raw))),
-        ("filled", cleaning.filled_events(raw)),
-        ("light_facts", light(spark, data_dir).facts),
-        ("strict_facts", strict(spark, data_dir).facts),
+    passed = quality.quality_report_from_keys(raw).select(F.col("rows_passed").alias("row_count"))
+    counted = [
+        ("raw", raw.agg(F.count(F.lit(1)).alias("row_count"))),
+        ("clean_light", cleaning.clean_light(raw).agg(F.count(F.lit(1)).alias("row_count"))),
+        ("clean_strict", passed),
+        ("filled", cleaning.filled_events(raw).agg(F.count(F.lit(1)).alias("row_count"))),
+        ("light_facts", light(spark, data_dir).facts.agg(F.count(F.lit(1)).alias("row_count"))),
+        ("strict_facts", passed),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("stage"), "row_count") for n, df in stages]
+    parts = [df.select(F.lit(n).alias("stage"), F.col("row_count").cast("long").alias("row_count")) for n, df in counted]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
