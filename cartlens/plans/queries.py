@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import cleaning, light_star, quality, strict_star
-from cartlens.plans import reports, sessions, star_reports
+from cartlens.config import fresh_location
+from cartlens.operators import cleaning, integrity, light_star, quality, runlog, sketches, strict_star
+from cartlens.plans import etl, loader, propensity, reports, sessions, star_reports
+from cartlens.sources import csv_lines, tables
 from cartlens.sources.tables import read_shop_events
+from cartlens.sources.warehouse import Warehouse
 
 
 # ---------------------------------------------------------------------------------------------
@@ -20,22 +23,27 @@ from cartlens.sources.tables import read_shop_events
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All exported event rows with their position; a NaN price reads as NULL."""
     return read_shop_events(spark, data_dir)
 
 
 def light_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the light cleaning path: those that carry a price."""
     return cleaning.clean_light(raw_events(spark, data_dir))
 
 
 def filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled event table: whole-row repeats removed, labels filled, time features added."""
     return cleaning.filled_events(raw_events(spark, data_dir))
 
 
 def flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with its five strict quality flags."""
     return quality.flag_rows(raw_events(spark, data_dir))
 
 
 def strict_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that raise no strict flag."""
     return quality.clean_strict(flagged(spark, data_dir))
 
 
@@ -62,10 +70,12 @@ class LightStar:
 
 
 def strict(spark: SparkSession, data_dir: str) -> StrictStar:
+    """The strict star, built from the strict clean rows."""
     return StrictStar(strict_events(spark, data_dir))
 
 
 def light(spark: SparkSession, data_dir: str) -> LightStar:
+    """The light star, built from the light-cleaned rows."""
     return LightStar(light_events(spark, data_dir))
 
 
@@ -74,74 +84,92 @@ def light(spark: SparkSession, data_dir: str) -> LightStar:
 
 
 def row_count(spark, data_dir):
+    """Rows in the raw feed."""
     return reports.row_count(raw_events(spark, data_dir))
 
 
 def avg_price(spark, data_dir):
+    """Mean price over every raw row and event type."""
     return reports.avg_price(raw_events(spark, data_dir))
 
 
 def top_brands_by_events(spark, data_dir):
+    """The ten brands with the most raw rows of any type."""
     return reports.top_brands_by_events(raw_events(spark, data_dir))
 
 
 def category_value_raw(spark, data_dir):
+    """Summed price per category code over the raw feed, every type, no limit."""
     return reports.category_value_raw(raw_events(spark, data_dir))
 
 
 def clean_light_events(spark, data_dir):
+    """The light-cleaned rows with their position."""
     return light_events(spark, data_dir)
 
 
 def event_type_counts(spark, data_dir):
+    """The event funnel: light-cleaned rows per event type."""
     return reports.event_type_counts(light_events(spark, data_dir))
 
 
 def event_type_totals(spark, data_dir):
+    """Light-cleaned rows and summed price per event type."""
     return reports.event_type_totals(light_events(spark, data_dir))
 
 
 def daily_event_totals(spark, data_dir):
+    """The analytics mart: rows and summed price per day and event type."""
     return reports.daily_event_totals(light_events(spark, data_dir))
 
 
 def earliest_daily_totals(spark, data_dir):
+    """The first ten rows of the analytics mart by date and type."""
     return reports.earliest_daily_totals(daily_event_totals(spark, data_dir))
 
 
 def top_users(spark, data_dir):
+    """The ten users with the most light-cleaned rows."""
     return reports.top_users(light_events(spark, data_dir))
 
 
 def top_viewed_products(spark, data_dir):
+    """The ten products with the most 'view' rows."""
     return reports.top_viewed_products(light_events(spark, data_dir))
 
 
 def top_products_by_revenue(spark, data_dir):
+    """The ten products with the highest purchase revenue."""
     return reports.top_products_by_revenue(light_events(spark, data_dir))
 
 
 def top_categories_by_revenue(spark, data_dir):
+    """The ten category codes with the highest purchase revenue."""
     return reports.top_categories_by_revenue(light_events(spark, data_dir))
 
 
 def category_revenue_series(spark, data_dir):
+    """The top categories by revenue without the missing-code row."""
     return reports.category_revenue_series(top_categories_by_revenue(spark, data_dir))
 
 
 def daily_revenue(spark, data_dir):
+    """Purchase revenue per calendar day."""
     return reports.daily_revenue(light_events(spark, data_dir))
 
 
 def top_brands_by_revenue(spark, data_dir):
+    """The ten brands with the highest purchase revenue."""
     return reports.top_brands_by_revenue(light_events(spark, data_dir))
 
 
 def conversion_rate(spark, data_dir):
+    """Overall view-to-purchase conversion on row counts."""
     return reports.conversion_rate(light_events(spark, data_dir))
 
 
 def daily_funnel(spark, data_dir):
+    """Per day: view, cart and purchase rows and the conversion percentage."""
     return reports.daily_funnel(light_events(spark, data_dir))
 
 
@@ -158,14 +186,17 @@ def approx_daily_active_users(spark, data_dir, rsd: float = 0.01):
 
 
 def dedup_exact_events(spark, data_dir):
+    """Distinct nine-column event tuples with their number of copies."""
     return cleaning.dedup_exact(raw_events(spark, data_dir))
 
 
 def top_brands_filled(spark, data_dir):
+    """The ten brands with the most de-duplicated rows, 'unknown' included."""
     return reports.top_brands_filled(filled(spark, data_dir))
 
 
 def daily_sales(spark, data_dir):
+    """Daily purchase rows and revenue from the filled event table."""
     return reports.daily_sales(filled(spark, data_dir))
 
 
@@ -174,26 +205,32 @@ def daily_sales(spark, data_dir):
 
 
 def flag_quality_rows(spark, data_dir):
+    """Each raw row's position and its five strict quality flags."""
     return quality.flag_table(flagged(spark, data_dir))
 
 
 def duplicate_event_rows(spark, data_dir):
+    """Rows repeating an earlier row's event key, with that first row's position."""
     return quality.duplicate_rows(raw_events(spark, data_dir))
 
 
 def quality_report(spark, data_dir):
+    """The strict quality report over the whole feed."""
     return quality.quality_report_from_keys(raw_events(spark, data_dir))
 
 
 def quality_report_by_file(spark, data_dir):
+    """The strict quality report per file, repeats judged within each file."""
     return quality.quality_report_from_keys(raw_events(spark, data_dir), group=["source_file"])
 
 
 def clean_strict_events(spark, data_dir):
+    """Rows that pass the five strict rules."""
     return strict_events(spark, data_dir)
 
 
 def cross_file_duplicates(spark, data_dir):
+    """Rows whose event key already occurs in an earlier file."""
     return quality.cross_file_duplicates(raw_events(spark, data_dir))
 
 
@@ -224,61 +261,74 @@ def source_file_stats(spark, data_dir):
 
 
 def dim_category_strict(spark, data_dir):
+    """The strict category dimension."""
     return strict(spark, data_dir).categories
 
 
 def dim_product_strict(spark, data_dir):
+    """The strict product dimension (orphans left out)."""
     return strict(spark, data_dir).products
 
 
 def orphan_products(spark, data_dir):
+    """Products the strict product dimension leaves out, with their clean row counts."""
     s = strict(spark, data_dir)
     return strict_star.orphan_products(s.clean, s.categories)
 
 
 def dim_date_strict(spark, data_dir):
+    """The strict hour dimension, Monday as day 0."""
     return strict(spark, data_dir).dates
 
 
 def category_funnel(spark, data_dir):
+    """Per category: distinct viewers, carters and buyers; top ten by viewers."""
     s = strict(spark, data_dir)
     return star_reports.category_funnel(s.facts, s.products)
 
 
 def approx_category_funnel(spark, data_dir):
+    """Every category's distinct viewers, carters and buyers, estimated."""
     s = strict(spark, data_dir)
     return star_reports.approx_category_funnel(s.facts, s.products)
 
 
 def brand_month_revenue(spark, data_dir):
+    """The ten (brand, month) pairs with the highest purchase revenue."""
     s = strict(spark, data_dir)
     return star_reports.brand_month_revenue(s.facts, s.products, s.dates)
 
 
 def hourly_purchases(spark, data_dir):
+    """Strict-star purchases per hour of day."""
     s = strict(spark, data_dir)
     return star_reports.hourly_purchases(s.facts, s.dates)
 
 
 def monthly_revenue(spark, data_dir):
+    """Strict-star purchase revenue per calendar month."""
     s = strict(spark, data_dir)
     return star_reports.monthly_revenue(s.facts, s.dates)
 
 
 def main_category_sales(spark, data_dir):
+    """Per main category: views, purchases, purchase revenue and buyers."""
     s = strict(spark, data_dir)
     return star_reports.main_category_sales(s.facts, s.products, s.categories)
 
 
 def session_summary(spark, data_dir):
+    """One row per (user, session) on the strict star."""
     return sessions.session_summary(strict(spark, data_dir).facts)
 
 
 def session_funnel(spark, data_dir):
+    """How many sessions view, cart, purchase, and do all three."""
     return sessions.session_funnel(session_summary(spark, data_dir))
 
 
 def cohort_retention(spark, data_dir, period: str = "month"):
+    """Active users per first-activity cohort and later period."""
     return sessions.cohort_retention(strict(spark, data_dir).facts, period)
 
 
@@ -287,40 +337,49 @@ def cohort_retention(spark, data_dir, period: str = "month"):
 
 
 def dim_category_light(spark, data_dir):
+    """The light category dimension: distinct (id, code) pairs."""
     return light(spark, data_dir).categories
 
 
 def dim_product_any(spark, data_dir):
+    """The first light product dimension, without a category check."""
     return light_star.dim_product_any(light_events(spark, data_dir))
 
 
 def dim_product_light(spark, data_dir):
+    """The light product dimension over rows with a known category."""
     return light(spark, data_dir).products
 
 
 def dim_date_distinct(spark, data_dir):
+    """Distinct truncated hours with calendar parts, Sunday as day 0."""
     return light_star.dim_date_distinct(light_events(spark, data_dir))
 
 
 def dim_date_light(spark, data_dir):
+    """The light hour dimension: earliest time per hour key, Sunday as day 0."""
     return light(spark, data_dir).dates
 
 
 def fact_events_unfiltered(spark, data_dir):
+    """Every light-cleaned row with its hour key, before dimension checks."""
     return light_star.facts_unfiltered(light_events(spark, data_dir))
 
 
 def hourly_conversion(spark, data_dir):
+    """Per hour of day on the light star: views, purchases and conversion."""
     s = light(spark, data_dir)
     return star_reports.hourly_conversion(s.facts, s.dates)
 
 
 def category_value_star(spark, data_dir):
+    """The ten category codes with the highest summed light-star fact price."""
     s = light(spark, data_dir)
     return star_reports.category_value_star(s.facts, s.products, s.categories)
 
 
 def hourly_activity(spark, data_dir):
+    """Light-star facts per hour of day."""
     s = light(spark, data_dir)
     return star_reports.hourly_activity(s.facts, s.dates)
 
@@ -330,33 +389,27 @@ def hourly_activity(spark, data_dir):
 
 
 def _fresh_warehouse(spark, job: str):
-    from cartlens.config import fresh_location
-    from cartlens.sources.warehouse import Warehouse
-
+    """A warehouse in a new folder under the configured root."""
     return Warehouse(spark, fresh_location(spark, job))
 
 
 def build_strict_star(spark, data_dir):
-    from cartlens.plans import etl
-
+    """Build and write the strict star and quality report; returns the facts."""
     return etl.build_strict_star(raw_events(spark, data_dir), _fresh_warehouse(spark, "strict_star")).facts
 
 
 def refresh_light_star(spark, data_dir):
-    from cartlens.plans import etl
-
+    """Stage, clean, build the mart and export, rebuild the light star; returns the facts."""
     return etl.refresh_light_star(raw_events(spark, data_dir), _fresh_warehouse(spark, "light_star"))
 
 
 def build_filled_events(spark, data_dir):
-    from cartlens.plans import etl
-
+    """Write the filled event table and the daily sales mart; returns the table."""
     return etl.build_filled_events(raw_events(spark, data_dir), _fresh_warehouse(spark, "filled"))
 
 
 def quarantine_bad_rows(spark, data_dir):
-    from cartlens.plans import etl
-
+    """Write the rows the strict rules drop, with their reasons; returns them."""
     return etl.quarantine_bad_rows(raw_events(spark, data_dir), _fresh_warehouse(spark, "quarantine"))
 
 
@@ -365,15 +418,12 @@ def quarantine_bad_rows(spark, data_dir):
 
 
 def check_row_constraints(spark, data_dir):
-    from cartlens.operators import integrity
-
+    """Fact rows breaking each fact-table rule, with the earliest one."""
     return integrity.row_constraint_report(fact_events_unfiltered(spark, data_dir))
 
 
 def check_unique_keys(spark, data_dir):
-    from cartlens.operators import integrity
-    from cartlens.sources import tables
-
+    """Repeated or NULL key values in the light star and stored tables."""
     s = light(spark, data_dir)
     return integrity.unique_key_report(
         [
@@ -389,9 +439,7 @@ def check_unique_keys(spark, data_dir):
 
 
 def check_foreign_keys(spark, data_dir):
-    from cartlens.operators import integrity
-    from cartlens.sources import tables
-
+    """Child values with no parent row in the light star and stored dimensions."""
     s = light(spark, data_dir)
     facts = light_star.facts_unfiltered(s.clean)
     return integrity.foreign_key_report(
@@ -438,31 +486,22 @@ def stage_row_counts(spark, data_dir):
 
 
 def files_to_load(spark, data_dir, force: bool = False):
-    from cartlens.operators import runlog
-    from cartlens.sources import tables
-
+    """Files without a successful run in the run log (all files when forced)."""
     return runlog.files_to_load(raw_events(spark, data_dir), tables.read_load_runs(spark, data_dir), force)
 
 
 def load_throughput(spark, data_dir):
-    from cartlens.operators import runlog
-    from cartlens.sources import tables
-
+    """Per file: successful loads, their duration and rows loaded per second."""
     return runlog.load_throughput(tables.read_load_runs(spark, data_dir))
 
 
 def latest_run_per_file(spark, data_dir):
-    from cartlens.operators import runlog
-    from cartlens.sources import tables
-
+    """Each file's latest load attempt, attempt and success counts, hanging runs."""
     return runlog.latest_run_per_file(tables.read_load_runs(spark, data_dir))
 
 
 def merge_new_categories(spark, data_dir):
     """Stored categories plus unseen strict categories, written as the merged table."""
-    from cartlens.operators import runlog
-    from cartlens.sources import tables
-
     merged = runlog.insert_only_merge(
         tables.read_known_categories(spark, data_dir), strict(spark, data_dir).categories, "category_id"
     )
@@ -474,9 +513,6 @@ def merge_new_categories(spark, data_dir):
 def merge_new_products(spark, data_dir):
     """Stored products plus unseen strict products; refused when a new product's category is
     neither stored nor among the newly built categories."""
-    from cartlens.operators import runlog
-    from cartlens.sources import tables
-
     s = strict(spark, data_dir)
     stored = tables.read_known_products(spark, data_dir)
     new_rows = runlog.unseen_rows(s.products, stored, "product_id")
@@ -492,9 +528,6 @@ def merge_new_products(spark, data_dir):
 
 def load_event_files(spark, data_dir, force: bool = False):
     """Adopt the stored dimensions and run log, then load every event file incrementally."""
-    from cartlens.plans import loader
-    from cartlens.sources import tables
-
     star = loader.StarWarehouse(_fresh_warehouse(spark, "load"))
     star.initialise()
     star.adopt(
@@ -510,15 +543,12 @@ def load_event_files(spark, data_dir, force: bool = False):
 
 
 def _lines(spark, data_dir):
-    from cartlens.sources import tables
-
+    """The raw CSV files as lines."""
     return tables.read_event_file_lines(spark, data_dir)
 
 
 def ingest_csv_files(spark, data_dir):
     """Typed event rows from the raw CSV files; the per-file read report is written alongside."""
-    from cartlens.sources import csv_lines
-
     lines = _lines(spark, data_dir)
     csv_lines.require_files(lines)
     wh = _fresh_warehouse(spark, "ingest")
@@ -527,14 +557,12 @@ def ingest_csv_files(spark, data_dir):
 
 
 def csv_header_check(spark, data_dir):
-    from cartlens.sources import csv_lines
-
+    """Per CSV file: missing and extra columns, data lines, and whether it is usable."""
     return csv_lines.header_check(_lines(spark, data_dir))
 
 
 def malformed_csv_lines(spark, data_dir):
-    from cartlens.sources import csv_lines
-
+    """CSV data lines whose field count differs from their header's."""
     return csv_lines.malformed_lines(_lines(spark, data_dir))
 
 
@@ -544,14 +572,11 @@ def malformed_csv_lines(spark, data_dir):
 
 def approx_top_viewed_products(spark, data_dir, min_share: float = 0.0075, capacity: int = 2000):
     """Heavily viewed products (about 1% of views or more) with estimated view counts."""
-    from cartlens.operators import sketches
-
     views = light_events(spark, data_dir).filter(F.col("event_type") == "view")
     hits = sketches.frequent_items(views, "product_id", min_share, capacity)
     return hits.select("product_id", F.col("count").alias("views"))
 
 
 def session_purchase_propensity(spark, data_dir, horizon_days: int = 7):
-    from cartlens.plans import propensity
-
+    """Open sessions scored by their chance to end in a purchase."""
     return propensity.session_purchase_propensity(strict(spark, data_dir).facts, horizon_days=horizon_days)
