@@ -42,6 +42,12 @@ def test_purchase_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_repeats_use_hash_aggregation_and_a_shuffle_join(spark, sf0001):
-    plan = _plan(q.quality_report(spark, sf0001))
+    plan = _plan(q.flag_quality_rows(spark, sf0001))
     assert "SortAggregate" not in plan
     assert "SortMergeJoin" in plan
+
+
+def test_quality_report_shuffles_aggregates_not_rows(spark, sf0001):
+    plan = _plan(q.quality_report(spark, sf0001))
+    assert "SortAggregate" not in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
