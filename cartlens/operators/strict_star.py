@@ -29,16 +29,28 @@ from cartlens.operators.dense_ids import with_dense_ids
 FACT_COLUMNS = ("event_time", "event_type", "product_id", "user_id", "user_session")
 
 
+def _with_file(scope: Sequence[str]) -> list[str]:
+    """The scope columns plus ``source_file``, once."""
+    return list(scope) + ([] if "source_file" in scope else ["source_file"])
+
+
 def _position():
     return F.struct(F.col("source_file"), F.col("line_no"))
 
 
 def dim_category(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per non-NULL category id (within ``scope``, e.g. per file): first code, split."""
-    firsts = (
+    """Per non-NULL category id (within ``scope``, e.g. per file): first code, split.
+
+    A hash aggregate first reduces the rows to distinct (category, code, file) combinations
+    with their first line; the first-in-source-order pick then runs over that small table.
+    """
+    combos = (
         clean.filter(F.col("category_id").isNotNull())
-        .groupBy(*scope, "category_id")
-        .agg(F.min_by("category_code", _position()).alias("category_code"))
+        .groupBy(*_with_file(scope), "category_id", "category_code")
+        .agg(F.min("line_no").alias("line_no"))
+    )
+    firsts = combos.groupBy(*scope, "category_id").agg(
+        F.min_by("category_code", _position()).alias("category_code")
     )
     return firsts.select(
         *scope,
@@ -50,17 +62,22 @@ def dim_category(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def chosen_product_rows(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per non-NULL product: its highest-priced row (latest on ties) and its clean row count."""
-    picked = (
+    """Per non-NULL product: its highest-priced row (latest on ties) and its clean row count.
+
+    A hash aggregate first reduces the rows to distinct (product, category, brand, price,
+    file) combinations with their last line and row count; the pick runs over those.
+    """
+    combos = (
         clean.filter(F.col("product_id").isNotNull())
-        .groupBy(*scope, "product_id")
-        .agg(
-            F.max_by(
-                F.struct("category_id", "brand", "price"),
-                F.struct(F.col("price"), F.col("source_file"), F.col("line_no")),
-            ).alias("_row"),
-            F.count(F.lit(1)).alias("facts"),
-        )
+        .groupBy(*_with_file(scope), "product_id", "category_id", "brand", "price")
+        .agg(F.max("line_no").alias("line_no"), F.count(F.lit(1)).alias("_rows"))
+    )
+    picked = combos.groupBy(*scope, "product_id").agg(
+        F.max_by(
+            F.struct("category_id", "brand", "price"),
+            F.struct(F.col("price"), F.col("source_file"), F.col("line_no")),
+        ).alias("_row"),
+        F.sum("_rows").cast("long").alias("facts"),
     )
     return picked.select(
         *scope,
