@@ -79,16 +79,21 @@ def fact_row_rules() -> list[tuple[str, Column]]:
 def row_constraint_report(facts: DataFrame) -> DataFrame:
     """One row per fact rule: violations and the earliest violating row by file and line.
 
-    A single aggregation computes every rule's count and first position; the nine results
-    are then unpacked from that one row.
+    A hash aggregate per file counts each rule's violations and finds its first violating
+    line; a second aggregate over those per-file rows (one per file) picks the earliest file.
+    The nine results are then unpacked from that single row.
     """
     rules = fact_row_rules()
-    pos = F.struct(F.col("source_file"), F.col("line_no"))
+    per_file = facts.groupBy("source_file").agg(
+        *[F.count_if(cond).alias(f"n{i}") for i, (_, cond) in enumerate(rules)],
+        *[F.min(F.when(cond, F.col("line_no"))).alias(f"l{i}") for i, (_, cond) in enumerate(rules)],
+    )
     aggs = []
-    for i, (_, cond) in enumerate(rules):
-        aggs.append(F.count_if(cond).alias(f"n{i}"))
-        aggs.append(F.min(F.when(cond, pos)).alias(f"p{i}"))
-    one = facts.agg(*aggs)
+    for i in range(len(rules)):
+        first = F.when(F.col(f"l{i}").isNotNull(), F.struct(F.col("source_file"), F.col(f"l{i}").alias("line_no")))
+        aggs.append(F.coalesce(F.sum(f"n{i}"), F.lit(0)).cast("long").alias(f"n{i}"))
+        aggs.append(F.min(first).alias(f"p{i}"))
+    one = per_file.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
