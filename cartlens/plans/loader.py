@@ -65,6 +65,7 @@ class StarWarehouse:
     """The strict star's storage layout inside a ``Warehouse``."""
 
     wh: Warehouse
+    max_records_per_file: int | None = None  # caps rows per written file (file size, not data)
 
     @property
     def spark(self) -> SparkSession:
@@ -122,9 +123,11 @@ class StarWarehouse:
         """Write rows under their ``run_id=<n>`` folders, replacing only those runs' folders, so a
         retried run id never leaves rows of its earlier attempt behind."""
         cols = [F.col(c).cast(_STORED[table][c].dataType) for c in _STORED[table].fieldNames()]
+        writer = df.select(*cols).write
+        if self.max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", self.max_records_per_file)
         (
-            df.select(*cols)
-            .write.mode("overwrite")
+            writer.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(self.wh.path(table))

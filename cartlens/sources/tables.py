@@ -43,3 +43,13 @@ def read_known_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_known_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "known_products")
+
+
+SHOP_TABLES = ("shop_events", "event_file_lines", "load_runs", "known_categories", "known_products")
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] = SHOP_TABLES) -> list[str]:
+    """Register the data folder's tables as temporary views for ``spark.sql`` queries."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return list(names)

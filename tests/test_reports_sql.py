@@ -39,3 +39,12 @@ def test_report_matches_sql(spark, job, sql, scale):
 
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_tables_answer_sql_through_views(spark, sf001):
+    from cartlens.sources.tables import register_tables
+
+    register_tables(spark, sf001)
+    got = spark.sql("SELECT event_type, COUNT(*) AS total FROM shop_events GROUP BY event_type").collect()
+    want = q.raw_events(spark, sf001).groupBy("event_type").count().collect()
+    assert sorted((r[0] or "", r[1]) for r in got) == sorted((r[0] or "", r[1]) for r in want)
