@@ -314,7 +314,7 @@ def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules:
     star.write_runs(new_categories, "dim_category")
     star.write_runs(new_products, "dim_product")
     star.write_runs(new_dates, "dim_date")
-    star.write_runs(facts, "fact_events")
+    star.write_runs(facts.sortWithinPartitions("event_type", "date_key"), "fact_events")
 
     refusals = missing.join(ok, "source_file", "left_anti").groupBy("source_file").agg(
         F.min("product_id").alias("_first_missing"), F.count(F.lit(1)).alias("_missing")
