@@ -43,7 +43,13 @@ def dim_category(clean: DataFrame) -> DataFrame:
 
 
 def _product_aggregate(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("product_id").agg(
+    """Smallest category, smallest brand and highest price per product.
+
+    A hash aggregate first reduces the rows to distinct (product, category, brand) triples;
+    the text minimum, which Spark aggregates by sorting, then runs over those triples only.
+    """
+    triples = rows.groupBy("product_id", "category_id", "brand").agg(F.max("price").alias("price"))
+    return triples.groupBy("product_id").agg(
         F.min("category_id").alias("category_id"),
         F.min("brand").alias("brand"),
         money(F.max("price")).alias("base_price"),
