@@ -170,11 +170,17 @@ def duplicate_rows(events: DataFrame) -> DataFrame:
 
 
 def cross_file_duplicates(events: DataFrame) -> DataFrame:
-    """Rows whose key already occurs in an earlier file (by name), with that first file."""
-    slim = events.select(*POSITION_COLUMNS, _event_key().alias("_key"))
-    firsts = slim.groupBy("_key").agg(F.min("source_file").alias("first_file")).hint("merge")
-    return (
-        slim.join(firsts, on="_key", how="inner")
-        .filter(F.col("source_file") > F.col("first_file"))
-        .select("source_file", "line_no", "first_file")
+    """Rows whose key already occurs in an earlier file (by name), with that first file.
+
+    The earliest file per key is a ``min`` over file ordinals (a hash aggregate of longs),
+    decoded back to a name through the one-row-per-file table.
+    """
+    located, files = positions.with_position(events.select(*POSITION_COLUMNS, *EVENT_KEY))
+    keyed = located.select(
+        "source_file", "line_no", _event_key().alias("_key"),
+        F.shiftright(F.col("_pos"), positions.LINE_BITS).alias("_ord"),
     )
+    firsts = keyed.groupBy("_key").agg(F.min("_ord").alias("_first_ord")).hint("merge")
+    later = keyed.join(firsts, "_key").filter(F.col("_ord") > F.col("_first_ord"))
+    names = files.select(F.col("_file_ord").alias("_first_ord"), F.col("source_file").alias("first_file"))
+    return later.join(names, "_first_ord").select("source_file", "line_no", "first_file")
