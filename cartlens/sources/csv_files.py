@@ -16,12 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.dense_ids import with_dense_ids
+from cartlens.operators.dense_ids import Scratch, with_dense_ids
 from cartlens.sources import csv_lines
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Every physical line of the CSV files with its file's base name and 1-based line number."""
+def read_lines(spark: SparkSession, paths: str | Sequence[str], location: str | None = None) -> DataFrame:
+    """Every physical line of the CSV files with its file's base name and 1-based line number.
+
+    With ``location`` (a folder the caller owns), the numbered lines are written there and
+    read back, and the intermediate copy used for numbering is removed. Without it, that
+    copy stays in the checkpoint folder, since the returned lines are read from it lazily.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.text(paths).select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -29,16 +34,29 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    ids = with_dense_ids(text, ["file_name", "_block", "_pos"], "_id", 1)
-    firsts = ids.groupBy("file_name").agg(F.min("_id").alias("_first"))
-    return ids.join(firsts, "file_name").select(
-        "file_name", (F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"
-    )
 
+    def numbered(scratch: Scratch | None) -> DataFrame:
+        ids = with_dense_ids(text, ["file_name", "_block", "_pos"], "_id", 1, scratch=scratch)
+        firsts = ids.groupBy("file_name").agg(F.min("_id").alias("_first"))
+        return ids.join(firsts, "file_name").select(
+            "file_name", (F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"
+        )
+
+    if location is None:
+        return numbered(None)
+    with Scratch(spark) as scratch:
+        numbered(scratch).write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
 
-def read_event_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Typed event rows of the files, and the per-file report (rows read, rejection reason)."""
-    lines = read_lines(spark, paths)
+
+def read_event_csv(
+    spark: SparkSession, paths: str | Sequence[str], location: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Typed event rows of the files, and the per-file report (rows read, rejection reason).
+
+    ``location`` is passed to ``read_lines``.
+    """
+    lines = read_lines(spark, paths, location)
     csv_lines.require_files(lines)
     return csv_lines.parse_events(lines), csv_lines.ingest_report(lines)
 

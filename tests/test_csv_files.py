@@ -35,7 +35,7 @@ def test_read_lines_numbers_lines_across_many_splits(spark):
         ("b.csv", 2, "5,s,2019-10-02 10:00:00,cart,1,2,,,\"1,299.00\""),
     ])
     assert got == want
-    events, report = csv_files.read_event_csv(spark, [a, b])
+    events, report = csv_files.read_event_csv(spark, [a, b], os.path.join(folder, "numbered"))
     assert events.count() == 3001
     b_row = events.filter("file_name = 'b.csv'").first()
     assert b_row.user_id == 5 and b_row.event_type == "cart" and b_row.price is None
