@@ -287,6 +287,12 @@ def category_funnel(spark, data_dir):
     return star_reports.category_funnel(s.facts, s.products)
 
 
+def brand_funnel(spark, data_dir):
+    """Per brand on the strict star: distinct viewers, carters and buyers."""
+    s = strict(spark, data_dir)
+    return star_reports.brand_funnel(s.facts, s.products)
+
+
 def approx_category_funnel(spark, data_dir):
     """Every category's distinct viewers, carters and buyers, estimated."""
     s = strict(spark, data_dir)

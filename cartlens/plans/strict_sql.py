@@ -237,3 +237,12 @@ UNION ALL SELECT 'filled', COUNT(*) FROM (SELECT DISTINCT event_time, event_type
 UNION ALL SELECT 'light_facts', COUNT(*) FROM ({{light_facts}})
 UNION ALL SELECT 'strict_facts', COUNT(*) FROM ({CLEAN_STRICT_SQL})
 """
+
+BRAND_FUNNEL_SQL = f"""
+SELECT p.brand,
+       COUNT(DISTINCT CASE WHEN f.event_type = 'view' THEN f.user_id END) AS views,
+       COUNT(DISTINCT CASE WHEN f.event_type = 'cart' THEN f.user_id END) AS carts,
+       COUNT(DISTINCT CASE WHEN f.event_type = 'purchase' THEN f.user_id END) AS purchases
+FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_PRODUCT_STRICT_SQL}) p USING (product_id)
+GROUP BY p.brand
+"""

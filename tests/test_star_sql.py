@@ -23,6 +23,7 @@ CASES = [
     (q.orphan_products, S.ORPHAN_PRODUCTS_SQL),
     (q.dim_date_strict, S.DIM_DATE_STRICT_SQL),
     (q.category_funnel, S.CATEGORY_FUNNEL_SQL),
+    (q.brand_funnel, S.BRAND_FUNNEL_SQL),
     (q.brand_month_revenue, S.BRAND_MONTH_REVENUE_SQL),
     (q.hourly_purchases, S.HOURLY_PURCHASES_SQL),
     (q.monthly_revenue, S.MONTHLY_REVENUE_SQL),
