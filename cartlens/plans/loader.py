@@ -341,3 +341,17 @@ def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules:
             ),
         ).alias("error_message"),
     )
+
+
+def load_csv_files(
+    star: StarWarehouse, paths: list[str], lines_location: str, force: bool = False, rules: QualityRules = QualityRules()
+) -> tuple[DataFrame, DataFrame]:
+    """Extract, clean and load CSV export files from storage; returns (outcomes, read report).
+
+    Files are read by header name (unusable files yield no rows and are reported); the rows
+    then load as ``load_files`` loads the feed. ``lines_location`` receives the numbered lines.
+    """
+    from cartlens.sources import csv_files
+
+    parsed, report = csv_files.read_event_csv(star.spark, paths, lines_location)
+    return load_files(star, csv_files.as_positioned_events(parsed), force, rules), report

@@ -61,6 +61,28 @@ def read_event_csv(
     return csv_lines.parse_events(lines), csv_lines.ingest_report(lines)
 
 
+def csv_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The ``*.csv`` files directly in ``folder``, in name order; a clear error when none."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.csv")
+    found = pattern.getFileSystem(conf).globStatus(pattern)
+    paths = sorted(str(s.getPath().toString()) for s in (found or []) if s.isFile())
+    if not paths:
+        raise csv_lines.NoEventFiles(f"no CSV files in {folder}")
+    return paths
+
+
+def read_event_csv_folder(spark: SparkSession, folder: str, location: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``read_event_csv`` over every CSV file of a folder."""
+    return read_event_csv(spark, csv_paths(spark, folder), location)
+
+
+def as_positioned_events(parsed: DataFrame) -> DataFrame:
+    """Parsed CSV rows in the feed's form: ``source_file`` (the file's base name), ``line_no``."""
+    return parsed.withColumnRenamed("file_name", "source_file")
+
+
 def inferred_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files read with a header and inferred column types, aligned by column name.
 

@@ -55,3 +55,29 @@ def test_no_files_is_a_clear_error(spark):
 
     with pytest.raises(csv_lines.NoEventFiles):
         csv_files.inferred_scan(spark, [])
+
+
+def test_csv_files_load_end_to_end(spark):
+    from cartlens.plans import loader
+    from cartlens.sources.warehouse import Warehouse
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    header = ",".join(EVENT_COLUMNS)
+    # Made-up export files: one good, one repeating a line, one without a price column.
+    _write(folder, "2019-Oct.csv", [header, "2019-10-01 10:00:00 UTC,view,1,10,a.b,z,5.00,7,s1",
+                                    "2019-10-01 10:05:00 UTC,purchase,1,10,a.b,z,5.00,7,s1"])
+    _write(folder, "2019-Nov.csv", [header, "2019-11-01 10:00:00 UTC,view,2,10,a.b,z,8.00,7,s2",
+                                    "2019-11-01 10:00:00 UTC,view,2,10,a.b,z,9.00,7,s2"])
+    _write(folder, "2019-Dec.csv", ["event_time,event_type,product_id", "2019-12-01 10:00:00,view,3"])
+    paths = csv_files.csv_paths(spark, folder)
+    assert [p.rsplit("/", 1)[1] for p in paths] == ["2019-Dec.csv", "2019-Nov.csv", "2019-Oct.csv"]
+    star = loader.StarWarehouse(Warehouse(spark, tempfile.mkdtemp(prefix="star-")))
+    outcomes, report = loader.load_csv_files(star, paths, os.path.join(folder, "lines"))
+    got = {r.source_file: (r.outcome, r.rows_extracted, r.rows_dropped, r.rows_loaded) for r in outcomes.collect()}
+    assert got == {"2019-Oct.csv": ("success", 2, 0, 2), "2019-Nov.csv": ("success", 2, 1, 1)}
+    assert {r.file_name: r.status for r in report.collect()}["2019-Dec.csv"] == "rejected"
+    assert star.visible("fact_events").count() == 3
+    import pytest
+
+    with pytest.raises(csv_lines.NoEventFiles):
+        csv_files.csv_paths(spark, tempfile.mkdtemp(prefix="empty-"))
