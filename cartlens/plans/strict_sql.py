@@ -246,3 +246,23 @@ SELECT p.brand,
 FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_PRODUCT_STRICT_SQL}) p USING (product_id)
 GROUP BY p.brand
 """
+
+
+def cohort_retention_sql(period: str = "month") -> str:
+    """Cohort retention for a 'month', 'week' (Monday start) or 'day' period."""
+    trunc = {"month": "month", "week": "week", "day": "day"}[period]
+    index = {
+        "month": "date_diff('month', cohort_start, period)",
+        "week": "CAST(floor(date_diff('day', cohort_start, period) / 7) AS INTEGER)",
+        "day": "date_diff('day', cohort_start, period)",
+    }[period]
+    return f"""
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('{trunc}', event_time) AS DATE) AS period
+                FROM ({STRICT_FACTS_SQL})),
+located AS (SELECT user_id, period, MIN(period) OVER (PARTITION BY user_id) AS cohort_start FROM active),
+counts AS (SELECT cohort_start, CAST({index} AS INTEGER) AS period_index, COUNT(*) AS active_users
+           FROM located GROUP BY 1, 2)
+SELECT c.cohort_start, c.period_index, c.active_users, s.active_users AS cohort_size,
+       round(c.active_users * 100.0::DOUBLE / s.active_users, 2) AS retention_pct
+FROM counts c JOIN counts s ON s.cohort_start = c.cohort_start AND s.period_index = 0
+"""

@@ -48,3 +48,9 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("period", ["week", "day"])
+def test_cohort_periods_match_sql(spark, period):
+    folder = data_dir("sf0.01")
+    assert_same_rows(q.cohort_retention(spark, folder, period), folder, S.cohort_retention_sql(period))
