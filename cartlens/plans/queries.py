@@ -328,6 +328,11 @@ def session_summary(spark, data_dir):
     return sessions.session_summary(strict(spark, data_dir).facts)
 
 
+def hourly_session_starts(spark, data_dir):
+    """Strict-star sessions per starting hour of day, with their average length."""
+    return sessions.hourly_session_starts(session_summary(spark, data_dir))
+
+
 def session_funnel(spark, data_dir):
     """How many sessions view, cart, purchase, and do all three."""
     return sessions.session_funnel(session_summary(spark, data_dir))

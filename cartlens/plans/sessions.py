@@ -99,3 +99,13 @@ def cohort_retention(facts: DataFrame, period: str = "month") -> DataFrame:
         "cohort_size",
         F.round(F.col("active_users") * 100.0 / F.col("cohort_size"), 2).cast("double").alias("retention_pct"),
     )
+
+
+def hourly_session_starts(sessions: DataFrame) -> DataFrame:
+    """Sessions per hour of day in which they started, with their average length in seconds."""
+    counts = sessions.groupBy(F.hour("started_at").cast("smallint").alias("hour")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.round(F.avg("duration_sec"), 2).alias("avg_duration_sec"),
+    )
+    # One row per hour of the day: at most 24 rows to order.
+    return counts.coalesce(1).sortWithinPartitions("hour")

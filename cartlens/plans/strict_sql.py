@@ -266,3 +266,9 @@ SELECT c.cohort_start, c.period_index, c.active_users, s.active_users AS cohort_
        round(c.active_users * 100.0::DOUBLE / s.active_users, 2) AS retention_pct
 FROM counts c JOIN counts s ON s.cohort_start = c.cohort_start AND s.period_index = 0
 """
+
+HOURLY_SESSION_STARTS_SQL = f"""
+SELECT CAST(hour(started_at) AS SMALLINT) AS hour, COUNT(*) AS sessions,
+       round(AVG(duration_sec), 2) AS avg_duration_sec
+FROM ({SESSION_SUMMARY_SQL}) GROUP BY 1
+"""

@@ -30,6 +30,7 @@ CASES = [
     (q.main_category_sales, S.MAIN_CATEGORY_SALES_SQL),
     (q.session_summary, S.SESSION_SUMMARY_SQL),
     (q.session_funnel, S.SESSION_FUNNEL_SQL),
+    (q.hourly_session_starts, S.HOURLY_SESSION_STARTS_SQL),
     (q.cohort_retention, S.COHORT_RETENTION_SQL),
     (q.dim_category_light, L.DIM_CATEGORY_LIGHT_SQL),
     (q.dim_product_any, L.DIM_PRODUCT_ANY_SQL),
