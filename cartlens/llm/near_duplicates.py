@@ -188,3 +188,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return signed.join(ids, "class", "left").select(
         "doc_id", "n_shingles", "class", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group; columns pass through.
+
+    The document of the least id stays. Rows without words all stay, and so do rows that have no
+    id; rows that repeat the id of the one that stays, with a text of the same group, stay too.
+    """
+    groups = near_duplicates(docs, width, percent)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import html_text, licenses, near_duplicates, packing, quality, secrets, toxicity
+from cartlens.llm import decontamination, html_text, licenses, line_dedup, near_duplicates, neighbours, packing, quality, secrets, toxicity
 from cartlens.llm.tables import label_sample, table
 
 
@@ -97,3 +97,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-equal documents each document belongs to, by two-word shingles."""
     found = near_duplicates.near_duplicates(table(spark, data_dir, "documents"), width=2)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without lines that repeat another document's or their own."""
+    return line_dedup.dedup_lines(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark passage, with the passage's place and edit distance."""
+    return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
