@@ -21,8 +21,8 @@ from cartlens.llm.tables import stored
 
 #: Neighbours per vector in the graph, trees and leaf size for the first ones, and descent steps.
 DEGREE, TREES, LEAF, STEPS = 32, 6, 200, 3
-#: Best candidates a search keeps, and steps it takes along the graph.
-POOL, HOPS = 64, 3
+#: Best candidates a search keeps, how many of them it goes on from, and steps along the graph.
+POOL, ONWARD, HOPS = 64, 56, 3
 #: Vectors that one task builds a tree over; a larger partition makes several trees.
 TREE_VECTORS = 1 << 15
 
@@ -152,7 +152,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int) -> DataFrame:
     pool = graph.join(queries.select(F.col("query").alias("id")), "id").select(F.col("id").alias("query"), "found")
     onward = graph.select(F.col("id").alias("at"), F.transform("found", lambda x: x["other"]).alias("next"))
     for _ in range(HOPS):
-        at = pool.select("query", F.explode(F.slice(F.transform("found", lambda x: x["other"]), 1, DEGREE)).alias("at"))
+        at = pool.select("query", F.explode(F.slice(F.transform("found", lambda x: x["other"]), 1, ONWARD)).alias("at"))
         new = at.join(onward, "at").select("query", F.explode("next").alias("id")).where("query != id").distinct()
         scored = new.join(halves, "id").join(queries, "query")
         hit = F.struct(_half_product("half", "query_half").alias("score"), F.col("id").alias("other"))

@@ -117,13 +117,15 @@ def resample(docs: DataFrame, labels: DataFrame, kept_targets: float = KEPT_TARG
     """
     known = label_sample(labels, "quality").select("doc_id", F.col("quality").alias("_quality"))
     flagged = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
-    flagged = flagged.withColumn("good", F.coalesce(F.col("_quality") == 1, F.lit(False)))
+    # Half of the good texts teach the model, the other half tell what weight good texts reach.
+    good, taught = F.coalesce(F.col("_quality") == 1, F.lit(False)), F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    flagged = flagged.withColumn("good", good & taught).withColumn("held", good & ~taught)
     ratios = fit(flagged)
     weight = log_weight(ratios, F.col("text"))
     chance = (F.pmod(F.xxhash64("doc_id", "log_weight"), F.lit(1 << 40)) + 0.5) / F.lit(float(1 << 40))
     drawn = F.col("log_weight") - F.log(-F.log(chance))
-    scores = stored(flagged.select("doc_id", "good", weight.alias("log_weight")).withColumn("drawn", drawn), "importance")
-    least = scores.where("good").agg(F.percentile_approx("log_weight", F.lit(1 - kept_targets), F.lit(10_000))).first()[0]
+    scores = stored(flagged.select("doc_id", "held", weight.alias("log_weight")).withColumn("drawn", drawn), "importance")
+    least = scores.where("held").agg(F.percentile_approx("log_weight", F.lit(1 - kept_targets), F.lit(10_000))).first()[0]
     weighed = docs.withColumn("log_weight", weight)
     if least is None:
         return weighed
