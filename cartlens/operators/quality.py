@@ -6,8 +6,9 @@ repeat when an earlier row has the same event key, whatever that earlier row's o
 
 Repeats are found without a window over the key: the first position of every key is a
 grouped ``min`` (partially aggregated before the shuffle, so a key that holds a third of all
-rows costs one partial row per task), and rows are then matched to it by an equi-join on the
-key, which adaptive execution can split when one key dominates.
+rows costs one partial row per task). Rows are matched to it on key and position together, which
+spreads the rows of one key over all tasks; where the first position itself is wanted, the keys
+that repeat are copied to a few salts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from cartlens.functions import quality as Q
 from cartlens.operators import positions
 from cartlens.schemas import EVENT_COLUMNS, EVENT_KEY, POSITION_COLUMNS
 
+# Parts that the rows of one repeating key are split into when they meet its first position.
+SALTS = 32
+
 FLAG_COLUMNS = ("null_critical", "invalid_event_type", "bad_price", "out_of_range_timestamp", "duplicate")
 
 
@@ -33,33 +37,32 @@ def _event_key(scope: Sequence[str] = ()) -> Column:
     return F.struct(*[F.col(k) for k in list(scope) + list(EVENT_KEY)])
 
 
-def with_first_position(events: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Adds ``_pos`` (this row's position) and ``_first`` (the first position of its key).
-
-    Also returns the file table that decodes positions.
-    """
-    located, files = positions.with_position(events)
-    keyed = located.withColumn("_key", _event_key(scope))
-    # The first-position table has about one row per input row, so it is never worth
-    # broadcasting: a sort-merge join spills, and adaptive execution splits a dominant key.
-    firsts = keyed.groupBy("_key").agg(F.min("_pos").alias("_first")).hint("merge")
-    return keyed.join(firsts, on="_key", how="inner").drop("_key"), files
+def _with_first(rows: DataFrame, position: str, first: str) -> DataFrame:
+    """Rows whose key repeats, with the least ``position`` of the key as ``first``."""
+    firsts = rows.groupBy("_key").agg(F.min(position).alias(first), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    salted = firsts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64("source_file", "line_no"), F.lit(SALTS)).cast("int")).join(
+        salted, ["_key", "_salt"]
+    )
 
 
 def flag_rows(
     events: DataFrame, rules: Q.QualityRules = Q.QualityRules(), scope: Sequence[str] = ()
 ) -> DataFrame:
     """Every row with its five boolean flags; ``scope`` limits repeat search (e.g. per file)."""
-    located, _ = with_first_position(events, scope)
-    return located.withColumns(
+    located, _ = positions.with_position(events)
+    keyed = located.withColumn("_key", _event_key(scope))
+    firsts = keyed.groupBy("_key").agg(F.min("_pos").alias("_pos")).withColumn("_is_first", F.lit(True))
+    # About one first position per row is never worth broadcasting; a sort-merge join spills.
+    return keyed.join(firsts.hint("merge"), ["_key", "_pos"], "left").withColumns(
         {
             "null_critical": Q.null_critical(),
             "invalid_event_type": Q.invalid_event_type(rules),
             "bad_price": Q.bad_price(rules),
             "out_of_range_timestamp": Q.out_of_range_timestamp(rules),
-            "duplicate": F.col("_pos") != F.col("_first"),
+            "duplicate": F.col("_is_first").isNull(),
         }
-    ).drop("_first", "_pos")
+    ).drop("_key", "_pos", "_is_first")
 
 
 def any_flag() -> Column:
@@ -163,8 +166,8 @@ def quality_report_from_keys(
 
 def duplicate_rows(events: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row's key, each with the position of the key's first row."""
-    located, files = with_first_position(events.select(*POSITION_COLUMNS, *EVENT_KEY))
-    repeats = located.filter(F.col("_pos") != F.col("_first"))
+    located, files = positions.with_position(events.select(*POSITION_COLUMNS, *EVENT_KEY))
+    repeats = _with_first(located.withColumn("_key", _event_key()), "_pos", "_first").filter(F.col("_pos") != F.col("_first"))
     decoded = positions.decode("_first", files, "first_file", "first_line_no", repeats)
     return decoded.select("source_file", "line_no", "first_file", "first_line_no")
 
@@ -180,7 +183,6 @@ def cross_file_duplicates(events: DataFrame) -> DataFrame:
         "source_file", "line_no", _event_key().alias("_key"),
         F.shiftright(F.col("_pos"), positions.LINE_BITS).alias("_ord"),
     )
-    firsts = keyed.groupBy("_key").agg(F.min("_ord").alias("_first_ord")).hint("merge")
-    later = keyed.join(firsts, "_key").filter(F.col("_ord") > F.col("_first_ord"))
+    later = _with_first(keyed, "_ord", "_first_ord").filter(F.col("_ord") > F.col("_first_ord"))
     names = files.select(F.col("_file_ord").alias("_first_ord"), F.col("source_file").alias("first_file"))
     return later.join(names, "_first_ord").select("source_file", "line_no", "first_file")

@@ -244,7 +244,7 @@ def _attempt(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules: Qua
                 _wall_clock(_now()).alias("run_ended_at"),
                 *[F.lit(0).cast("long").alias(c) for c in ("rows_extracted", "rows_dropped", "rows_loaded")],
                 F.lit(runlog.FAILED).alias("status"),
-                F.lit(f"{type(err).__name__}: {err}"[:4000]).alias("error_message"),
+                F.lit(f"{type(err).__name__}: {err}").alias("error_message"),
                 F.lit(runlog.STAGE_END).alias("stage"),
             )
         )
@@ -314,7 +314,7 @@ def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules:
     star.write_runs(new_categories, "dim_category")
     star.write_runs(new_products, "dim_product")
     star.write_runs(new_dates, "dim_date")
-    star.write_runs(facts.sortWithinPartitions("event_type", "date_key"), "fact_events")
+    star.write_runs(facts.sortWithinPartitions("run_id", "event_type", "date_key"), "fact_events")
 
     refusals = missing.join(ok, "source_file", "left_anti").groupBy("source_file").agg(
         F.min("product_id").alias("_first_missing"), F.count(F.lit(1)).alias("_missing")

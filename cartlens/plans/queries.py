@@ -104,8 +104,11 @@ def category_value_raw(spark, data_dir):
 
 
 def clean_light_events(spark, data_dir):
-    """The light-cleaned rows with their position."""
-    return light_events(spark, data_dir)
+    """Write the rows as exported and the light-cleaned ones; returns the latter."""
+    wh = _fresh_warehouse(spark, "clean-light")
+    wh.write(raw_events(spark, data_dir), "staging_events")
+    wh.write(cleaning.clean_light(wh.read("staging_events")), "clean_events")
+    return wh.read("clean_events")
 
 
 def event_type_counts(spark, data_dir):
@@ -119,8 +122,11 @@ def event_type_totals(spark, data_dir):
 
 
 def daily_event_totals(spark, data_dir):
-    """The analytics mart: rows and summed price per day and event type."""
-    return reports.daily_event_totals(light_events(spark, data_dir))
+    """Write and export the analytics mart: rows and summed price per day and event type."""
+    wh = _fresh_warehouse(spark, "analytics")
+    wh.write(reports.daily_event_totals(light_events(spark, data_dir)), "analytics")
+    wh.write(wh.read("analytics"), "exports/analytics.parquet")
+    return wh.read("analytics")
 
 
 def earliest_daily_totals(spark, data_dir):
@@ -173,7 +179,7 @@ def daily_funnel(spark, data_dir):
     return reports.daily_funnel(light_events(spark, data_dir))
 
 
-def approx_daily_active_users(spark, data_dir, rsd: float = 0.01):
+def approx_daily_active_users(spark, data_dir, rsd: float = 0.005):
     """Distinct users per day as HyperLogLog++ estimates (fixed-size sketch per day)."""
     clean = light_events(spark, data_dir).filter(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
     return clean.groupBy(F.to_date("event_time").alias("date")).agg(
@@ -196,8 +202,10 @@ def top_brands_filled(spark, data_dir):
 
 
 def daily_sales(spark, data_dir):
-    """Daily purchase rows and revenue from the filled event table."""
-    return reports.daily_sales(filled(spark, data_dir))
+    """Write daily purchase rows and revenue from the filled event table; returns them."""
+    wh = _fresh_warehouse(spark, "daily-sales")
+    wh.write(reports.daily_sales(filled(spark, data_dir)), "daily_sales")
+    return wh.read("daily_sales")
 
 
 # ---------------------------------------------------------------------------------------------

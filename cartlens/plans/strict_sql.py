@@ -30,7 +30,6 @@ SELECT *,
 FROM ({EVENTS_SQL})
 """
 
-
 _ANY = "(null_critical OR invalid_event_type OR bad_price OR out_of_range_timestamp OR duplicate)"
 
 FLAG_QUALITY_ROWS_SQL = f"""
@@ -159,15 +158,6 @@ SELECT row_number() OVER (ORDER BY source_file, line_no) AS event_id, date_key,
 FROM ({STRICT_FACTS_SQL})
 """
 
-CATEGORY_FUNNEL_SQL = f"""
-SELECT p.category_id,
-       COUNT(DISTINCT CASE WHEN f.event_type = 'view' THEN f.user_id END) AS views,
-       COUNT(DISTINCT CASE WHEN f.event_type = 'cart' THEN f.user_id END) AS carts,
-       COUNT(DISTINCT CASE WHEN f.event_type = 'purchase' THEN f.user_id END) AS purchases
-FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_PRODUCT_STRICT_SQL}) p USING (product_id)
-GROUP BY p.category_id ORDER BY views DESC, p.category_id LIMIT 10
-"""
-
 BRAND_MONTH_REVENUE_SQL = f"""
 SELECT p.brand, d.month, CAST(SUM(f.price) AS DOUBLE) AS total_revenue
 FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_PRODUCT_STRICT_SQL}) p USING (product_id)
@@ -238,15 +228,6 @@ UNION ALL SELECT 'light_facts', COUNT(*) FROM ({{light_facts}})
 UNION ALL SELECT 'strict_facts', COUNT(*) FROM ({CLEAN_STRICT_SQL})
 """
 
-BRAND_FUNNEL_SQL = f"""
-SELECT p.brand,
-       COUNT(DISTINCT CASE WHEN f.event_type = 'view' THEN f.user_id END) AS views,
-       COUNT(DISTINCT CASE WHEN f.event_type = 'cart' THEN f.user_id END) AS carts,
-       COUNT(DISTINCT CASE WHEN f.event_type = 'purchase' THEN f.user_id END) AS purchases
-FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_PRODUCT_STRICT_SQL}) p USING (product_id)
-GROUP BY p.brand
-"""
-
 
 def cohort_retention_sql(period: str = "month") -> str:
     """Cohort retention for a 'month', 'week' (Monday start) or 'day' period."""

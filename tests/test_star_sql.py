@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from cartlens.plans import light_sql as L
@@ -22,8 +24,6 @@ CASES = [
     (q.dim_product_strict, S.DIM_PRODUCT_STRICT_SQL),
     (q.orphan_products, S.ORPHAN_PRODUCTS_SQL),
     (q.dim_date_strict, S.DIM_DATE_STRICT_SQL),
-    (q.category_funnel, S.CATEGORY_FUNNEL_SQL),
-    (q.brand_funnel, S.BRAND_FUNNEL_SQL),
     (q.brand_month_revenue, S.BRAND_MONTH_REVENUE_SQL),
     (q.hourly_purchases, S.HOURLY_PURCHASES_SQL),
     (q.monthly_revenue, S.MONTHLY_REVENUE_SQL),
@@ -55,3 +55,33 @@ def test_job_matches_sql(spark, job, sql, scale):
 def test_cohort_periods_match_sql(spark, period):
     folder = data_dir("sf0.01")
     assert_same_rows(q.cohort_retention(spark, folder, period), folder, S.cohort_retention_sql(period))
+
+
+def test_funnels_count_distinct_users(spark, sf0001, tmp_path):
+    """Events made up for the test: two categories, repeated views, a row with a bad price."""
+    schema = spark.read.parquet(f"{sf0001}/shop_events.parquet").schema
+    steps = [
+        ("view", 11, 1), ("view", 11, 1), ("view", 11, 2), ("cart", 11, 2), ("purchase", 11, 2),
+        ("view", 12, 3), ("view", 21, 1), ("cart", 21, 1), ("cart", 21, 3), ("view", 21, None),
+    ]
+    rows = []
+    for n, (kind, product, user) in enumerate(steps):
+        row = {
+            "event_time": dt.datetime(2019, 11, 1, 10, n), "event_type": kind, "product_id": product,
+            "category_id": product // 10, "category_code": "home.lamp", "brand": "lumo" if product < 20 else "vesta",
+            "price": 5.0, "user_id": user, "user_session": f"s{user}", "source_file": "2019-Nov.csv", "line_no": n + 1,
+        }
+        rows.append(tuple(row[f] for f in schema.fieldNames()))
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "shop_events.parquet"))
+    counts = ["views", "carts", "purchases"]
+    categories = q.category_funnel(spark, str(tmp_path)).select("category_id", *counts).collect()
+    assert [tuple(r) for r in categories] == [(1, 3, 1, 1), (2, 1, 2, 0)]
+    brands = q.brand_funnel(spark, str(tmp_path)).select("brand", *counts).collect()
+    assert sorted(tuple(r) for r in brands) == [("lumo", 3, 1, 1), ("vesta", 1, 2, 0)]
+
+
+def test_jobs_write_their_tables(spark, sf0001):
+    """Each job's result is read from the table it wrote."""
+    for job, table in ((q.clean_light_events, "clean_events"), (q.daily_event_totals, "analytics"), (q.daily_sales, "daily_sales")):
+        files = job(spark, sf0001).inputFiles()
+        assert files and all(f"/{table}/" in f for f in files)
