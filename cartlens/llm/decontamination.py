@@ -28,15 +28,17 @@ SHORTEST = 5
 WALKS, SAMPLES, PLACES = 6, 8, 2
 #: Items held against all documents at once; more are taken block by block.
 BLOCK = 20_000
+#: Bytes of text searched at once: enough that each length of item finds many windows together.
+PIECE_BYTES = 1 << 22
 
 
 def walks(windows: np.ndarray, walk: int) -> np.ndarray:
-    """The CGK sequence of each row of word hashes: three steps per word, zeros after the end."""
+    """The part of each row's CGK sequence that is sampled: two steps per word, zeros after the end."""
     n, length = windows.shape
     ended = np.column_stack([windows, np.zeros(n, np.uint64)])
     at, rows = np.zeros(n, np.int64), np.arange(n)
-    out = np.zeros((n, 3 * length), np.uint64)
-    for step in range(3 * length):
+    out = np.zeros((n, 2 * length), np.uint64)
+    for step in range(2 * length):
         word = ended[rows, at]
         out[:, step] = word
         coin = mix(word + np.uint64((walk << 20) + step + 1)) & np.uint64(1)
@@ -161,7 +163,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def scan(batches: Iterator[pa.RecordBatch], ids: list = ids, finder: LeakFinder = finder) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at, _, words in word_pieces(batch.column(1), NON_ALNUM):
+                for at, _, words in word_pieces(batch.column(1), NON_ALNUM, PIECE_BYTES):
                     leaks = finder.find(words)
                     columns = [[batch.column(0)[at + t].as_py() for t, *_ in leaks], [ids[i] for _, i, *_ in leaks]]
                     columns += [[leak[k] for leak in leaks] for k in (2, 3, 4)]
@@ -178,7 +180,7 @@ def _is_clean(finder: LeakFinder, text: str) -> F.Column:
     @F.arrow_udf("boolean")
     def clean(texts: pa.Array) -> pa.Array:
         kept = np.ones(len(texts), bool)
-        for at, _, words in word_pieces(texts, NON_ALNUM):
+        for at, _, words in word_pieces(texts, NON_ALNUM, PIECE_BYTES):
             kept[[at + t for t, *_ in finder.find(words)]] = False
         return pa.array(kept)
 

@@ -109,7 +109,7 @@ def pieces(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int,
         at = to
 
 
-def word_pieces(texts: pa.Array, separators: np.ndarray) -> Iterator[tuple[int, int, Words]]:
+def word_pieces(texts: pa.Array, separators: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
     """``pieces`` cut into words."""
-    for at, to, data, offsets in pieces(texts):
+    for at, to, data, offsets in pieces(texts, most):
         yield at, to, words_of(data, offsets, separators)
