@@ -10,6 +10,7 @@ half-precision copies, and the last candidates are ranked by the original ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,49 +20,75 @@ from pyspark.sql import types as T
 
 from cartlens.llm.tables import stored
 
-#: Neighbours per vector in the graph, trees and leaf size for the first ones, and descent steps.
-DEGREE, TREES, LEAF, STEPS = 32, 6, 200, 3
+#: Neighbours per vector in the graph, trees and leaf size for the first ones.
+DEGREE, TREES, LEAF = 32, 6, 200
+#: Best others each member of a neighbourhood tells, and the relative rise of the neighbours' mean
+#: score below which the descent ends.
+TOLD, LEAST_RISE = 16, 0.002
 #: Best candidates a search keeps, how many of them it goes on from, and steps along the graph.
-POOL, ONWARD, HOPS = 64, 56, 3
+POOL, ONWARD, HOPS = 96, 64, 3
 #: Vectors that one task builds a tree over; a larger partition makes several trees.
 TREE_VECTORS = 1 << 15
 
 _LIST = "id bigint, found array<struct<score:float,other:bigint>>"
 
+#: Scored pairs as three arrays of one length: ids, scores, others.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.stack([np.frombuffer(x.as_py(), np.float16) for x in column]).astype(np.float32)
+    """The half-precision vectors of a binary column without nulls, as rows of a matrix."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.float16)
+    return values.reshape(len(column), -1).astype(np.float32)
 
 
-def _lists(ids: np.ndarray, scores: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
-    n, width = scores.shape
-    pairs = pa.StructArray.from_arrays(
-        [pa.array(scores.reshape(-1).astype(np.float32)), pa.array(others.reshape(-1).astype(np.int64))], ["score", "other"]
-    )
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids), pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), pairs)], ["id", "found"]
-    )
+def _top(pairs: Pairs, most: int) -> Pairs:
+    """For each id its best ``most`` distinct others, in order of ids and falling scores."""
+    ids, scores, others = pairs
+    order = np.lexsort((others, ids))
+    ids, scores, others = ids[order], scores[order], others[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])
+    ids, scores, others = ids[new], scores[new], others[new]
+    order = np.lexsort((others, -scores, ids))
+    rank = np.arange(len(ids)) - np.searchsorted(ids, ids)
+    order = order[rank < most]
+    return ids[order], scores[order], others[order]
+
+
+def _lists(pairs: Pairs) -> pa.RecordBatch:
+    """One row per id; ``pairs`` come in order of ids."""
+    ids, scores, others = pairs
+    once, first = np.unique(ids, return_index=True)
+    hits = pa.StructArray.from_arrays([pa.array(scores, pa.float32()), pa.array(others, pa.int64())], ["score", "other"])
+    ends = pa.array(np.append(first, len(ids)), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(once, pa.int64()), pa.ListArray.from_arrays(ends, hits)], ["id", "found"])
 
 
-def _within(ids: np.ndarray, vectors: np.ndarray, most: int) -> pa.RecordBatch:
+def _joined(parts: list[Pairs]) -> Pairs:
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _within(ids: np.ndarray, vectors: np.ndarray, most: int) -> Pairs:
     """For each vector of a group, the best others of the group."""
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     most = min(most, len(ids) - 1)
     best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-    return _lists(ids, np.take_along_axis(scores, best, 1), ids[best])
+    return np.repeat(ids, most), np.take_along_axis(scores, best, 1).reshape(-1), ids[best].reshape(-1)
 
 
 def _trees(tree: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             if batch is not None:
                 held.append(batch)
             if not held or (batch is not None and sum(map(len, held)) < TREE_VECTORS):
                 continue
             ids = np.concatenate([b.column(0).to_numpy() for b in held])
-            vectors = np.concatenate([_matrix(b.column(1)) for b in held])
+            vectors = np.concatenate([_matrix(b.column(1)) for b in held if len(b)])
             held, random, open_ = [], np.random.default_rng(tree), [np.arange(len(ids))]
             while open_:
                 part = open_.pop()
@@ -70,7 +97,7 @@ def _trees(tree: int):
                     order = part[np.argsort(side, kind="stable")]
                     open_ += [order[: len(order) // 2], order[len(order) // 2 :]]
                 elif len(part) > 1:
-                    yield _within(ids[part], vectors[part], DEGREE)
+                    yield _lists(_top(_within(ids[part], vectors[part], DEGREE), DEGREE))
 
     return build
 
@@ -78,31 +105,48 @@ def _trees(tree: int):
 def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold the members of each group (centre, id, vector), which come in a row, against each other."""
     rest = None
-    for batch in (*batches, None):
-        if batch is None:
-            table = rest
-        else:
-            table = pa.concat_batches([rest, batch]) if rest is not None else batch
+    for batch in chain(batches, [None]):
+        table = batch if rest is None else rest if batch is None else pa.concat_batches([rest, batch])
         if table is None or not len(table):
             continue
         centres = table.column(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(centres)) + 1
-        bounds = [0, *cuts.tolist(), len(centres)]
+        bounds = [0, *(np.flatnonzero(np.diff(centres)) + 1).tolist(), len(centres)]
         if batch is not None:
             rest = table.slice(bounds[-2])
             bounds = bounds[:-1]
         if len(bounds) < 2:
             continue
         ids, vectors = table.column(1).to_numpy(), _matrix(table.column(2).slice(0, bounds[-1]))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            if b - a > 1:
-                yield _within(ids[a:b], vectors[a:b], 16)
-
-
-def _best(lists: DataFrame, most: int, key: str = "id") -> DataFrame:
+        told = [_within(ids[a:b], vectors[a:b], TOLD) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
+        if told:
+            yield _lists(_top(_joined(told), DEGREE))
+
+
+def _merged(most: int):
+    """Merge lists of the same id, which come in a row; holds no more than a batch and one list."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            lists = batch.column(1)
+            hits = lists.flatten()
+            ids = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+            pairs = ids, hits.field("score").to_numpy(), hits.field("other").to_numpy()
+            best = _top(pairs if rest is None else _joined([rest, pairs]), most)
+            if len(best[0]):
+                last = np.searchsorted(best[0], best[0][-1])
+                rest = tuple(x[last:] for x in best)
+                if last:
+                    yield _lists(tuple(x[:last] for x in best))
+        if rest is not None:
+            yield _lists(rest)
+
+    return merge
+
+
+def _best(lists: DataFrame, most: int) -> DataFrame:
     """Merge the lists of each id and keep its best others."""
-    every = F.array_distinct(F.flatten(F.collect_list("found")))
-    return lists.groupBy(key).agg(F.slice(F.sort_array(every, asc=False), 1, most).alias("found"))
+    return lists.repartition("id").sortWithinPartitions("id").mapInArrow(_merged(most), _LIST)
 
 
 def neighbour_graph(points: DataFrame) -> DataFrame:
@@ -114,17 +158,23 @@ def neighbour_graph(points: DataFrame) -> DataFrame:
         found = dealt.mapInArrow(_trees(tree), _LIST)
         lists = found if lists is None else lists.union(found)
     graph = stored(_best(lists, DEGREE), "neighbours")
-    for _ in range(STEPS):
+    mean = F.avg(F.aggregate("found", F.lit(0.0), lambda total, x: total + x["score"]))
+    before, now = None, graph.agg(mean).first()[0]
+    while now is not None and (before is None or now - before > LEAST_RISE * abs(before)):
         members = F.explode(F.array_append(F.transform("found", lambda x: x["other"]), F.col("id")))
         edges = graph.select(F.col("id").alias("centre"), members.alias("id")).join(points, "id").select("centre", "id", "half")
         seen = edges.repartition("centre").sortWithinPartitions("centre").mapInArrow(_descend, _LIST)
         graph = stored(_best(graph.union(seen), DEGREE), "neighbours")
+        before, now = now, graph.agg(mean).first()[0]
     return graph
 
 
-@F.arrow_udf(T.FloatType())
-def _half_product(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array(np.einsum("ij,ij->i", _matrix(a), _matrix(b)) if len(a) else np.zeros(0, np.float32), pa.float32())
+def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score candidates (query, id, half, query_half); a batch gives each query its best ones."""
+    for batch in batches:
+        if len(batch):
+            scores = np.einsum("ij,ij->i", _matrix(batch.column(2)), _matrix(batch.column(3)))
+            yield _lists(_top((batch.column(0).to_numpy(), scores, batch.column(1).to_numpy()), POOL))
 
 
 @F.arrow_udf(T.BinaryType())
@@ -149,19 +199,18 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int) -> DataFrame:
     graph = neighbour_graph(halves)
 
     queries = points.withColumnRenamed("id", "vec_id").where(is_query).select(F.col("vec_id").alias("query"), F.col("half").alias("query_half"))
-    pool = graph.join(queries.select(F.col("query").alias("id")), "id").select(F.col("id").alias("query"), "found")
+    pool = graph.join(queries.select(F.col("query").alias("id")), "id").select("id", "found")
     onward = graph.select(F.col("id").alias("at"), F.transform("found", lambda x: x["other"]).alias("next"))
     for _ in range(HOPS):
-        at = pool.select("query", F.explode(F.slice(F.transform("found", lambda x: x["other"]), 1, ONWARD)).alias("at"))
+        at = pool.select(F.col("id").alias("query"), F.explode(F.slice(F.transform("found", lambda x: x["other"]), 1, ONWARD)).alias("at"))
         new = at.join(onward, "at").select("query", F.explode("next").alias("id")).where("query != id").distinct()
-        scored = new.join(halves, "id").join(queries, "query")
-        hit = F.struct(_half_product("half", "query_half").alias("score"), F.col("id").alias("other"))
-        pool = stored(_best(pool.union(scored.select("query", F.array(hit).alias("found"))), POOL, "query"), "search")
+        scored = new.join(halves, "id").join(queries, "query").select("query", "id", "half", "query_half").mapInArrow(_scored, _LIST)
+        pool = stored(_best(pool.union(scored), POOL), "search")
 
     exact = F.aggregate(
         F.zip_with("embedding", "of_query", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda a, x: a + x
     )
-    last = pool.select("query", F.explode(F.array_distinct(F.transform("found", lambda x: x["other"]))).alias("id"))
+    last = pool.select(F.col("id").alias("query"), F.explode(F.transform("found", lambda x: x["other"])).alias("id"))
     scored = last.join(points.select("id", "embedding"), "id").join(
         points.select(F.col("id").alias("query"), F.col("embedding").alias("of_query")), "query"
     ).select("query", F.struct((-exact).alias("cost"), F.col("id").alias("vec_id")).alias("hit"))
