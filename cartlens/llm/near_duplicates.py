@@ -8,7 +8,9 @@ sets of shingles.
 
 Texts with the same set are one class from the start. In each key's group, classes are first held
 against the best connected one; only classes outside its component are held against all others
-there, so that a group of many copies costs about as many comparisons as it has members.
+there, so that a group of many copies costs about as many comparisons as it has members. A sketch of
+each set, whose bits tell whether an odd number of shingles fell on them, bounds from below how many
+shingles two sets do not share, and rules out most of those comparisons without losing a link.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ CHUNKS, SYMBOLS, BITS, ERRORS = 7, 5, 12, 1
 #: Most of the signature's parity bits that may differ between texts compared outside a component.
 #: At similarity 0.8 their number is 3.5 on average, with a standard deviation of 1.8.
 PARITY_ERRORS = 12
+#: Words of 64 bits in the sketch of a set.
+SKETCH = 4
 
 _FACTORS = mix(np.arange(1, CHUNKS * SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -60,6 +64,11 @@ def set_hash(values: np.ndarray) -> np.uint64:
     return mix(np.array([np.add.reduce(mix(values), dtype=np.uint64) + np.uint64(len(values))]))[0]
 
 
+def _rows(matrix: np.ndarray) -> pa.Array:
+    n, width = matrix.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), pa.array(matrix.reshape(-1).view(np.int64)))
+
+
 def _signatures(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,22 +78,27 @@ def _signatures(width: int):
                 some = np.flatnonzero(sizes)
                 chunks = np.zeros((len(sets), CHUNKS), np.uint64)
                 parity = np.zeros(len(sets), np.uint64)
+                sketch = np.zeros((len(sets), SKETCH), np.uint64)
                 if len(some):
                     joined, begins = np.concatenate(sets), (np.cumsum(sizes) - sizes)[some]
                     for k, factor in enumerate(_FACTORS):
                         symbol = mix(np.minimum.reduceat(joined * factor, begins)) & np.uint64((1 << BITS) - 1)
                         chunks[some, k // SYMBOLS] |= symbol << np.uint64(BITS * (k % SYMBOLS))
                         parity[some] |= (symbol & np.uint64(1)) << np.uint64(k)
-                flat = pa.array(chunks.reshape(-1).view(np.int64))
+                    place = joined >> np.uint64(32)
+                    for k in range(SKETCH):
+                        bit = (place // np.uint64(64) % np.uint64(SKETCH) == k).astype(np.uint64) << (place % np.uint64(64))
+                        sketch[some, k] = np.bitwise_xor.reduceat(bit, begins)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, to - at),
                         pa.array(sizes, pa.int64()),
                         pa.array(np.array([set_hash(s) for s in sets], np.uint64).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * CHUNKS, pa.int32()), flat),
+                        _rows(chunks),
                         pa.array(parity.view(np.int64)),
+                        _rows(sketch),
                     ],
-                    ["doc_id", "n_shingles", "class", "chunks", "parity"],
+                    ["doc_id", "n_shingles", "class", "chunks", "parity", "sketch"],
                 )
 
     return sign
@@ -129,11 +143,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component is their own id; rows that repeat an id are judged by their own texts; other columns
     are ignored.
     """
-    signs = "doc_id bigint, n_shingles bigint, class bigint, chunks array<bigint>, parity bigint"
+    signs = "doc_id bigint, n_shingles bigint, class bigint, chunks array<bigint>, parity bigint, sketch array<bigint>"
     signed = stored(docs.select("doc_id", "text").mapInArrow(_signatures(width), signs), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("parity").alias("parity"),
         *(F.min(F.col("chunks")[k]).alias(f"chunk_{k}") for k in range(CHUNKS)),
+        *(F.min(F.col("sketch")[k]).alias(f"sketch_{k}") for k in range(SKETCH)),
     )
     classes = stored(classes, "classes")
 
@@ -145,7 +160,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.xxhash64(F.lit(c * len(masks) + m), F.col(f"chunk_{c}").bitwiseAND(F.lit(mask)))
         for c in range(CHUNKS) for m, mask in enumerate(masks)
     ))
-    index = classes.select(F.explode(keys).alias("key"), "class", "n", "parity")
+    index = classes.select(F.posexplode(keys).alias("place", "key"), "class")
     shared = index.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     index = stored(index.join(shared, "key"), "shared-keys")
 
@@ -166,15 +181,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     of_class = group.select(F.col("node").alias("class"), "group")
     of_hub = group.select(F.col("node").alias("hub"), F.col("group").alias("hub_group"))
     placed = index.join(of_class, "class", "left").join(of_hub, "hub", "left").select(
-        "key", "class", "n", "parity", F.coalesce("group", "class").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")
+        "key", "place", "class", F.coalesce("group", "class").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")
     )
     placed = stored(placed, "placed-keys")
-    a = placed.where("group != hub_group").select("key", *(F.col(c).alias(f"a_{c}") for c in ("class", "n", "parity", "group")))
-    b = placed.select("key", *(F.col(c).alias(f"b_{c}") for c in ("class", "n", "parity", "group")))
+    outside = F.col("group") != F.col("hub_group")
+    placed = placed.join(placed.where(outside).select("key").distinct(), "key", "left_semi")
+    placed = stored(placed.join(classes.drop("doc_id"), "class"), "open-keys")
+    traits = [c for c in placed.columns if c not in ("key", "place", "hub_group")]
+    a = placed.where(outside).select("key", "place", *(F.col(c).alias(f"a_{c}") for c in traits))
+    b = placed.select("key", *(F.col(c).alias(f"b_{c}") for c in traits))
+
+    def differing(trait: str) -> F.Column:
+        return F.col(f"a_{trait}").bitwiseXOR(F.col(f"b_{trait}"))
+
+    unshared = sum(F.bit_count(differing(f"sketch_{k}")) for k in range(SKETCH))
+    # A pair that meets under several keys is taken at the first.
+    first = F.coalesce(*(
+        F.when(differing(f"chunk_{c}").bitwiseAND(F.lit(mask)) == 0, F.lit(c * len(masks) + m))
+        for c in range(CHUNKS) for m, mask in enumerate(masks)
+    ))
     near = (
         (F.col("a_group") != F.col("b_group"))
         & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-        & (F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= PARITY_ERRORS)
+        & (F.bit_count(differing("parity")) <= PARITY_ERRORS)
+        & ((100 + percent) * unshared <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
+        & (first == F.col("place"))
     )
     rest = a.join(b, "key").where(near).select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
     links = links.union(_confirmed(rest, sets, percent))
