@@ -2,8 +2,8 @@
 
 Sessions come from a star's facts. Past sessions (last event before ``cutoff``) are labelled
 by whether they contain a purchase; open sessions (active at or after ``cutoff``, no purchase
-yet) are scored. The features describe browsing only (views, carts, distinct products,
-length), and the model is Spark MLlib's logistic regression, trained and applied as
+yet) are scored. The features describe browsing before any purchase (views, carts, distinct
+products, length), and the model is Spark MLlib's logistic regression, trained and applied as
 distributed jobs over one row per session.
 """
 
@@ -19,20 +19,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ("log_views", "log_carts", "has_cart", "log_products", "log_minutes")
+#: Parts that the events of one session are spread over when they meet its purchase time.
+SPREAD = 16
 
 
 def session_features(facts: DataFrame) -> DataFrame:
-    """One row per session: browsing features, last activity and whether it purchased."""
+    """One row per session: browsing before any purchase, last activity and whether it purchased.
+
+    What follows a session's first purchase tells that there was one, and open sessions have no
+    such events, so ``views``, ``carts``, ``products`` and the length leave it out.
+    """
+    bought = facts.where(F.col("event_type") == "purchase").groupBy("user_id", "user_session").agg(
+        F.min("event_time").alias("bought_at")
+    )
+    # Each purchase time is repeated, so that the events of a very long session spread over tasks.
+    bought = bought.select(
+        F.col("user_id").alias("buyer"), F.col("user_session").alias("bought_in"), "bought_at",
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"),
+    )
+    same = F.col("user_id").eqNullSafe(F.col("buyer")) & F.col("user_session").eqNullSafe(F.col("bought_in"))
+    events = facts.select("user_id", "user_session", "event_type", "event_time", "product_id").withColumn(
+        "part", F.pmod(F.xxhash64("event_time", "product_id"), F.lit(SPREAD)).cast("int")
+    ).join(bought, same & (F.col("part") == F.col("share")), "left")
+
     t = F.col("event_type")
-    s = facts.groupBy("user_id", "user_session").agg(
-        F.count_if(t == "view").alias("views"),
-        F.count_if(t == "cart").alias("carts"),
+    browsing = F.col("bought_at").isNull() | (F.col("event_time") < F.col("bought_at"))
+    s = events.groupBy("user_id", "user_session").agg(
+        F.count_if(browsing & (t == "view")).alias("views"),
+        F.count_if(browsing & (t == "cart")).alias("carts"),
         F.count_if(t == "purchase").alias("purchases"),
-        F.count_distinct(F.when(t != "purchase", F.col("product_id"))).alias("products"),
+        F.count_distinct(F.when(browsing, F.col("product_id"))).alias("products"),
         F.min("event_time").alias("started_at"),
+        F.max(F.when(browsing, F.col("event_time"))).alias("browsed_until"),
         F.max("event_time").alias("last_event_at"),
     )
-    minutes = F.timestamp_diff("SECOND", F.col("started_at"), F.col("last_event_at")) / 60.0
+    minutes = F.timestamp_diff("SECOND", F.col("started_at"), F.col("browsed_until")) / 60.0
     return s.withColumns(
         {
             "log_views": F.log1p("views"),

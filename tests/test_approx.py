@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,16 +69,42 @@ def test_approx_top_viewed_products_guarantee(spark, sf001):
     assert all(abs(got[k] - exact[k]) <= 0.001 * v for k in got)
 
 
-def test_propensity_beats_chance_on_held_out_sessions(spark, sf001):
+def test_session_features_stop_at_the_first_purchase(spark):
+    rows = [
+        (1, "a", "view", 0, 10), (1, "a", "cart", 5, 10), (1, "a", "purchase", 10, 10), (1, "a", "view", 50, 11),
+        (2, "b", "view", 0, 10), (2, "b", "view", 20, 12),
+        (3, "c", "purchase", 0, 10),
+        (4, None, "view", 0, 10), (4, None, "purchase", 1, 10), (4, None, "cart", 2, 10),
+    ]
+    facts = spark.createDataFrame(rows, "user_id long, user_session string, event_type string, minute int, product_id long")
+    facts = facts.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, minute, 0) AS event_time")
+    got = {r.user_id: r for r in propensity.session_features(facts).collect()}
+    seen = {k: (r.views, r.carts, r.products, round(math.expm1(r.log_minutes)), r.label) for k, r in got.items()}
+    assert seen == {1: (1, 1, 1, 5, 1.0), 2: (2, 0, 2, 20, 0.0), 3: (0, 0, 0, 0, 1.0), 4: (1, 0, 1, 0, 1.0)}
+    assert got[1].last_event_at.minute == 50
+
+
+def test_propensity_learns_from_earlier_sessions_for_later_ones(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    sessions = propensity.session_features(q.strict(spark, sf001).facts)
-    train, test = sessions.randomSplit([0.7, 0.3], seed=7)
-    model = propensity.train(train)
+    # Made-up sessions, one an hour: three in four with a cart end in a purchase, one in ten without.
+    random, rows = np.random.default_rng(5), []
+    for n in range(600):
+        carted = random.random() < 0.5
+        kinds = ["view"] * int(random.integers(1, 5)) + ["cart"] * carted
+        kinds += ["purchase"] * (random.random() < (0.75 if carted else 0.1))
+        rows += [(n, f"s{n}", kind, n * 60 + k, k) for k, kind in enumerate(kinds)]
+    facts = spark.createDataFrame(rows, "user_id long, user_session string, event_type string, minute int, product_id long")
+    facts = facts.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, minute, 0) AS event_time")
+    sessions = propensity.session_features(facts)
+    model = propensity.train(sessions.where("user_id < 300"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(test)
+        model.transform(sessions.where("user_id >= 300"))
     )
-    assert auc > 0.6
+    assert auc > 0.75
+
+
+def test_propensity_scores_are_probabilities(spark, sf001):
     out = q.session_purchase_propensity(spark, sf001)
     probs = [r.purchase_probability for r in out.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
