@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,15 @@ _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
 class WordEncoder:
     """Token ids of texts, with the ids of each word kept for its next appearance.
 
-    Right for tokenizers that drop white space and never join characters across it.
+    Right for tokenizers that drop white space and never join characters across it. All tasks of a
+    worker process share one encoder, and with it the words it knows.
     """
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
 
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition}
+    def __reduce__(self) -> tuple:
+        return _shared_encoder, (self.definition,)
 
     def _load(self) -> None:
         from tokenizers import Tokenizer
@@ -53,7 +55,7 @@ class WordEncoder:
         self.runs: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -76,6 +78,11 @@ class WordEncoder:
         ]
 
 
+@lru_cache(maxsize=1)
+def _shared_encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
+
+
 def first_fit(sizes: list[int], room: int) -> list[list[int]]:
     """Put items, largest first, into the first bin with room for them; returns each bin's items."""
     leaves = 1 << max(0, (len(sizes) - 1).bit_length())
