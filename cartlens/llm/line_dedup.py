@@ -1,13 +1,17 @@
 """Fuzzy line de-duplication with DataFrame functions only.
 
-Lines are normalised to lower-case words. A SimHash of the words is split into blocks; lines that
-agree in a block and in the two words at one end are candidates, held against the least line of
-their group. A link needs a high edit similarity of the normalised lines. Of every connected group
-one occurrence stays, the first by document id and position.
+Lines are normalised to lower-case words, which one fixed order ranks, long words first. Lines that
+differ in up to ``EDITS`` words, wherever those stand, share two of their first ``EDITS + 2`` words
+in that order: their first two common words have at most ``EDITS`` others before them. So every pair
+of a line's first words is a key, and lines with a common key are candidates. Long words are rare,
+which keeps the groups small. A link needs a high edit similarity of the normalised lines. Of every
+connected group one occurrence stays, the first by document id and position.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +22,10 @@ from cartlens.llm.tables import stored
 SHORTEST = 5
 #: Least edit similarity of linked lines: 1 - distance / length of the longer one.
 SIMILARITY = 0.8
-#: Most SimHash bits, of 63, in which candidates may differ.
-MOST_BITS = 12
-#: The SimHash is counted in lanes of 21 bits, three per sum; blocks are its quarters.
-LANES, LANE_BITS, BLOCKS, BLOCK_BITS = 3, 21, 4, 16
+#: Words in which lines may differ and still meet for certain; with more they meet often.
+EDITS = 3
+#: A line's first words: their columns.
+FIRST = [f"word_{k}" for k in range(EDITS + 2)]
 
 
 def _normal(text: F.Column) -> F.Column:
@@ -40,70 +44,56 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.trim("line"))
 
 
-def _simhash() -> tuple[F.Column, F.Column]:
-    """What to raise lanes by, and the SimHash: one bit per lane, whether more than half of the line's words have it set.
+def _ranked(words: F.Column) -> F.Column:
+    """The distinct words as numbers in the fixed order: by falling length, then by hash."""
 
-    Raising every lane by half its range less half the number of words carries into its top bit
-    exactly then, so one addition decides three bits.
-    """
-    ones = sum(1 << LANE_BITS * lane for lane in range(LANES))
-    raised = F.lit(ones) * (F.lit((1 << (LANE_BITS - 1)) - 1) - F.shiftright("n_words", 1))
-    bits = F.lit(0).cast("long")
-    for k in range(LANE_BITS):
-        top = (F.col(f"sum_{k}") + F.col("raised")).bitwiseAND(F.lit(ones << (LANE_BITS - 1)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(top, LANE_BITS - 1 - k))
-    return raised, bits
+    def rank(word: F.Column) -> F.Column:
+        length = F.least(F.length(word), F.lit(63)).cast("long")
+        return F.shiftleft(F.lit(63) - length, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))
+
+    return F.sort_array(F.array_distinct(F.transform(words, rank)))
 
 
 def _signed_lines(docs: DataFrame) -> DataFrame:
-    """Every line of at least ``SHORTEST`` words with its hash, SimHash and the hashes of its ends."""
-    lines = _lines(docs).withColumn("n_words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-    known = lines.where(F.col("n_words") >= SHORTEST).select(
-        "document", "doc_id", "position",
-        F.xxhash64("line").alias("hash"),
-        F.xxhash64(F.substring_index("line", " ", 2)).alias("head"),
-        F.xxhash64(F.substring_index("line", " ", -2)).alias("tail"),
-        F.explode(F.split("line", " ")).alias("word"),
-    ).withColumn("word", F.xxhash64("word"))
-    lanes = F.lit(sum(1 << LANE_BITS * lane for lane in range(LANES)))
-    sums = known.groupBy("document", "position").agg(
-        *(F.min(c).alias(c) for c in ("doc_id", "hash", "head", "tail")),
-        F.count("*").alias("n_words"),
-        *(F.sum(F.shiftrightunsigned("word", k).bitwiseAND(lanes)).alias(f"sum_{k}") for k in range(LANE_BITS)),
+    """Every line of at least ``SHORTEST`` words with its hash, length and first words."""
+    lines = _lines(docs).withColumn("words", F.split("line", " ")).where(F.size("words") >= SHORTEST)
+    ranked = lines.select(
+        "document", "doc_id", "position", F.xxhash64("line").alias("hash"), F.length("line").alias("length"), _ranked(F.col("words")).alias("ranked")
     )
-    raised, bits = _simhash()
-    return sums.withColumn("raised", raised).select("document", "doc_id", "position", "hash", "head", "tail", bits.alias("simhash"))
+    return ranked.select("document", "doc_id", "position", "hash", "length", *(F.get("ranked", F.lit(k)).alias(c) for k, c in enumerate(FIRST)))
 
 
 def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (hash, hash) between different normalised lines that are similar enough."""
-    unique = signed.groupBy("hash").agg(*(F.min(c).alias(c) for c in ("head", "tail", "simhash")))
-    keys = F.array(*(
-        F.xxhash64(
-            F.lit(b),
-            F.shiftrightunsigned("simhash", BLOCK_BITS * b).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)),
-            F.col("tail" if b % 2 else "head"),
-        )
-        for b in range(BLOCKS)
-    ))
-    index = unique.select("hash", "simhash", F.explode(keys).alias("key"))
-    shared = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    unique = signed.groupBy("hash").agg(*(F.min(c).alias(c) for c in ("length", *FIRST)))
+    # A line of few distinct words has keys of one word too.
+    keys = F.array(*(F.when(F.col(a).isNotNull(), F.xxhash64(a, b)) for a, b in combinations(FIRST, 2)))
+    index = unique.select("hash", "length", F.explode(F.array_distinct(F.array_compact(keys))).alias("key"))
+    shared = index.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("hash", "length")).alias("least")).where("n > 1")
+    shared = shared.select("key", F.col("least.hash").alias("low"), F.col("least.length").alias("low_length"))
     group = stored(index.join(shared, "key"), "line-keys")
     wanted = group.select("hash").distinct()
     texts = _lines(docs).select(F.xxhash64("line").alias("hash"), "line").join(wanted, "hash", "left_semi")
     texts = stored(texts.groupBy("hash").agg(F.first("line").alias("line")), "candidate-lines")
-    # All lines of a group against its least, then those unlike it against all others there.
-    least = group.groupBy("key").agg(F.min("hash").alias("low"), F.min_by("simhash", "hash").alias("low_simhash"))
-    held = group.join(least, "key").where("hash != low")
-    links = stored(_similar(held.where(_near("simhash", "low_simhash")).select("hash", "low").distinct(), texts), "line-links")
-    left = held.join(links, ["hash", "low"], "left_anti").select("key", F.col("hash").alias("low"), F.col("simhash").alias("low_simhash"))
-    pairs = left.join(group, "key").where((F.col("hash") != F.col("low")) & _near("simhash", "low_simhash"))
-    pairs = pairs.select(F.greatest("hash", "low").alias("hash"), F.least("hash", "low").alias("low")).distinct()
-    return links.union(_similar(pairs.join(links, ["hash", "low"], "left_anti"), texts))
+    # All lines of a group against its least, then those not connected with it against all others there.
+    held = group.where((F.col("hash") != F.col("low")) & _near("length", "low_length")).select("hash", "low").distinct()
+    links = stored(_similar(held, texts), "line-links")
+    connected = components(links)
+    of_line = connected.select(F.col("node").alias("hash"), F.col("component").alias("part"))
+    of_low = connected.select(F.col("node").alias("low"), F.col("component").alias("low_part"))
+    placed = group.join(of_line, "hash", "left").join(of_low, "low", "left").select(
+        "key", "hash", "length", F.coalesce("part", "hash").alias("part"), F.coalesce("low_part", "low").alias("low_part")
+    )
+    placed = stored(placed, "placed-lines")
+    apart = placed.where("part != low_part").select("key", *(F.col(c).alias(f"a_{c}") for c in ("hash", "length", "part")))
+    pairs = apart.join(placed, "key").where((F.col("part") != F.col("a_part")) & _near("length", "a_length"))
+    pairs = pairs.select(F.greatest("hash", "a_hash").alias("hash"), F.least("hash", "a_hash").alias("low")).distinct()
+    return links.union(_similar(pairs.join(held, ["hash", "low"], "left_anti"), texts))
 
 
 def _near(a: str, b: str) -> F.Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_BITS
+    """Whether lines of these lengths can be similar enough."""
+    return F.least(a, b) >= F.lit(SIMILARITY - 1e-9) * F.greatest(a, b)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:

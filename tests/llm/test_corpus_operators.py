@@ -61,6 +61,23 @@ def test_repeated_lines_go_once(spark):
     assert left == {1: docs[0][1], 2: "Short\nAnother text that nobody else has got."}
 
 
+def test_lines_with_up_to_three_edited_words_are_found(spark):
+    random = np.random.default_rng(8)
+    pairs = []
+    for i in range(600):
+        line = [f"{a}{b}" for a, b in zip(prose(random, 50), prose(random, 50))][: (8, 10, 20, 50)[i % 4]]
+        other = list(line)
+        for _ in range(1 + i // 4 % 3):
+            at, kind = random.integers(len(other)), random.integers(3)
+            other[at : at + (kind != 0)] = prose(random, 1) if kind != 1 else []
+        pairs.append((i, " ".join(line), " ".join(other)))
+    near = "levenshtein(a, b) <= 0.2 * greatest(length(a), length(b))"
+    want = {r.i for r in spark.createDataFrame(pairs, "i long, a string, b string").where(near).collect()}
+    docs = [(i, a, "x") for i, a, _ in pairs] + [(1000 + i, b, "x") for i, _, b in pairs]
+    left = {r.doc_id for r in line_dedup.dedup_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert len(want) > 400 and {i for i, *_ in pairs if 1000 + i not in left} == want
+
+
 def test_leaks_within_edit_distance(spark):
     random = np.random.default_rng(2)
     items = [prose(random, n) for n in (12, 20, 35)]
