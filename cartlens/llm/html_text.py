@@ -5,6 +5,8 @@ paths that hold much text and punctuation each; menus and notices have little. L
 punctuation per path are fused into one ratio, smoothed over neighbouring blocks and held against
 its spread over the page. The element that holds most of the text so selected is the article; all
 its blocks count, short ones too, except parts whose element or name says that they are not text.
+Names and forms are weak signs, as wrappers of whole pages carry them too: they do not exclude what
+holds the page's article element or, on a page without one, most of its prose.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
 ASIDE = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer head iframe menu nav noscript object select svg template video".split()
 )
 #: Words in an element's class, id or role that name such parts.
 ASIDE_WORDS = frozenset(
@@ -35,6 +37,11 @@ ASIDE_WORDS = frozenset(
     " popup promo promoted promotion related search share sharing sidebar skip social sponsor sponsored subscribe toolbar"
     " widget".split()
 )
+#: Share of a page's prose above which an element is no such part, if half is not enough: comments can
+#: outweigh the article beside them, and consent notices can be all the prose there is.
+SHARES = dict.fromkeys("comment comments disqus".split(), 0.999) | dict.fromkeys("consent cookie cookies gdpr".split(), 1.0)
+#: Least characters of a block of prose.
+PROSE = 60
 #: Elements that can hold an article.
 HOLDERS = frozenset("article body center div html main section table tbody td tr".split())
 #: An element of these kinds ends an open one of the same group.
@@ -57,6 +64,9 @@ class Element:
     path: str
     parent: Element | None
     aside: bool
+    #: Whether its name, or being a form or header, speaks against it, and the share of prose that clears it.
+    doubtful: bool
+    share: float
 
 
 @dataclass(slots=True)
@@ -67,13 +77,14 @@ class Block:
 
 def _opened(tag: str, rest: str, parent: Element | None) -> Element:
     names = " ".join("".join(m) for m in _NAMES.findall(rest)) if rest else ""
-    aside = (
-        bool(parent and parent.aside)
-        or tag in ASIDE
-        or (tag not in ("html", "body", "article", "main") and any(w.lower() in ASIDE_WORDS for w in _NAME_WORD.findall(names)))
+    words = {w.lower() for w in _NAME_WORD.findall(names)} & ASIDE_WORDS
+    doubtful = (
+        tag == "form"
+        or (tag not in ("html", "body", "main") and bool(words))
         or ((tag == "header" or "header" in names.lower()) and not _ARTICLE_NAME.search(names) and not _within(parent, ("article", "main")))
     )
-    return Element(tag, f"{parent.path if parent else ''}/{tag}.{names}", parent, aside)
+    aside = bool(parent and parent.aside) or tag in ASIDE
+    return Element(tag, f"{parent.path if parent else ''}/{tag}.{names}", parent, aside, doubtful, max((SHARES.get(w, 0.5) for w in words), default=0.5))
 
 
 def _within(element: Element | None, tags: tuple[str, ...]) -> bool:
@@ -83,8 +94,8 @@ def _within(element: Element | None, tags: tuple[str, ...]) -> bool:
 
 
 def blocks(page: str) -> list[Block]:
-    """Blocks of text outside menus, notices and the like, in page order."""
-    top, found, text, at = Element("html", "", None, False), [], [], 0
+    """Blocks of text outside elements that never hold an article, in page order."""
+    top, found, text, at = Element("html", "", None, False, False, 0.5), [], [], 0
 
     def end_block() -> None:
         if text and not top.aside:
@@ -137,9 +148,38 @@ def selected(found: list[Block]) -> list[bool]:
     return (smooth >= min(smooth.std(), smooth.max())).tolist()
 
 
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def without_asides(found: list[Block]) -> list[Block]:
+    """The blocks outside doubtful elements, but for those that hold the article."""
+    if not any(e.doubtful for b in found for e in _upwards(b.element)):
+        return found
+    prose: dict[int, int] = {}
+    articles: dict[int, tuple[bool, int, Element]] = {}
+    total = 0
+    for block, rich in zip(found, selected(found)):
+        size = len(block.text) if rich and len(block.text) >= PROSE and _MARKS.search(block.text) else 0
+        total += size
+        for element in _upwards(block.element):
+            prose[id(element)] = prose.get(id(element), 0) + size
+            if element.tag in ("article", "main") and not element.doubtful:
+                free, length, _ = articles.get(id(element)) or (not any(e.doubtful for e in _upwards(element)), 0, element)
+                articles[id(element)] = free, length + len(block.text), element
+    if articles:
+        _, _, article = max(articles.values(), key=lambda a: a[:2])
+        holders = {id(e) for e in _upwards(article)}
+    else:
+        holders = {id(e) for b in found for e in _upwards(b.element) if prose[id(e)] > e.share * total}
+    return [b for b in found if not any(e.doubtful and id(e) not in holders for e in _upwards(b.element))]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none."""
-    found = blocks(page or "")
+    found = without_asides(blocks(page or ""))
     if not found:
         return ""
     held: dict[int, int] = {}

@@ -68,6 +68,17 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<nav>only</nav>", "a < b")] == ["", "", "", "a < b"]
 
 
+@pytest.mark.parametrize("holder", ["form id=aspnetForm", "div class='content with-sidebar'", "div class=has-nav", "div class='post has-comments'"])
+@pytest.mark.parametrize("kind", ["article", "div"])
+def test_wrappers_of_whole_pages_keep_their_article(holder, kind):
+    prose = [f"Paragraph {i} tells of the harbour, its boats, and the people who work there all year." for i in range(4)]
+    page = (
+        f"<body><{holder}><div class=menu><a href=x>Home</a></div><{kind}>{''.join(f'<p>{p}</p>' for p in prose)}</{kind}>"
+        f"<div class=comments>{f'<p>{prose[0]}</p>' * 9}</div></{holder.split()[0]}><div class=footer>Imprint</div></body>"
+    )
+    assert html_text.main_text(page) == "\n".join(prose)
+
+
 @pytest.mark.parametrize("scan", [licenses.scan_licences, secrets.scan_secrets])
 def test_scans_take_odd_rows(spark, scan):
     assert scan(spark.createDataFrame(ODD, DOCS)).count() == len(ODD)
