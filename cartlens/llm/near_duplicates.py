@@ -92,13 +92,14 @@ def _signatures(width: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, to - at),
+                        batch.column(2).slice(at, to - at),
                         pa.array(sizes, pa.int64()),
                         pa.array(np.array([set_hash(s) for s in sets], np.uint64).view(np.int64)),
                         _rows(chunks),
                         pa.array(parity.view(np.int64)),
                         _rows(sketch),
                     ],
-                    ["doc_id", "n_shingles", "class", "chunks", "parity", "sketch"],
+                    ["doc_id", "digest", "n_shingles", "class", "chunks", "parity", "sketch"],
                 )
 
     return sign
@@ -133,6 +134,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(similar).select("a", "b")
 
 
+def _row_id(digest: F.Column) -> F.Column:
+    """What finds a row's text again: its id or, without one, the digest of its text."""
+    return F.coalesce(F.col("doc_id"), digest)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by near-equal texts.
 
@@ -143,10 +149,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component is their own id; rows that repeat an id are judged by their own texts; other columns
     are ignored.
     """
-    signs = "doc_id bigint, n_shingles bigint, class bigint, chunks array<bigint>, parity bigint, sketch array<bigint>"
-    signed = stored(docs.select("doc_id", "text").mapInArrow(_signatures(width), signs), "signatures")
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "class", "component_id")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with the ``digest`` of their text and their ``group``, null without shingles."""
+    signs = "doc_id bigint, digest bigint, n_shingles bigint, class bigint, chunks array<bigint>, parity bigint, sketch array<bigint>"
+    signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(_signatures(width), signs), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("parity").alias("parity"),
+        F.min("doc_id").alias("doc_id"), F.min(_row_id(F.col("digest"))).alias("row_id"), F.min("n_shingles").alias("n"), F.min("parity").alias("parity"),
         *(F.min(F.col("chunks")[k]).alias(f"chunk_{k}") for k in range(CHUNKS)),
         *(F.min(F.col("sketch")[k]).alias(f"sketch_{k}") for k in range(SKETCH)),
     )
@@ -169,8 +180,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     hubs = index.join(met, "class").groupBy("key").agg(F.max_by("class", F.struct("met", "class")).alias("hub"))
     index = stored(index.join(hubs, "key").drop("members"), "hub-keys")
 
-    wanted = index.select("class").distinct().join(classes, "class").select("doc_id", "class")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("class", "text")
+    wanted = index.select("class").distinct().join(classes, "class").select("row_id", "class")
+    texts = docs.select(_row_id(F.xxhash64("text")).alias("row_id"), "text").join(wanted, "row_id").select("class", "text")
     sets = texts.mapInArrow(_sets(width), "class bigint, shingles array<bigint>")
     sets = stored(sets.dropDuplicates(["class"]), "shingle-sets")
 
@@ -186,7 +197,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = stored(placed, "placed-keys")
     outside = F.col("group") != F.col("hub_group")
     placed = placed.join(placed.where(outside).select("key").distinct(), "key", "left_semi")
-    placed = stored(placed.join(classes.drop("doc_id"), "class"), "open-keys")
+    placed = stored(placed.join(classes.drop("doc_id", "row_id"), "class"), "open-keys")
     traits = [c for c in placed.columns if c not in ("key", "place", "hub_group")]
     a = placed.where(outside).select("key", "place", *(F.col(c).alias(f"a_{c}") for c in traits))
     b = placed.select("key", *(F.col(c).alias(f"b_{c}") for c in traits))
@@ -213,20 +224,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     found = components(links)
     linked = classes.join(found, classes["class"] == found["node"]).select("class", "component", "doc_id")
     lowest = linked.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    linked = linked.join(lowest, "component").select("class", "lowest")
+    linked = linked.join(lowest, "component").select("class", "component", "lowest")
     ids = classes.select("class", "doc_id").join(linked, "class", "left")
-    ids = stored(ids.select("class", F.coalesce("lowest", "doc_id").alias("component_id")), "class-components")
+    ids = ids.select("class", F.coalesce("component", "class").alias("group"), F.coalesce("lowest", "doc_id").alias("component_id"))
+    ids = stored(ids, "class-components")
     return signed.join(ids, "class", "left").select(
-        "doc_id", "n_shingles", "class", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "digest", "n_shingles", "class", "group",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without all but one document of each group; columns pass through.
+    """The rows of ``docs`` without all but one row of each group; columns pass through.
 
-    The document of the least id stays. Rows without words all stay, and so do rows that have no
-    id; rows that repeat the id of the one that stays, with a text of the same group, stay too.
+    A row of the least id stays; rows without an id come last. Rows are told apart by id and text,
+    so one that shares its id with a copy stays if its own text is no copy. Of rows that repeat both,
+    one stays, whichever it is. Rows without words belong to no group and all stay.
     """
-    groups = near_duplicates(docs, width, percent)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    rows = _grouped(docs, width, percent).where("group is not null").groupBy("group", "doc_id", "digest").agg(F.count("*").alias("n"))
+    rows = stored(rows, "grouped-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    first = rows.groupBy("group").agg(F.min(order).alias("first"))
+    stays = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.digest") == F.col("digest"))
+    marked = rows.join(first, "group").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "n", stays.alias("stays"))
+    marked = stored(marked.where("n > 1 or not stays"), "repeated-rows")
+
+    def same(other: DataFrame) -> F.Column:
+        return docs["doc_id"].eqNullSafe(other["_id"]) & (F.xxhash64(docs["text"]) == other["_digest"])
+
+    repeated = marked.where("stays")
+    whole = F.struct(*(docs[f"`{c}`"] for c in docs.columns))
+    once = docs.join(repeated, same(repeated)).groupBy("_id", "_digest").agg(F.first(whole).alias("row")).select("row.*")
+    return docs.join(marked, same(marked), "left_anti").union(once)

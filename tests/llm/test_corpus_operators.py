@@ -54,6 +54,17 @@ def test_near_duplicates_match_brute_force(spark):
     }
 
 
+def test_one_row_of_each_group_stays(spark):
+    random = np.random.default_rng(9)
+    one, two, three = (prose(random, 80) for _ in range(3))
+    copy = " ".join(one[:-1] + ["other"])
+    rows = [(1, " ".join(one), "x"), (5, copy, "x"), (5, " ".join(two), "x"), (None, copy, "x"), (7, "", "x")]
+    rows += [(None, " ".join(three), "x"), (None, " ".join(three[:-1]), "x")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows + rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.text in (rows[-1][1], rows[-2][1])) for r in kept) == [(0, True), (1, False), (5, False), (7, False), (7, False)]
+    assert {r.text for r in kept if r.doc_id == 5} == {" ".join(two)}
+
+
 def test_repeated_lines_go_once(spark):
     one, near = "This line is about the harbour and its many boats.", "This line is about the harbor and its many boats!"
     docs = [(1, f"{one}\nOnly here: a first text of some words.", "x"), (2, f"Short\n{near}\nAnother text that nobody else has got.", "x"), (3, one, "x")]
@@ -169,5 +180,6 @@ def test_odd_and_empty_tables(spark, rows):
     labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, quality int")
     assert packing.pack(docs).where("start = 0").count() == len(rows)
     assert near_duplicates.near_duplicates(docs).count() == len(rows)
-    for kept in (line_dedup.dedup_lines(docs), near_duplicates.drop_near_duplicates(docs), quality.resample(docs, labels)):
+    assert near_duplicates.drop_near_duplicates(docs).count() == len(set(rows))
+    for kept in (line_dedup.dedup_lines(docs), quality.resample(docs, labels)):
         assert kept.count() == len(rows)
