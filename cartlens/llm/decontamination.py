@@ -4,7 +4,8 @@ The walk reads a passage word by word and, by a random bit per step and word, st
 turns passages a few edits apart into sequences that agree in many places. Hashing a few places,
 many times over, brings such windows and benchmark items together, and the exact edit distance
 between them decides. Windows are as long as the items and start at every word; those with too few
-words of the benchmark cannot be near any item and are passed over.
+words of the benchmark cannot be near any item and are passed over. Items too short for an edit are
+searched as they are. Text written without spaces is read character by character.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.wordhash import NON_ALNUM, Words, mix, word_pieces
+from cartlens.llm.wordhash import NON_ALNUM, Words, characters_apart, mix, word_pieces
 
 #: Least share of an item's words that a window holds unedited.
 SIMILARITY = 0.8
-#: Items of fewer words are no evidence of a leak.
+#: Items of fewer words leave no room for an edit and have one key, of all their words.
 SHORTEST = 5
 #: Independent walks, samples per walk, and places per sample: 48 keys, of which a window that
 #: agrees with an item in 40 % of the places shares one with probability 0.9998.
@@ -49,6 +50,11 @@ def walks(windows: np.ndarray, walk: int) -> np.ndarray:
 def sample_keys(windows: np.ndarray) -> np.ndarray:
     """One key per row and sample: a hash of the words at a few places of a walk."""
     length, keys = windows.shape[1], []
+    if length < SHORTEST:
+        whole = np.zeros(len(windows), np.uint64)
+        for place in range(length):
+            whole = mix(whole * np.uint64(31) + windows[:, place])
+        return whole[:, None]
     for walk in range(WALKS):
         sequence = walks(windows, walk)
         places = np.random.default_rng(walk).integers(0, 2 * length, (SAMPLES, PLACES))
@@ -88,10 +94,10 @@ class LeakFinder:
     def __init__(self, texts: list[str | None]) -> None:
         self.lengths: dict[int, _Items] = {}
         by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for at, _, words in word_pieces(pa.array(texts, pa.string()), NON_ALNUM):
+        for at, _, words in word_pieces(characters_apart(pa.array(texts, pa.string())), NON_ALNUM):
             hashes = words.hashes()
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                if b - a >= SHORTEST:
+                if b > a:
                     by_length.setdefault(int(b - a), []).append((at + i, hashes[a:b]))
         for length, items in by_length.items():
             words_of = np.stack([w for _, w in items])
@@ -154,7 +160,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns one row per document and item with a window of the item's length within its edit
     distance: ``doc_id``, ``item_id``, ``start_word``, ``end_word`` and ``distance`` in words, of
-    the nearest such window. Null and empty texts hold and make no leaks; repeated rows give
+    the nearest such window. Items of fewer than five words are found only unedited; characters of
+    scripts without spaces count as words. Null and empty texts hold and make no leaks; repeated rows give
     repeated results; other columns are ignored. Documents never leave the task that reads them.
     """
     schema = "doc_id bigint, item_id bigint, start_word bigint, end_word bigint, distance bigint"
@@ -163,7 +170,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def scan(batches: Iterator[pa.RecordBatch], ids: list = ids, finder: LeakFinder = finder) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at, _, words in word_pieces(batch.column(1), NON_ALNUM, PIECE_BYTES):
+                for at, _, words in word_pieces(characters_apart(batch.column(1)), NON_ALNUM, PIECE_BYTES):
                     leaks = finder.find(words)
                     columns = [[batch.column(0)[at + t].as_py() for t, *_ in leaks], [ids[i] for _, i, *_ in leaks]]
                     columns += [[leak[k] for leak in leaks] for k in (2, 3, 4)]
@@ -180,7 +187,7 @@ def _is_clean(finder: LeakFinder, text: str) -> F.Column:
     @F.arrow_udf("boolean")
     def clean(texts: pa.Array) -> pa.Array:
         kept = np.ones(len(texts), bool)
-        for at, _, words in word_pieces(texts, NON_ALNUM, PIECE_BYTES):
+        for at, _, words in word_pieces(characters_apart(texts), NON_ALNUM, PIECE_BYTES):
             kept[[at + t for t, *_ in finder.find(words)]] = False
         return pa.array(kept)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.components import components
 from cartlens.llm.tables import stored
+from cartlens.llm.wordhash import UNSPACED
 
 #: Lines of fewer words always stay: headings and single words repeat without being copies.
 SHORTEST = 5
@@ -54,9 +55,16 @@ def _ranked(words: F.Column) -> F.Column:
     return F.sort_array(F.array_distinct(F.transform(words, rank)))
 
 
+def _n_words(line: F.Column) -> F.Column:
+    """The number of words, each character of a script without spaces being one."""
+    apart = F.regexp_replace(line, "[" + "".join(rf"\p{{Is{script}}}" for script in UNSPACED) + "]", " x ")
+    other = F.size(F.array_remove(F.split(apart, " "), ""))
+    return F.when(F.octet_length(line) == F.length(line), F.size(F.split(line, " "))).otherwise(other)
+
+
 def _signed_lines(docs: DataFrame) -> DataFrame:
     """Every line of at least ``SHORTEST`` words with its hash, length and first words."""
-    lines = _lines(docs).withColumn("words", F.split("line", " ")).where(F.size("words") >= SHORTEST)
+    lines = _lines(docs).withColumn("words", F.split("line", " ")).where(_n_words(F.col("line")) >= SHORTEST)
     ranked = lines.select(
         "document", "doc_id", "position", F.xxhash64("line").alias("hash"), F.length("line").alias("length"), _ranked(F.col("words")).alias("ranked")
     )

@@ -31,6 +31,10 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 NON_ALNUM = np.ones(256, bool)
 NON_ALNUM[48:58] = NON_ALNUM[65:91] = NON_ALNUM[97:123] = NON_ALNUM[128:] = False
 
+#: Scripts written without spaces between words; each of their characters counts as a word.
+UNSPACED = "Han Hiragana Katakana Thai Lao Khmer Myanmar".split()
+_UNSPACED = "([" + "".join(rf"\p{{{script}}}" for script in UNSPACED) + "])"
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the splitmix64 finaliser)."""
@@ -80,6 +84,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def characters_apart(texts: pa.Array) -> pa.Array:
+    """The texts with spaces around every character of the ``UNSPACED`` scripts; a null becomes empty."""
+    texts = pc.fill_null(texts, "")
+    other = pc.invert(pc.string_is_ascii(texts))
+    return pc.replace_with_mask(texts, other, pc.replace_substring_regex(texts.filter(other), _UNSPACED, r" \1 "))
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
     """Cut texts into words; ``separators`` says for each byte value whether it ends a word."""
     data = _FOLD[data]

@@ -101,6 +101,18 @@ def test_leaks_within_edit_distance(spark):
     assert decontamination.without_leaks(table, bench).count() == 20
 
 
+def test_short_items_and_text_without_spaces(spark):
+    question = "港口的船今天什么时候离开码头"
+    docs = [(1, "Say: blue harbour lights, please", "x"), (2, "blue lights harbour", "x"), (3, f"他问{question}然后走了", "x"), (4, question, "x")]
+    table = spark.createDataFrame(docs, DOCS)
+    bench = spark.createDataFrame([(1, "Blue harbour lights"), (2, question.replace("今", "明"))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start_word, r.distance) for r in decontamination.find_leaks(table, bench).collect()}
+    assert found == {(1, 1, 1, 0), (3, 2, 2, 1), (4, 2, 0, 1)}
+    assert {r.doc_id for r in decontamination.without_leaks(table, bench).collect()} == {2}
+    twice = spark.createDataFrame([(4, question, "x"), (5, question, "x")], DOCS)
+    assert [r.doc_id for r in line_dedup.dedup_lines(twice).collect()] == [4]
+
+
 def test_packing_is_a_round_trip(spark):
     from tokenizers import Tokenizer
 
