@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm import decontamination, html_text, licenses, line_dedup, near_duplicates, neighbours, packing, quality, secrets, toxicity
+from cartlens.llm import decontamination, fill_in_middle, html_text, licenses, line_dedup, manifest, mixing
+from cartlens.llm import near_duplicates, neighbours, packing, quality, secrets, toxicity
 from cartlens.llm.tables import label_sample, table
 
 
@@ -113,3 +114,53 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix takes from every document, its sources weighing 3, 1 and 2 in turn."""
+    documents = table(spark, data_dir, "documents")
+    # One row per source.
+    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3
+    weight = F.when(turn == 0, 3).when(turn == 1, 1).otherwise(2)
+    found = mixing.mix(documents, documents.select("source").distinct().select("source", weight.alias("weight")))
+    return found.select(
+        "doc_id",
+        F.col("words").alias("size"),
+        F.col("source_words").alias("source_size"),
+        "target",
+        (F.col("words") * F.col("copies")).alias("taken"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds for a tampered copy.
+
+    In the copy, texts of documents whose id has an even checksum have lost their line breaks.
+    """
+    documents = table(spark, data_dir, "documents")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    found = manifest.manifest(documents, tampered)
+    siblings = F.array_join(F.transform("path", lambda x: F.concat(x["before"], x["after"])), "")
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        F.col("changed_root").alias("folded_root"),
+        (F.col("changed_root") == F.col("root")).alias("verified"),
+    )
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with digests of the result and its inverse."""
+    found = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
