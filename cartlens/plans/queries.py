@@ -545,16 +545,28 @@ def merge_new_products(spark, data_dir):
     return wh.read("dim_product")
 
 
-def load_event_files(spark, data_dir, force: bool = False):
-    """Adopt the stored dimensions and run log, then load every event file incrementally."""
-    star = loader.StarWarehouse(_fresh_warehouse(spark, "load"))
+def _adopted_warehouse(spark, data_dir, job: str) -> loader.StarWarehouse:
+    """A warehouse that continues from the stored dimensions and run log."""
+    star = loader.StarWarehouse(_fresh_warehouse(spark, job))
     star.initialise()
     star.adopt(
         tables.read_known_categories(spark, data_dir),
         tables.read_known_products(spark, data_dir),
         tables.read_load_runs(spark, data_dir),
     )
-    return loader.load_files(star, raw_events(spark, data_dir), force)
+    return star
+
+
+def load_event_files(spark, data_dir, force: bool = False):
+    """Adopt the stored dimensions and run log, then load every event file incrementally."""
+    loaded = loader.load_files(_adopted_warehouse(spark, data_dir, "load"), raw_events(spark, data_dir), force)
+    return loaded.select("source_file", "outcome", F.col("total_rows_processed").alias("rows_extracted"), "rows_dropped", "rows_loaded")
+
+
+def load_csv_files(spark, data_dir, force: bool = False):
+    """Load the raw CSV event files into the strict star, with each file's quality report."""
+    loaded = loader.load_csv_files(_adopted_warehouse(spark, data_dir, "load-csv"), _lines(spark, data_dir), force)
+    return loaded.withColumnRenamed("source_file", "file_name")
 
 
 # ---------------------------------------------------------------------------------------------

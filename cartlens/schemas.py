@@ -88,10 +88,10 @@ FACT_EVENTS = T.StructType(
     ]
 )
 
-# Facts as stored by the incremental loader: the star columns plus the file they came from,
-# so that a forced reload can replace exactly that file's facts.
+# Facts as stored by the incremental loader: numbered within their file, so that a forced reload
+# of one file leaves the stored facts of all others as they are.
 STORED_FACT_EVENTS = T.StructType(
-    FACT_EVENTS.fields + [T.StructField("source_file", T.StringType(), False)]
+    [T.StructField("event_no", T.LongType(), False)] + FACT_EVENTS.fields[1:] + [T.StructField("source_file", T.StringType(), False)]
 )
 
 PIPELINE_LOG = T.StructType(

@@ -1,7 +1,7 @@
 """Raw CSV event files read from storage.
 
-``read_lines`` turns files into the (file_name, line_no, line) form that ``csv_lines``
-parses by header name. Line numbers come without a per-file window: each line's position is
+``read_lines`` turns files into the (file_name, line_no, line) form that ``csv_lines`` and
+``csv_records`` parse by header name. Line numbers come without a per-file window: each line's position is
 (file split start, position within the split), the lines get dense ids in that order, and a
 file's line number is its id minus the file's first id plus one.
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.dense_ids import Scratch, with_dense_ids
-from cartlens.sources import csv_lines
+from cartlens.sources import csv_lines, csv_records
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], location: str | None = None) -> DataFrame:
@@ -54,11 +54,11 @@ def read_event_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Typed event rows of the files, and the per-file report (rows read, rejection reason).
 
-    ``location`` is passed to ``read_lines``.
+    Quoted fields may hold line breaks. ``location`` is passed to ``read_lines``.
     """
     lines = read_lines(spark, paths, location)
     csv_lines.require_files(lines)
-    return csv_lines.parse_events(lines), csv_lines.ingest_report(lines)
+    return csv_records.read_events(lines)
 
 
 def csv_paths(spark: SparkSession, folder: str) -> list[str]:
@@ -78,11 +78,6 @@ def read_event_csv_folder(spark: SparkSession, folder: str, location: str | None
     return read_event_csv(spark, csv_paths(spark, folder), location)
 
 
-def as_positioned_events(parsed: DataFrame) -> DataFrame:
-    """Parsed CSV rows in the feed's form: ``source_file`` (the file's base name), ``line_no``."""
-    return parsed.withColumnRenamed("file_name", "source_file")
-
-
 def inferred_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files read with a header and inferred column types, aligned by column name.
 

@@ -83,7 +83,8 @@ def _value(name: str) -> Column:
     return F.when(~(v.isin("", *NULL_TOKENS)), v)
 
 
-def _typed(name: str) -> Column:
+def typed(name: str) -> Column:
+    """The named event column of a row with ``fields`` and ``header``; NULL when unreadable."""
     v = _value(name)
     if name == "event_time":
         text = F.regexp_extract(v, _TIME, 1)
@@ -101,7 +102,7 @@ def parse_events(lines: DataFrame, required: tuple[str, ...] = EVENT_COLUMNS) ->
     hdr = headers(lines).join(usable, "file_name", "left_semi")
     joined = data_lines(lines).join(hdr, "file_name").filter(F.col("n_fields") <= F.size("header"))
     return joined.select(
-        "file_name", "line_no", *[_typed(c).alias(c) for c in EVENT_COLUMNS]
+        "file_name", "line_no", *[typed(c).alias(c) for c in EVENT_COLUMNS]
     )
 
 

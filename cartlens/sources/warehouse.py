@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cartlens import schemas
-
 
 class Warehouse:
     """Parquet tables under ``root``, one folder each."""
@@ -67,13 +65,3 @@ class Warehouse:
             return False
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
         return True
-
-
-# The incremental warehouse's tables and their fixed schemas.
-STAR_TABLES = {
-    "dim_category": schemas.DIM_CATEGORY,
-    "dim_product": schemas.DIM_PRODUCT,
-    "dim_date": schemas.DIM_DATE,
-    "fact_events": schemas.STORED_FACT_EVENTS,
-    "pipeline_log": schemas.PIPELINE_LOG,
-}

@@ -63,20 +63,34 @@ def test_csv_files_load_end_to_end(spark):
 
     folder = tempfile.mkdtemp(prefix="csv-")
     header = ",".join(EVENT_COLUMNS)
-    # Made-up export files: one good, one repeating a line, one without a price column.
-    _write(folder, "2019-Oct.csv", [header, "2019-10-01 10:00:00 UTC,view,1,10,a.b,z,5.00,7,s1",
-                                    "2019-10-01 10:05:00 UTC,purchase,1,10,a.b,z,5.00,7,s1"])
+    # Made-up export files: one with a brand over two lines and a long record, one repeating a line,
+    # one without a price column, one that ends inside quotes, one without rows.
+    _write(folder, "2019-Oct.csv", [header, "2019-10-01 10:00:00 UTC,view,1,10,a.b,\"z",
+                                    "und, \"\"y\"\"\",5.00,7,s1",
+                                    "2019-10-01 10:05:00 UTC,purchase,1,10,a.b,z,5.00,7,s1",
+                                    "2019-10-01 10:06:00 UTC,purchase,1,10,a.b,z,5.00,7,s1,more"])
     _write(folder, "2019-Nov.csv", [header, "2019-11-01 10:00:00 UTC,view,2,10,a.b,z,8.00,7,s2",
                                     "2019-11-01 10:00:00 UTC,view,2,10,a.b,z,9.00,7,s2"])
     _write(folder, "2019-Dec.csv", ["event_time,event_type,product_id", "2019-12-01 10:00:00,view,3"])
+    _write(folder, "open.csv", [header, "2019-11-01 10:00:00 UTC,view,2,10,a.b,\"z,8.00,7,s2", "x"])
+    _write(folder, "empty.csv", [header])
     paths = csv_files.csv_paths(spark, folder)
-    assert [p.rsplit("/", 1)[1] for p in paths] == ["2019-Dec.csv", "2019-Nov.csv", "2019-Oct.csv"]
+    assert [p.rsplit("/", 1)[1] for p in paths] == ["2019-Dec.csv", "2019-Nov.csv", "2019-Oct.csv", "empty.csv", "open.csv"]
     star = loader.StarWarehouse(Warehouse(spark, tempfile.mkdtemp(prefix="star-")))
-    outcomes, report = loader.load_csv_files(star, paths, os.path.join(folder, "lines"))
-    got = {r.source_file: (r.outcome, r.rows_extracted, r.rows_dropped, r.rows_loaded) for r in outcomes.collect()}
-    assert got == {"2019-Oct.csv": ("success", 2, 0, 2), "2019-Nov.csv": ("success", 2, 1, 1)}
-    assert {r.file_name: r.status for r in report.collect()}["2019-Dec.csv"] == "rejected"
+    lines = csv_files.read_lines(spark, paths, os.path.join(folder, "lines"))
+    loaded = {r.source_file: r for r in loader.load_csv_files(star, lines).collect()}
+    measures = ("outcome", "rows_loaded", "total_rows_processed", "rows_dropped", "rows_passed", "pass_rate_pct", "duplicate_events")
+    assert {f: tuple(r[c] for c in measures) for f, r in loaded.items()} == {
+        "2019-Oct.csv": ("success", 2, 2, 0, 2, 100.0, 0),
+        "2019-Nov.csv": ("success", 1, 2, 1, 1, 50.0, 1),
+        **{f: ("failed", 0, 0, 0, 0, 0.0, 0) for f in ("2019-Dec.csv", "open.csv", "empty.csv")},
+    }
+    assert "price" in loaded["2019-Dec.csv"].error and "quotes" in loaded["open.csv"].error and "no data" in loaded["empty.csv"].error
     assert star.visible("fact_events").count() == 3
+    events, _ = csv_files.read_event_csv(spark, paths, os.path.join(folder, "again"))
+    assert {r.line_no: r.brand for r in events.where("file_name = '2019-Oct.csv'").collect()} == {2: 'z\nund, "y"', 4: "z"}
+    again = {r.source_file: (r.outcome, r.rows_loaded, r.rows_passed) for r in loader.load_csv_files(star, lines).collect()}
+    assert again["2019-Oct.csv"] == ("skipped", None, None) and again["open.csv"] == ("failed", 0, 0)
     import pytest
 
     with pytest.raises(csv_lines.NoEventFiles):

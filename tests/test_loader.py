@@ -43,7 +43,7 @@ def test_skip_force_and_dense_ids(spark, sf0001, star):
     files = sorted(r[0] for r in q.raw_events(spark, sf0001).select("source_file").distinct().collect())
     first = loader.load_files(star, _events(spark, sf0001, files[0]))
     row = first.first()
-    assert row.outcome == "success" and row.rows_extracted == row.rows_dropped + row.rows_loaded
+    assert row.outcome == "success" and row.total_rows_processed == row.rows_dropped + row.rows_loaded and row.rows_loaded == row.rows_passed
     facts = star.visible("fact_events")
     n = facts.count()
     assert facts.agg(F.min("event_id"), F.max("event_id")).first() == (1, n)
@@ -81,7 +81,7 @@ def test_failure_leaves_nothing_visible_and_retry_succeeds(spark, sf0001, star,
 
     monkeypatch.setattr(loader.StarWarehouse, "write_runs", failing)
     out = loader.load_files(star, _events(spark, sf0001, files[0])).first()
-    assert (out.outcome, out.rows_extracted, out.rows_loaded) == ("failed", 0, 0)
+    assert (out.outcome, out.total_rows_processed, out.rows_loaded) == ("failed", 0, 0)
     assert star.visible("dim_category").count() == 0
     assert star.visible("fact_events").count() == 0
     failed = star.runs().filter(F.col("status") == "failed").first()
@@ -107,12 +107,13 @@ def test_load_refused_when_product_unknown(spark, sf0001, star):
 
 
 def test_load_event_files_job_skips_loaded(spark, sf001):
-    out = q.load_event_files(spark, sf001)
-    assert {r.outcome for r in out.collect()} <= {"skipped", "success", "failed"}
+    done = {r.source_file for r in q.latest_run_per_file(spark, sf001).collect() if r.successes}
+    files = {r.source_file for r in q.source_file_stats(spark, sf001).collect()}
+    assert {r.source_file for r in q.load_event_files(spark, sf001).collect() if r.outcome == "skipped"} == files & done
     forced = q.load_event_files(spark, sf001, force=True).collect()
+    assert {r.source_file for r in forced} == files and not any(r.outcome == "skipped" for r in forced)
     for r in forced:
-        if r.outcome == "success":
-            assert r.rows_extracted == r.rows_dropped + r.rows_loaded
+        assert r.rows_extracted == r.rows_dropped + r.rows_loaded
 
 
 def _event(f, n, product, category, price, user=1):
@@ -150,3 +151,57 @@ def test_files_depend_on_products_of_earlier_successful_files(spark, star):
     assert again == {"a.csv": "skipped", "b.csv": "skipped", "c.csv": "success", "d.csv": "success"}
     ids = sorted(r.event_id for r in star.visible("fact_events").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_ids_stay_dense_when_a_reloaded_file_has_changed(spark, star):
+    from cartlens.schemas import POSITIONED_EVENT_SCHEMA
+
+    def load(counts, force=False):
+        rows = [_event(f, n, 1, 10, 5.0) for f, count in counts.items() for n in range(1, count + 1)]
+        loader.load_files(star, spark.createDataFrame(rows, POSITIONED_EVENT_SCHEMA), force)
+        return [(r.event_id, r.source_file) for r in star.visible("fact_events").orderBy("event_id").collect()]
+
+    assert load({"a.csv": 3, "b.csv": 2}) == [(1, "a.csv"), (2, "a.csv"), (3, "a.csv"), (4, "b.csv"), (5, "b.csv")]
+    load({"c.csv": 1})
+    assert load({"a.csv": 1}, force=True) == [(1, "a.csv"), (2, "b.csv"), (3, "b.csv"), (4, "c.csv")]
+    assert [f for _, f in load({"b.csv": 4}, force=True)] == ["a.csv"] + ["b.csv"] * 4 + ["c.csv"]
+
+
+def test_a_key_stored_meanwhile_fails_the_load(spark, star, monkeypatch):
+    from cartlens.schemas import POSITIONED_EVENT_SCHEMA
+
+    real = loader.StarWarehouse.write_runs
+
+    def overtaken(self, df, table):
+        real(self, df, table)
+        if table == "fact_events":  # made up: another load stores the same category before this one commits
+            other = spark.createDataFrame([(10, "a.b", "a", "b")], "category_id long, category_code string, main_category string, sub_category string")
+            self.wh.write(other.withColumn("run_id", F.lit(loader.SEED_RUN)), "dim_category", "append", ["run_id"])
+
+    monkeypatch.setattr(loader.StarWarehouse, "write_runs", overtaken)
+    out = loader.load_files(star, spark.createDataFrame([_event("a.csv", 1, 1, 10, 5.0)], POSITIONED_EVENT_SCHEMA)).first()
+    assert out.outcome == "failed" and "category_id 10" in out.error
+    assert star.visible("dim_category").count() == 1 and star.visible("fact_events").count() == 0
+
+
+def test_providers_match_plain_search(spark):
+    import numpy as np
+
+    from cartlens.operators.dense_ids import Scratch
+
+    random = np.random.default_rng(9)
+    for _ in range(3):
+        files = [f"f{i:02d}" for i in range(25)]
+        offers = {f: set(random.integers(0, 12, 2).tolist()) for f in files}
+        needs = {f: set(random.integers(0, 12, random.integers(0, 3)).tolist()) - offers[f] for f in files}
+        known, good = set(), []
+        for f in files:
+            if needs[f] <= known:
+                good.append(f)
+                known |= offers[f]
+        pairs = lambda of, name: spark.createDataFrame([(f, p) for f in files for p in of[f]], f"{name} string, product_id long")
+        with Scratch(spark) as scratch:
+            found = loader._successful_files(
+                pairs(needs, "source_file"), pairs(offers, "provider"), spark.createDataFrame([(f,) for f in files], "source_file string"), scratch
+            )
+            assert sorted(r.source_file for r in found.collect()) == good
