@@ -158,7 +158,8 @@ def mix(
     inclusion = F.greatest(F.least(F.col("drawn") * F.col("favour") / F.col("all_favour"), F.lit(1 - 1e-9)), F.lit(1e-15))
     rank = (F.col("chance") / (1 - F.col("chance"))) / (inclusion / (1 - inclusion))
     last = _last_drawn(sized.join(plan.where("drawn > 0"), "cell").select("cell", "drawn", rank.alias("rank"), "row"))
-    plan = plan.join(last, "cell", "left")
+    # Stored again, so that its size is known and texts need not move to meet it.
+    plan = stored(plan.join(last, "cell", "left"), "mix-plan")
     drawn = F.coalesce(F.struct(rank, F.col("row")) <= F.struct("last_rank", "last_row"), F.lit(False)) & F.col("last_row").isNotNull()
     found = row.join(plan, "cell", "left").withColumn("copies", F.coalesce(F.col("certain") + drawn.cast("long"), F.lit(0).cast("long")))
     placed = found.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
