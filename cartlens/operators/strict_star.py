@@ -89,18 +89,16 @@ def chosen_product_rows(clean: DataFrame, scope: Sequence[str] = ()) -> DataFram
     )
 
 
-def keep_known_categories(chosen: DataFrame, categories: DataFrame) -> DataFrame:
-    """Chosen product rows whose category exists, as dimension rows."""
-    return chosen.join(categories.select("category_id"), on="category_id", how="left_semi").select(
-        "product_id", "category_id", "brand", "base_price"
-    )
+def keep_known_categories(chosen: DataFrame, categories: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Chosen product rows whose category exists (within ``scope``), as dimension rows."""
+    known = categories.select(*scope, "category_id")
+    return chosen.join(known, on=known.columns, how="left_semi").select(*scope, "product_id", "category_id", "brand", "base_price")
 
 
-def orphans_of(chosen: DataFrame, categories: DataFrame) -> DataFrame:
+def orphans_of(chosen: DataFrame, categories: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Chosen product rows whose category is NULL or unknown, with their clean row counts."""
-    return chosen.join(categories.select("category_id"), on="category_id", how="left_anti").select(
-        "product_id", "category_id", "facts"
-    )
+    known = categories.select(*scope, "category_id")
+    return chosen.join(known, on=known.columns, how="left_anti").select(*scope, "product_id", "category_id", "facts")
 
 
 def dim_product(clean: DataFrame, categories: DataFrame) -> DataFrame:

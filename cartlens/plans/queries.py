@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.config import fresh_location
-from cartlens.operators import cleaning, integrity, light_star, quality, runlog, sketches, strict_star
+from cartlens.operators import baskets, cleaning, integrity, light_star, quality, runlog, sketches, strict_star, topk
 from cartlens.plans import etl, loader, propensity, reports, sessions, star_reports
+from cartlens.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from cartlens.sources import csv_lines, tables
 from cartlens.sources.tables import read_shop_events
 from cartlens.sources.warehouse import Warehouse
@@ -88,6 +89,12 @@ def row_count(spark, data_dir):
     return reports.row_count(raw_events(spark, data_dir))
 
 
+def preview_events(spark, data_dir, n: int = 5):
+    """The first raw events in source order, nothing changed, for a look after staging."""
+    events = tables.read_table(spark, data_dir, "shop_events").select(*POSITION_COLUMNS, *EVENT_COLUMNS)
+    return topk.preview(events, n, POSITION_COLUMNS)
+
+
 def avg_price(spark, data_dir):
     """Mean price over every raw row and event type."""
     return reports.avg_price(raw_events(spark, data_dir))
@@ -336,6 +343,13 @@ def session_summary(spark, data_dir):
     return sessions.session_summary(strict(spark, data_dir).facts)
 
 
+def bought_together(spark, data_dir):
+    """Products bought in the same session, with how many sessions bought both and each of them."""
+    purchases = strict(spark, data_dir).facts.filter(F.col("event_type") == "purchase")
+    pairs = baskets.pair_counts(purchases, ["user_id", "user_session"], "product_id")
+    return pairs.withColumnsRenamed({"a": "product_a", "b": "product_b"})
+
+
 def hourly_session_starts(spark, data_dir):
     """Strict-star sessions per starting hour of day, with their average length."""
     return sessions.hourly_session_starts(session_summary(spark, data_dir))
@@ -417,6 +431,22 @@ def build_strict_star(spark, data_dir):
     return etl.build_strict_star(raw_events(spark, data_dir), _fresh_warehouse(spark, "strict_star")).facts
 
 
+def strict_star_for_file(spark, data_dir, source_file: str | None = None):
+    """Build each event file's strict star from that file alone, or only one file's; returns the facts."""
+    events = raw_events(spark, data_dir)
+    if source_file is not None:
+        events = events.filter(F.col("source_file") == source_file)
+    return etl.build_file_stars(events, _fresh_warehouse(spark, "file_stars"))
+
+
+def store_facts_by_month(spark, data_dir):
+    """Store the strict facts by calendar month; returns what each month holds."""
+    facts = etl.store_facts_by_month(raw_events(spark, data_dir), _fresh_warehouse(spark, "facts_by_month"))
+    return facts.groupBy("year", "month").agg(
+        F.count("*").alias("facts"), F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time")
+    )
+
+
 def refresh_light_star(spark, data_dir):
     """Stage, clean, build the mart and export, rebuild the light star; returns the facts."""
     return etl.refresh_light_star(raw_events(spark, data_dir), _fresh_warehouse(spark, "light_star"))

@@ -158,20 +158,6 @@ SELECT row_number() OVER (ORDER BY source_file, line_no) AS event_id, date_key,
 FROM ({STRICT_FACTS_SQL})
 """
 
-BRAND_MONTH_REVENUE_SQL = f"""
-SELECT p.brand, d.month, CAST(SUM(f.price) AS DOUBLE) AS total_revenue
-FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_PRODUCT_STRICT_SQL}) p USING (product_id)
-JOIN ({DIM_DATE_STRICT_SQL}) d USING (date_key)
-WHERE f.event_type = 'purchase'
-GROUP BY p.brand, d.month ORDER BY total_revenue DESC, p.brand ASC NULLS LAST, d.month LIMIT 10
-"""
-
-HOURLY_PURCHASES_SQL = f"""
-SELECT d.hour, COUNT(*) AS purchase_count
-FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_DATE_STRICT_SQL}) d USING (date_key)
-WHERE f.event_type = 'purchase' GROUP BY d.hour
-"""
-
 MONTHLY_REVENUE_SQL = f"""
 SELECT d.year, d.month, CAST(SUM(f.price) AS DOUBLE) AS revenue
 FROM ({STRICT_FACTS_SQL}) f JOIN ({DIM_DATE_STRICT_SQL}) d USING (date_key)
@@ -253,3 +239,32 @@ SELECT CAST(hour(started_at) AS SMALLINT) AS hour, COUNT(*) AS sessions,
        round(AVG(duration_sec), 2) AS avg_duration_sec
 FROM ({SESSION_SUMMARY_SQL}) GROUP BY 1
 """
+
+STRICT_STAR_FOR_FILE_SQL = f"""
+SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS event_id,
+       CAST(strftime(event_time, '%Y%m%d%H') AS INTEGER) AS date_key, event_time, event_type, product_id,
+       user_id, user_session, CAST(price AS DECIMAL(10,2)) AS price
+FROM ({flagged_sql('source_file')}) WHERE NOT {_ANY}
+"""
+
+FACTS_BY_MONTH_SQL = f"""
+SELECT year(event_time) AS year, month(event_time) AS month, COUNT(*) AS facts,
+       MIN(event_time) AS first_event_time, MAX(event_time) AS last_event_time
+FROM ({STRICT_FACTS_SQL}) GROUP BY ALL
+"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH bought AS (SELECT DISTINCT user_id, user_session, product_id FROM ({STRICT_FACTS_SQL}) WHERE event_type = 'purchase'),
+     totals AS (SELECT product_id, COUNT(*) AS baskets FROM bought GROUP BY product_id),
+     pairs AS (
+       SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS baskets
+       FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.user_session = b.user_session AND a.product_id < b.product_id
+       GROUP BY ALL)
+SELECT product_a, product_b, pairs.baskets, ta.baskets AS baskets_a, tb.baskets AS baskets_b
+FROM pairs JOIN totals ta ON ta.product_id = product_a JOIN totals tb ON tb.product_id = product_b
+"""
+
+PREVIEW_EVENTS_SQL = """
+SELECT source_file, line_no, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM shop_events ORDER BY source_file, line_no LIMIT 5
+"""

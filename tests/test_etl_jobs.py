@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.plans import etl
 from cartlens.plans import light_sql as L
 from cartlens.plans import queries as q
 from cartlens.plans import reports as R
 from cartlens.plans import strict_sql as S
-from tests.conftest import assert_same_rows, data_dir
+from cartlens.sources.warehouse import Warehouse
+from tests.conftest import assert_same_rows, data_dir, normalised_rows
 
 CASES = [
     (q.build_strict_star, S.BUILD_STRICT_STAR_SQL),
@@ -57,3 +59,30 @@ def test_strict_star_ids_are_dense_at_any_partition_count(spark, sf001):
 def test_quarantine_and_clean_partition_the_table(spark, odd):
     raw = q.raw_events(spark, odd).count()
     assert q.quarantine_bad_rows(spark, odd).count() + q.clean_strict_events(spark, odd).count() == raw
+
+
+def test_one_month_of_facts_opens_that_month_only(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    events = q.raw_events(spark, sf0001)
+    stored = normalised_rows(etl.store_facts_by_month(events, wh).collect())
+    assert normalised_rows(etl.store_facts_by_month(events, wh).collect()) == stored
+    # A file that cannot be read, made for the test: whoever opens December fails.
+    (tmp_path / "facts_by_month" / "year=2019" / "month=12" / "part-broken.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="part-broken"):
+        wh.read("facts_by_month", etl.FACTS_BY_MONTH).agg(F.max("price")).collect()
+    november = normalised_rows(etl.month_of_facts(wh, 2019, 11).collect())
+    assert november == [r for r in stored if r[-2:] == (2019, 11)] != []
+
+
+def test_a_files_star_does_not_depend_on_other_files(spark, sf0001, tmp_path):
+    events = q.raw_events(spark, sf0001)
+    file = events.agg(F.max("source_file")).first()[0]
+    tables = ("dim_category", "dim_product", "dim_date", "orphan_products", "quality_report", "fact_events")
+    both = []
+    for name, rows in (("all", events), ("one", events.where(F.col("source_file") == file))):
+        wh = Warehouse(spark, str(tmp_path / name))
+        etl.build_file_stars(rows, wh)
+        both.append({t: normalised_rows(wh.read(t).where(F.col("source_file") == file).collect()) for t in tables})
+    assert both[0] == both[1] and all(both[0][t] for t in tables if t != "orphan_products")
+    report = wh.read("quality_report").first()
+    assert report.orphan_products == wh.read("orphan_products").count() and report.rows_passed == wh.read("fact_events").count()

@@ -24,8 +24,10 @@ CASES = [
     (q.dim_product_strict, S.DIM_PRODUCT_STRICT_SQL),
     (q.orphan_products, S.ORPHAN_PRODUCTS_SQL),
     (q.dim_date_strict, S.DIM_DATE_STRICT_SQL),
-    (q.brand_month_revenue, S.BRAND_MONTH_REVENUE_SQL),
-    (q.hourly_purchases, S.HOURLY_PURCHASES_SQL),
+    (q.strict_star_for_file, S.STRICT_STAR_FOR_FILE_SQL),
+    (q.store_facts_by_month, S.FACTS_BY_MONTH_SQL),
+    (q.bought_together, S.BOUGHT_TOGETHER_SQL),
+    (q.preview_events, S.PREVIEW_EVENTS_SQL),
     (q.monthly_revenue, S.MONTHLY_REVENUE_SQL),
     (q.main_category_sales, S.MAIN_CATEGORY_SALES_SQL),
     (q.session_summary, S.SESSION_SUMMARY_SQL),
@@ -80,6 +82,28 @@ def test_funnels_count_distinct_users(spark, sf0001, tmp_path):
     assert sorted(tuple(r) for r in brands) == [("lumo", 3, 1, 1), ("vesta", 1, 2, 0)]
 
 
+def test_purchases_by_brand_and_hour(spark, sf0001, tmp_path):
+    """Events made up for the test: two brands in two months, one product without a brand, views left out."""
+    schema = spark.read.parquet(f"{sf0001}/shop_events.parquet").schema
+    steps = [
+        (10, 9, 11, "lumo", 5.0), (10, 9, 11, "lumo", 7.5), (10, 10, 12, "lumo", 1.0), (11, 9, 11, "lumo", 20.0),
+        (10, 23, 21, "vesta", 12.5), (11, 9, 31, None, 13.5),
+    ]
+    rows = []
+    for n, (month, hour, product, brand, price) in enumerate(steps):
+        for kind in ("view", "purchase"):
+            row = {
+                "event_time": dt.datetime(2019, month, 3, hour, n), "event_type": kind, "product_id": product, "category_id": 1,
+                "category_code": "home.lamp", "brand": brand, "price": price, "user_id": 1, "user_session": "s",
+                "source_file": "all.csv", "line_no": len(rows) + 1,
+            }
+            rows.append(tuple(row[f] for f in schema.fieldNames()))
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "shop_events.parquet"))
+    revenue = [tuple(r) for r in q.brand_month_revenue(spark, str(tmp_path)).collect()]
+    assert revenue == [("lumo", 11, 20.0), ("lumo", 10, 13.5), (None, 11, 13.5), ("vesta", 10, 12.5)]
+    assert [tuple(r) for r in q.hourly_purchases(spark, str(tmp_path)).collect()] == [(9, 4), (10, 1), (23, 1)]
+
+
 def test_jobs_write_their_tables(spark, sf0001):
     """Each job's result is read from the table it wrote."""
     for job, table in ((q.clean_light_events, "clean_events"), (q.daily_event_totals, "analytics"), (q.daily_sales, "daily_sales")):
