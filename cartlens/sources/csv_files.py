@@ -12,6 +12,7 @@ query over files in place would.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,19 +79,32 @@ def read_event_csv_folder(spark: SparkSession, folder: str, location: str | None
     return read_event_csv(spark, csv_paths(spark, folder), location)
 
 
+def _paths_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The given paths, those whose files begin with the same line together; empty files are left out."""
+    first = spark.read.option("recursiveFileLookup", True).text(paths).where(F.col("_metadata.file_block_start") == 0)
+    placed = first.select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"), "value")
+    lines = placed.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    # One row per distinct header; together they hold each file's path once, as the caller does.
+    groups = lines.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("paths").collect()
+    return [[unquote(path) for path in group.paths] for group in groups]
+
+
 def inferred_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files read with a header and inferred column types, aligned by column name.
 
-    Each file is read on its own because headers may differ between files; the reads are
-    combined by column name, missing columns becoming NULL.
+    Headers may differ between files. Files with the same header are read together, so types are
+    guessed once per header and not once per file; the reads are combined by column name, missing
+    columns becoming NULL.
     """
+    if not paths:
+        raise csv_lines.NoEventFiles("no CSV files given")
     frames = [
-        spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(p)
-        for p in paths
+        spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(group)
+        for group in _paths_by_header(spark, list(paths))
     ]
     if not frames:
-        raise csv_lines.NoEventFiles("no CSV files given")
-    # A column guessed differently in two files (e.g. a number here, text there) is kept as text.
+        raise csv_lines.NoEventFiles("all given CSV files are empty")
+    # A column guessed differently under two headers (e.g. a number here, text there) is kept as text.
     types: dict[str, set] = {}
     for f in frames:
         for field in f.schema.fields:

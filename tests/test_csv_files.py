@@ -50,6 +50,18 @@ def test_inferred_scan_aligns_columns_by_name(spark):
     assert got == {"x.y": 3.75, None: 4.0, "z": 10.0}
 
 
+def test_types_are_guessed_once_per_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    paths = [_write(folder, f"n {i}.csv", [("category_code,price", "price,category_code")[i % 2], ("x,1.5", "2,x")[i % 2]]) for i in range(30)]
+    context = spark.sparkContext
+    context.setJobGroup("guessing", "count the jobs of an inferred scan")
+    scan = csv_files.inferred_scan(spark, paths)
+    jobs = len(context.statusTracker().getJobIdsForGroup("guessing"))
+    context.setJobGroup("other", "")
+    assert jobs < 12
+    assert csv_files.category_value(scan).first().total_price == 15 * 1.5 + 15 * 2
+
+
 def test_no_files_is_a_clear_error(spark):
     import pytest
 
