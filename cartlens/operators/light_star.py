@@ -94,19 +94,19 @@ def facts_unfiltered(clean: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(clean: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
-    """Facts that satisfy the star: product, user, session present; product and hour known."""
-    facts = facts_unfiltered(clean).filter(
-        F.col("product_id").isNotNull() & F.col("user_id").isNotNull() & F.col("user_session").isNotNull()
-    )
-    facts = facts.join(products.select("product_id"), on="product_id", how="left_semi")
-    facts = facts.join(dates.select("date_key"), on="date_key", how="left_semi")
-    return facts
+def fact_rows(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Facts that satisfy the star: hour, product, user and session present; product known.
+
+    The hour dimension holds the hour of every clean row, so a fact's hour is known if it has one.
+    """
+    needed = ("date_key", "product_id", "user_id", "user_session")
+    facts = facts_unfiltered(clean).dropna(subset=list(needed))
+    return facts.join(products.select("product_id"), on="product_id", how="left_semi")
 
 
-def fact_events(clean: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+def fact_events(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Facts with a distinct id per row (unique, not dense); stable once written."""
-    facts = fact_rows(clean, products, dates)
+    facts = fact_rows(clean, products)
     return facts.select(
         F.monotonically_increasing_id().alias("event_id"), "date_key", *FACT_COLUMNS, "price"
     )

@@ -48,13 +48,22 @@ def strict_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_strict(flagged(spark, data_dir))
 
 
+def _splittable(products: DataFrame) -> DataFrame:
+    """A product table that a join can meet without gathering a hot product's facts in one task.
+
+    Spark splits the rows of a hot key only if both sides of a join are shuffled for it. A table that
+    has just been aggregated by the key is not, unless it is dealt out anew before the join.
+    """
+    return products.hint("rebalance")
+
+
 class StrictStar:
     """The strict star's tables as lazy DataFrames over one clean-row plan."""
 
     def __init__(self, clean: DataFrame):
         self.clean = clean
         self.categories = strict_star.dim_category(clean)
-        self.products = strict_star.dim_product(clean, self.categories)
+        self.products = _splittable(strict_star.dim_product(clean, self.categories))
         self.dates = strict_star.dim_date(clean)
         self.facts = strict_star.fact_rows(clean)
 
@@ -65,9 +74,9 @@ class LightStar:
     def __init__(self, clean: DataFrame):
         self.clean = clean
         self.categories = light_star.dim_category(clean)
-        self.products = light_star.dim_product(clean, self.categories)
+        self.products = _splittable(light_star.dim_product(clean, self.categories))
         self.dates = light_star.dim_date(clean)
-        self.facts = light_star.fact_rows(clean, self.products, self.dates)
+        self.facts = light_star.fact_rows(clean, self.products)
 
 
 def strict(spark: SparkSession, data_dir: str) -> StrictStar:
@@ -317,19 +326,19 @@ def approx_category_funnel(spark, data_dir):
 def brand_month_revenue(spark, data_dir):
     """The ten (brand, month) pairs with the highest purchase revenue."""
     s = strict(spark, data_dir)
-    return star_reports.brand_month_revenue(s.facts, s.products, s.dates)
+    return star_reports.brand_month_revenue(s.facts, s.products)
 
 
 def hourly_purchases(spark, data_dir):
     """Strict-star purchases per hour of day."""
     s = strict(spark, data_dir)
-    return star_reports.hourly_purchases(s.facts, s.dates)
+    return star_reports.hourly_purchases(s.facts)
 
 
 def monthly_revenue(spark, data_dir):
     """Strict-star purchase revenue per calendar month."""
     s = strict(spark, data_dir)
-    return star_reports.monthly_revenue(s.facts, s.dates)
+    return star_reports.monthly_revenue(s.facts)
 
 
 def main_category_sales(spark, data_dir):
@@ -402,7 +411,7 @@ def fact_events_unfiltered(spark, data_dir):
 def hourly_conversion(spark, data_dir):
     """Per hour of day on the light star: views, purchases and conversion."""
     s = light(spark, data_dir)
-    return star_reports.hourly_conversion(s.facts, s.dates)
+    return star_reports.hourly_conversion(s.facts)
 
 
 def category_value_star(spark, data_dir):
@@ -414,7 +423,7 @@ def category_value_star(spark, data_dir):
 def hourly_activity(spark, data_dir):
     """Light-star facts per hour of day."""
     s = light(spark, data_dir)
-    return star_reports.hourly_activity(s.facts, s.dates)
+    return star_reports.hourly_activity(s.facts)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -96,7 +96,7 @@ def test_strict_star(raw):
     assert [r.event_id for r in facts.orderBy("event_id").collect()] == list(range(1, 10))
     funnel = star_reports.category_funnel(facts, products)
     assert sorted(tuple(r) for r in funnel.collect()) == [(10, 1, 1, 2), (20, 1, 0, 1), (30, 0, 0, 1), (40, 1, 0, 0)]
-    top = star_reports.brand_month_revenue(facts, products, dates).collect()
+    top = star_reports.brand_month_revenue(facts, products).collect()
     assert [tuple(r) for r in top] == [(None, 10, 250.0), ("acme", 11, 110.0), ("acme", 10, 100.0), ("zeta", 10, 20.0)]
 
 
@@ -106,6 +106,6 @@ def test_light_star_without_invalid_types(raw):
     assert sorted(r.sub_category for r in cats.collect()) == ["", "kitchen", "smartphone"]
     products = light_star.dim_product(rows, cats)
     assert sorted(r.product_id for r in products.collect()) == [1, 2, 4]
-    facts = light_star.fact_rows(rows, products, light_star.dim_date(rows))
+    facts = light_star.fact_rows(rows, products)
     kept = {r.line_no for r in facts.collect()}
     assert 8 not in kept and 14 not in kept

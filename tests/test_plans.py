@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.plans import queries as q
 
@@ -51,3 +52,26 @@ def test_quality_report_shuffles_aggregates_not_rows(spark, sf0001):
     plan = _plan(q.quality_report(spark, sf0001))
     assert "SortAggregate" not in plan
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_a_hot_product_is_split_when_facts_meet_products(spark, sf0001, tmp_path):
+    """Events made up for the test: half of them belong to one product."""
+    events = q.raw_events(spark, sf0001)
+    rows = spark.range(0, 400_000, 1, 8).select(
+        F.lit("a.csv").alias("source_file"), (F.col("id") + 1).alias("line_no"),
+        F.timestamp_seconds(F.lit(1_572_000_000) + F.col("id")).cast("timestamp_ntz").alias("event_time"), F.lit("view").alias("event_type"),
+        F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 5000).alias("product_id"), F.lit(1).cast("long").alias("category_id"),
+        F.lit("a.b").alias("category_code"), F.lit("z").alias("brand"), F.lit(1.0).alias("price"), F.col("id").alias("user_id"), F.lit("s").alias("user_session"),
+    )
+    rows.select(events.columns).write.parquet(str(tmp_path / "shop_events.parquet"))
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        funnel = q.category_funnel(spark, str(tmp_path))
+        assert [r.views for r in funnel.collect()] == [400_000]
+        assert "SortMergeJoin(skew=true)" in _plan(funnel)
+    finally:
+        for key in small:
+            spark.conf.unset(key)
