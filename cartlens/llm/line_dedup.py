@@ -1,15 +1,18 @@
 """Fuzzy line de-duplication with DataFrame functions only.
 
-Lines are normalised to lower-case words, which one fixed order ranks, long words first. Lines that
-differ in up to ``EDITS`` words, wherever those stand, share two of their first ``EDITS + 2`` words
-in that order: their first two common words have at most ``EDITS`` others before them. So every pair
-of a line's first words is a key, and lines with a common key are candidates. Long words are rare,
-which keeps the groups small. A link needs a high edit similarity of the normalised lines. Of every
-connected group one occurrence stays, the first by document id and position.
+Lines are normalised to lower-case words, which one fixed order ranks, long words first. Three words
+together make a key, so that lines which merely share a word or two have no key in common. In a
+long line, every three neighbours among the first words of that order are a key: a changed word
+spoils few of them. Short lines have too few words for that; there, any three of the first
+``EDITS + 3`` words are a key, and lines that differ in up to ``EDITS`` words always share one.
+
+Lines with a common key are candidates. A link needs a high edit similarity of the normalised
+lines. Of every connected group one occurrence stays, the first by document id and position.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -23,10 +26,16 @@ from cartlens.llm.wordhash import UNSPACED
 SHORTEST = 5
 #: Least edit similarity of linked lines: 1 - distance / length of the longer one.
 SIMILARITY = 0.8
-#: Words in which lines may differ and still meet for certain; with more they meet often.
+#: Words in which short lines may differ and meet for certain; long ones miss in fewer than 1 of 1000 cases.
 EDITS = 3
-#: A line's first words: their columns.
-FIRST = [f"word_{k}" for k in range(EDITS + 2)]
+#: Lines of more distinct words count as long.
+LONG = 20
+#: Keys of a long line.
+NEIGHBOURS = 10
+#: Longer lines are compared word by word instead of letter by letter.
+MOST_LETTERS = 500
+#: Most shared keys that are sent to every task; if there are more, the lines travel to meet them.
+MOST_BROADCAST = 2_000_000
 
 
 def _normal(text: F.Column) -> F.Column:
@@ -55,36 +64,51 @@ def _ranked(words: F.Column) -> F.Column:
     return F.sort_array(F.array_distinct(F.transform(words, rank)))
 
 
-def _n_words(line: F.Column) -> F.Column:
-    """The number of words, each character of a script without spaces being one."""
+def _long_enough(line: F.Column, words: F.Column) -> F.Column:
+    """Whether a line has ``SHORTEST`` words, each character of a script without spaces being one."""
     apart = F.regexp_replace(line, "[" + "".join(rf"\p{{Is{script}}}" for script in UNSPACED) + "]", " x ")
-    other = F.size(F.array_remove(F.split(apart, " "), ""))
-    return F.when(F.octet_length(line) == F.length(line), F.size(F.split(line, " "))).otherwise(other)
+    return F.when(F.size(words) >= SHORTEST, True).otherwise(F.size(F.array_remove(F.split(apart, " "), "")) >= SHORTEST)
+
+
+def _keys(n: F.Column, first: F.Column) -> F.Column:
+    """Keys of a line by its number of distinct words and the first of them."""
+
+    def key(places: Iterable[int]) -> F.Column:
+        return F.xxhash64(*(F.get(first, F.lit(k)) for k in places))
+
+    none = F.array().cast("array<bigint>")
+    # Lines near a bound have the keys of both sides, as their near copies may lie across it.
+    return F.concat(
+        F.when(n < 6, F.array(*map(key, combinations(range(5), 2)))).otherwise(none),
+        F.when((n > 3) & (n <= LONG + EDITS), F.array(*map(key, combinations(range(EDITS + 3), 3)))).otherwise(none),
+        F.when(n > LONG, F.array(*(key(range(k, k + 3)) for k in range(NEIGHBOURS)))).otherwise(none),
+    )
 
 
 def _signed_lines(docs: DataFrame) -> DataFrame:
     """Every line of at least ``SHORTEST`` words with its hash, length and first words."""
-    lines = _lines(docs).withColumn("words", F.split("line", " ")).where(_n_words(F.col("line")) >= SHORTEST)
-    ranked = lines.select(
-        "document", "doc_id", "position", F.xxhash64("line").alias("hash"), F.length("line").alias("length"), _ranked(F.col("words")).alias("ranked")
-    )
-    return ranked.select("document", "doc_id", "position", "hash", "length", *(F.get("ranked", F.lit(k)).alias(c) for k, c in enumerate(FIRST)))
+    lines = _lines(docs).withColumn("words", F.split("line", " ")).where(_long_enough(F.col("line"), F.col("words")))
+    ranked = lines.select("document", "doc_id", "position", F.xxhash64("line").alias("hash"), F.length("line").alias("length"), _ranked(F.col("words")).alias("ranked"))
+    n = F.size("ranked")
+    first = F.slice("ranked", 1, F.when(n > LONG, NEIGHBOURS + 2).otherwise(EDITS + 3))
+    return ranked.select("document", "doc_id", "position", "hash", "length", n.alias("n"), first.alias("first"))
 
 
 def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (hash, hash) between different normalised lines that are similar enough."""
-    unique = signed.groupBy("hash").agg(*(F.min(c).alias(c) for c in ("length", *FIRST)))
-    # A line of few distinct words has keys of one word too.
-    keys = F.array(*(F.when(F.col(a).isNotNull(), F.xxhash64(a, b)) for a, b in combinations(FIRST, 2)))
-    index = unique.select("hash", "length", F.explode(F.array_distinct(F.array_compact(keys))).alias("key"))
-    shared = index.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("hash", "length")).alias("least")).where("n > 1")
-    shared = shared.select("key", F.col("least.hash").alias("low"), F.col("least.length").alias("low_length"))
-    group = stored(index.join(shared, "key"), "line-keys")
-    wanted = group.select("hash").distinct()
-    texts = _lines(docs).select(F.xxhash64("line").alias("hash"), "line").join(wanted, "hash", "left_semi")
+    index = signed.select("hash", "length", F.explode(_keys(F.col("n"), F.col("first"))).alias("key"))
+    shared = index.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("key", "low")
+    shared = stored(shared, "line-keys")
+    few = shared.count() <= MOST_BROADCAST
+    group = stored(index.join(F.broadcast(shared) if few else shared, "key").distinct(), "line-groups")
+    # One place of each candidate line, so that only documents with such a place are read for texts.
+    wanted = signed.join(group.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.min("document").alias("document"))
+    wanted = stored(wanted, "wanted-lines")
+    holders = docs.join(wanted.select("document").distinct(), _document(docs) == F.col("document"), "left_semi")
+    texts = _lines(holders).select("document", F.xxhash64("line").alias("hash"), "line").join(wanted, ["hash", "document"], "left_semi")
     texts = stored(texts.groupBy("hash").agg(F.first("line").alias("line")), "candidate-lines")
     # All lines of a group against its least, then those not connected with it against all others there.
-    held = group.where((F.col("hash") != F.col("low")) & _near("length", "low_length")).select("hash", "low").distinct()
+    held = group.where("hash != low").select("hash", "low").distinct()
     links = stored(_similar(held, texts), "line-links")
     connected = components(links)
     of_line = connected.select(F.col("node").alias("hash"), F.col("component").alias("part"))
@@ -106,10 +130,18 @@ def _near(a: str, b: str) -> F.Column:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (hash, low) whose lines have a high enough edit similarity."""
-    low = texts.select(F.col("hash").alias("low"), F.col("line").alias("low_line"))
-    most = f"cast(floor({1 - SIMILARITY:.3f} * greatest(length(line), length(low_line))) as int)"
-    similar = F.expr(f"levenshtein(line, low_line, {most}) >= 0")
-    return pairs.join(texts, "hash").join(low, "low").where(similar).select("hash", "low")
+    # One letter for each word of a very long line.
+    letter = "decode(unhex(lpad(hex(19968 + pmod(xxhash64(w), 20000)), 4, '0')), 'UTF-16BE')"
+    short = F.when(F.length("line") > MOST_LETTERS, F.expr(f"array_join(transform(split(line, ' '), w -> {letter}), '')")).otherwise(F.col("line"))
+    texts = texts.select("hash", "line", short.alias("short"))
+    low = texts.select(F.col("hash").alias("low"), F.col("line").alias("low_line"), F.col("short").alias("low_short"))
+    both = pairs.join(texts, "hash").join(low, "low").where(_near(F.length("line"), F.length("low_line")))
+    long = F.least(F.length("line"), F.length("low_line")) > MOST_LETTERS
+
+    def close(a: str, b: str) -> F.Column:
+        return F.expr(f"levenshtein({a}, {b}, cast(floor({1 - SIMILARITY:.3f} * greatest(length({a}), length({b}))) as int)) >= 0")
+
+    return both.where(F.when(long, close("short", "low_short")).otherwise(close("line", "low_line"))).select("hash", "low")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -134,9 +166,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     and empty ones. Rows that repeat both id and text count as one document and keep the same
     lines. Lines of fewer than five words always stay. Extra columns pass through.
     """
-    names = docs.columns
-    repeats = repeated_lines(docs).select(F.col("document").alias("_document"), F.col("positions").alias("_positions"))
-    joined = docs.withColumn("_document", _document(docs)).join(repeats, "_document", "left")
-    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_positions", i))
-    rest = joined.withColumn("text", F.when(F.col("_positions").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-    return rest.where(F.col("_positions").isNull() | (F.trim("text") != "")).select(*(F.col(f"`{c}`") for c in names))
+    repeats = repeated_lines(docs)
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), _document(docs).alias("document"))
+    joined = rows.join(repeats, "document", "left")
+    lines = F.split("row.text", "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "positions")
+    text = F.when(F.col("positions").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
+    kept = joined.withColumn("text", text).where(F.col("positions").isNull() | (F.trim("text") != ""))
+    return kept.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
