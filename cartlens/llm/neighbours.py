@@ -4,7 +4,8 @@ Random projection trees give every vector first neighbours. In each descent step
 of a vector are held against each other, which shows every vector the neighbours of its
 neighbours, in both directions; the best stay. A search starts at a query's own neighbours and
 follows the graph from the best found. All steps are joins of bounded lists; vectors travel as
-half-precision copies, and the last candidates are ranked by the original ones.
+single-precision copies, scaled by one factor for the whole table so that products stay in range, and
+the last candidates are ranked by the original ones.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from cartlens.llm.tables import stored
 
 #: Neighbours per vector in the graph, trees and leaf size for the first ones.
 DEGREE, TREES, LEAF = 32, 6, 200
-#: Best others each member of a neighbourhood tells, and the relative rise of the neighbours' mean
-#: score below which the descent ends.
-TOLD, LEAST_RISE = 16, 0.002
+#: Best others each member of a neighbourhood tells, and the share of new neighbours below which the
+#: descent ends.
+TOLD, LEAST_NEW = 16, 0.02
 #: Best candidates a search keeps, how many of them it goes on from, and steps along the graph.
 POOL, ONWARD, HOPS = 96, 64, 3
 #: Vectors that one task builds a tree over; a larger partition makes several trees.
@@ -37,10 +38,10 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """The half-precision vectors of a binary column without nulls, as rows of a matrix."""
+    """The single-precision vectors of a binary column without nulls, as rows of a matrix."""
     ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    values = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.float16)
-    return values.reshape(len(column), -1).astype(np.float32)
+    values = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.float32)
+    return values.reshape(len(column), -1)
 
 
 def _top(pairs: Pairs, most: int) -> Pairs:
@@ -150,7 +151,7 @@ def _best(lists: DataFrame, most: int) -> DataFrame:
 
 
 def neighbour_graph(points: DataFrame) -> DataFrame:
-    """The graph over ``points`` (id, half): each id with its ``DEGREE`` best others found."""
+    """The graph over ``points`` (id, copy): each id with its ``DEGREE`` best others found."""
     parts = max(1, points.count() // TREE_VECTORS)
     lists = None
     for tree in range(TREES):
@@ -158,28 +159,34 @@ def neighbour_graph(points: DataFrame) -> DataFrame:
         found = dealt.mapInArrow(_trees(tree), _LIST)
         lists = found if lists is None else lists.union(found)
     graph = stored(_best(lists, DEGREE), "neighbours")
-    mean = F.avg(F.aggregate("found", F.lit(0.0), lambda total, x: total + x["score"]))
-    before, now = None, graph.agg(mean).first()[0]
-    while now is not None and (before is None or now - before > LEAST_RISE * abs(before)):
+    new_share = 1.0
+    while new_share > LEAST_NEW:
         members = F.explode(F.array_append(F.transform("found", lambda x: x["other"]), F.col("id")))
-        edges = graph.select(F.col("id").alias("centre"), members.alias("id")).join(points, "id").select("centre", "id", "half")
+        edges = graph.select(F.col("id").alias("centre"), members.alias("id")).join(points, "id").select("centre", "id", "copy")
         seen = edges.repartition("centre").sortWithinPartitions("centre").mapInArrow(_descend, _LIST)
+        last = graph.select("id", F.col("found.other").alias("last"))
         graph = stored(_best(graph.union(seen), DEGREE), "neighbours")
-        before, now = now, graph.agg(mean).first()[0]
+        new = F.size(F.array_except("found.other", "last"))
+        new_share = graph.join(last, "id").agg(F.sum(new) / F.sum(F.size("found"))).first()[0] or 0.0
     return graph
 
 
 def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score candidates (query, id, half, query_half); a batch gives each query its best ones."""
+    """Score candidates (query, id, copy, query_copy); a batch gives each query its best ones."""
     for batch in batches:
         if len(batch):
             scores = np.einsum("ij,ij->i", _matrix(batch.column(2)), _matrix(batch.column(3)))
             yield _lists(_top((batch.column(0).to_numpy(), scores, batch.column(1).to_numpy()), POOL))
 
 
-@F.arrow_udf(T.BinaryType())
-def _halves(vectors: pa.Array) -> pa.Array:
-    return pa.array([np.array(v.as_py(), np.float16).tobytes() for v in vectors], pa.binary())
+def _copies(largest: float):
+    """Single-precision copies of vectors, scaled so that the table's largest component is 1."""
+
+    @F.arrow_udf(T.BinaryType())
+    def copy(vectors: pa.Array) -> pa.Array:
+        return pa.array([(np.array(v.as_py(), np.float64) / largest).astype(np.float32).tobytes() for v in vectors], pa.binary())
+
+    return copy
 
 
 def nearest(vectors: DataFrame, is_query: F.Column, k: int) -> DataFrame:
@@ -194,17 +201,18 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     once = vectors.where(usable).groupBy(F.col("vec_id").alias("id")).agg(F.min("embedding").alias("embedding"))
-    points = stored(once.withColumn("half", _halves("embedding")), "vectors")
-    halves = points.select("id", "half")
-    graph = neighbour_graph(halves)
+    largest = vectors.where(usable).agg(F.max(F.array_max(F.transform("embedding", F.abs)))).first()[0] or 1.0
+    points = stored(once.withColumn("copy", _copies(float(largest))("embedding")), "vectors")
+    copies = points.select("id", "copy")
+    graph = neighbour_graph(copies)
 
-    queries = points.withColumnRenamed("id", "vec_id").where(is_query).select(F.col("vec_id").alias("query"), F.col("half").alias("query_half"))
+    queries = points.withColumnRenamed("id", "vec_id").where(is_query).select(F.col("vec_id").alias("query"), F.col("copy").alias("query_copy"))
     pool = graph.join(queries.select(F.col("query").alias("id")), "id").select("id", "found")
     onward = graph.select(F.col("id").alias("at"), F.transform("found", lambda x: x["other"]).alias("next"))
     for _ in range(HOPS):
         at = pool.select(F.col("id").alias("query"), F.explode(F.slice(F.transform("found", lambda x: x["other"]), 1, ONWARD)).alias("at"))
         new = at.join(onward, "at").select("query", F.explode("next").alias("id")).where("query != id").distinct()
-        scored = new.join(halves, "id").join(queries, "query").select("query", "id", "half", "query_half").mapInArrow(_scored, _LIST)
+        scored = new.join(copies, "id").join(queries, "query").select("query", "id", "copy", "query_copy").mapInArrow(_scored, _LIST)
         pool = stored(_best(pool.union(scored), POOL), "search")
 
     exact = F.aggregate(

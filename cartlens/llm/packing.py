@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +21,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding
+
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 #: Most documents and most tokens of a group; a longer document is a group of its own.
 GROUP_DOCS, GROUP_TOKENS = 8192, 1 << 23
-#: Most words whose ids a worker remembers.
-MOST_WORDS = 500_000
+#: Words that a worker learns before it forgets those it has not met again since the last time.
+MOST_WORDS = 300_000
 
 # Words that lower-casing and splitting into runs of letters and of marks treats as the tokenizer does.
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-Þß-öø-ÿ!-&(-/:-@\[-`{-~]+")
 _RUNS = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
+
 # Special tokens, and characters that only Python takes for white space.
-_WHOLE = re.compile(r"<\||[\x1c-\x1f]")
+_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
 class WordEncoder:
@@ -52,28 +57,42 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> Encoding:
+        return self.tokenizer.encode(text, add_special_tokens=False)
+
+    def _encode_apart(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, from one call for some hundred words."""
+        for at in range(0, len(words), 500):
+            part = words[at : at + 500]
+            found = self._encode(" ".join(part))
+            # A word's ids are those of the tokens that begin in it.
+            begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+            cuts = (4 * np.searchsorted(begins, np.cumsum([0] + [len(w) + 1 for w in part]))).tolist()
+            ids = np.array(found.ids, np.uint32).tobytes()
+            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+
+    def _learn(self, words: set[str]) -> None:
+        known = words & self.older.keys()
+        self.words.update((w, self.older[w]) for w in known)
+        runs = {w: _RUNS.findall(w.lower()) if _PLAIN.fullmatch(w) else [w] for w in words - known}
+        distinct = list({r for parts in runs.values() for r in parts})
+        ids = dict(zip(distinct, self._encode_apart(distinct)))
+        self.words.update((w, ids[parts[0]] if len(parts) == 1 else b"".join(map(ids.__getitem__, parts))) for w, parts in runs.items())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if not hasattr(self, "tokenizer"):
             self._load()
         if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        if len(self.runs) > MOST_WORDS:
-            self.runs.clear()
-        split = [None if _WHOLE.search(t) else t.split() for t in texts]
+            self.older, self.words = self.words, {}
+        split = [None if any(x in t for x in _WHOLE) else t.split() for t in texts]
         new = {w for words in split if words for w in words if w not in self.words}
-        runs = {w: _RUNS.findall(w.lower()) if _PLAIN.fullmatch(w) else [w] for w in new}
-        unseen = list({r for parts in runs.values() for r in parts if r not in self.runs})
-        self.runs.update(zip(unseen, self._encode(unseen)))
-        self.words.update((w, b"".join(map(self.runs.__getitem__, parts))) for w, parts in runs.items())
+        if new:
+            self._learn(new)
         return [
-            self._encode([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
+            np.array(self._encode(text).ids, np.uint32).tobytes() if words is None else b"".join(map(self.words.__getitem__, words))
             for text, words in zip(texts, split)
         ]
 

@@ -174,9 +174,13 @@ def test_resampling_keeps_texts_like_good_ones(spark):
     assert len([i for i in kept if i % 4 == 0]) <= 2 and len(kept) >= 290
 
 
-def test_nearest_vectors_recall(spark):
+@pytest.mark.parametrize("scale", [1, 1e6, 1e-6, "some"])
+def test_nearest_vectors_recall(spark, scale):
     random = np.random.default_rng(7)
     points = random.standard_normal((40, 16))[random.integers(0, 40, 3000)] + 0.5 * random.standard_normal((3000, 16))
+    # Some vectors a million times as long as the others, or all of another length.
+    points *= np.where(np.arange(3000) % 600 == 7, 1e6, 1)[:, None] if scale == "some" else scale
+    points = points.astype(np.float32).astype(float)
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16)]
     found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 100 == 0, 10)
     near = {}
