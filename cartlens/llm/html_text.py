@@ -14,7 +14,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,8 @@ ASIDE_WORDS = frozenset(
     " popup promo promoted promotion related search share sharing sidebar skip social sponsor sponsored subscribe toolbar"
     " widget".split()
 )
+#: Those that still name such a part within an article element.
+INNER_WORDS = frozenset("ad ads advert advertisement adverts advertising comment comments disqus promoted sponsor sponsored".split())
 #: Share of a page's prose above which an element is no such part, if half is not enough: comments can
 #: outweigh the article beside them, and consent notices can be all the prose there is.
 SHARES = dict.fromkeys("comment comments disqus".split(), 0.999) | dict.fromkeys("consent cookie cookies gdpr".split(), 1.0)
@@ -47,9 +50,10 @@ HOLDERS = frozenset("article body center div html main section table tbody td tr
 #: An element of these kinds ends an open one of the same group.
 SELF_CLOSING = {t: g for g in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in g}
 
+# Quotes matter only right after an equals sign, as they do for browsers.
 _TOKEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[!?][^>]*(?:>|\Z))",
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|[!?][^>]*(?:>|\Z))",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -61,12 +65,17 @@ _MARKS = re.compile(r"[.,;:!?…。，、！？]")
 @dataclass(slots=True)
 class Element:
     tag: str
-    path: str
+    #: Numbers of the element and of its tag path within the page.
+    number: int
+    path: int
     parent: Element | None
-    aside: bool
+    aside: bool = False
     #: Whether its name, or being a form or header, speaks against it, and the share of prose that clears it.
-    doubtful: bool
-    share: float
+    doubtful: bool = False
+    share: float = 0.5
+    #: Whether it is, or lies in, an article element, and an article or main element.
+    in_article: bool = False
+    in_main: bool = False
 
 
 @dataclass(slots=True)
@@ -75,65 +84,88 @@ class Block:
     text: str
 
 
-def _opened(tag: str, rest: str, parent: Element | None) -> Element:
-    names = " ".join("".join(m) for m in _NAMES.findall(rest)) if rest else ""
-    words = {w.lower() for w in _NAME_WORD.findall(names)} & ASIDE_WORDS
-    doubtful = (
-        tag == "form"
-        or (tag not in ("html", "body", "main") and bool(words))
-        or ((tag == "header" or "header" in names.lower()) and not _ARTICLE_NAME.search(names) and not _within(parent, ("article", "main")))
-    )
-    aside = bool(parent and parent.aside) or tag in ASIDE
-    return Element(tag, f"{parent.path if parent else ''}/{tag}.{names}", parent, aside, doubtful, max((SHARES.get(w, 0.5) for w in words), default=0.5))
+class Page:
+    """Elements and text blocks of a page, both in page order, so that parents come before their children.
 
+    Blocks in elements that never hold an article are left out.
+    """
 
-def _within(element: Element | None, tags: tuple[str, ...]) -> bool:
-    while element and element.tag not in tags:
-        element = element.parent
-    return element is not None
-
-
-def blocks(page: str) -> list[Block]:
-    """Blocks of text outside elements that never hold an article, in page order."""
-    top, found, text, at = Element("html", "", None, False, False, 0.5), [], [], 0
-
-    def end_block() -> None:
-        if text and not top.aside:
+    def __init__(self, page: str) -> None:
+        self.top = Element("html", 0, 0, None)
+        self.elements = [self.top]
+        self.blocks: list[Block] = []
+        self.paths: dict[tuple[int, str, str], int] = {}
+        self.open: Counter[str] = Counter()
+        text: list[str] = []
+        at = 0
+        for token in _TOKEN.finditer(page):
+            text.append(page[at : token.start()])
+            at = token.end()
+            tag = (token[3] or "").lower()
+            if tag == "br":
+                text.append(" ")
+            if not tag or tag in INLINE:
+                continue
+            self._end_block(text)
+            if token[2]:
+                while self.open[tag] and self._close() != tag:
+                    pass
+            elif tag not in VOID:
+                if tag in SELF_CLOSING and self.top.tag in SELF_CLOSING[tag]:
+                    self._close()
+                self._enter(tag, token[4])
+        text.append(page[at:])
+        self._end_block(text)
+
+    def _end_block(self, text: list[str]) -> None:
+        if not self.top.aside:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                found.append(Block(top, joined))
+                self.blocks.append(Block(self.top, joined))
         text.clear()
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            text.append(page[at : token.start()])
-        at = token.end()
-        if not token[3]:
-            continue
-        tag = token[3].lower()
-        if tag in INLINE:
-            if tag == "br":
-                text.append(" ")
-            continue
-        end_block()
-        if token[2]:
-            element = top
-            while element.parent and element.tag != tag:
-                element = element.parent
-            if element.parent:
-                top = element.parent
-        elif tag not in VOID:
-            if tag in SELF_CLOSING and top.tag in SELF_CLOSING[tag] and top.parent:
-                top = top.parent
-            top = _opened(tag, token[4], top)
-    text.append(page[at:])
-    end_block()
-    return found
+    def _close(self) -> str:
+        tag = self.top.tag
+        self.open[tag] -= 1
+        self.top = self.top.parent
+        return tag
+
+    def _enter(self, tag: str, rest: str) -> None:
+        parent = self.top
+        names = " ".join("".join(m) for m in _NAMES.findall(rest)) if rest else ""
+        words = {w.lower() for w in _NAME_WORD.findall(names)} & (INNER_WORDS if parent.in_article else ASIDE_WORDS)
+        doubtful = (
+            tag == "form"
+            or (tag not in ("html", "body", "main") and bool(words))
+            or ((tag == "header" or "header" in names.lower()) and not _ARTICLE_NAME.search(names) and not parent.in_main)
+        )
+        path = self.paths.setdefault((parent.path, tag, names), len(self.paths) + 1)
+        share = max((SHARES.get(w, 0.5) for w in words), default=0.5)
+        in_article, in_main = parent.in_article or tag == "article", parent.in_main or tag in ("article", "main")
+        self.top = Element(tag, len(self.elements), path, parent, parent.aside or tag in ASIDE, doubtful, share, in_article, in_main)
+        self.elements.append(self.top)
+        self.open[tag] += 1
+
+    def totals(self, sizes: list[int]) -> list[int]:
+        """For each element the sum of ``sizes``, one for each block, over the blocks in it."""
+        sums = [0] * len(self.elements)
+        for block, size in zip(self.blocks, sizes):
+            sums[block.element.number] += size
+        for element in reversed(self.elements[1:]):
+            sums[element.parent.number] += sums[element.number]
+        return sums
+
+    def below(self, chosen: Callable[[Element], bool]) -> list[bool]:
+        """For each element whether it or one around it is chosen."""
+        found: list[bool] = []
+        for element in self.elements:
+            found.append(chosen(element) or (element.parent is not None and found[element.parent.number]))
+        return found
 
 
 def selected(found: list[Block]) -> list[bool]:
     """Which blocks lie on paths rich in text and punctuation."""
-    sums: dict[str, list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for block in found:
         own = sums.setdefault(block.element.path, [0, 0, 0])
         own[0] += 1
@@ -154,60 +186,40 @@ def _upwards(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def without_asides(found: list[Block]) -> list[Block]:
-    """The blocks outside doubtful elements, but for those that hold the article."""
-    if not any(e.doubtful for b in found for e in _upwards(b.element)):
-        return found
-    prose: dict[int, int] = {}
-    articles: dict[int, tuple[bool, int, Element]] = {}
-    total = 0
-    for block, rich in zip(found, selected(found)):
-        size = len(block.text) if rich and len(block.text) >= PROSE and _MARKS.search(block.text) else 0
-        total += size
-        for element in _upwards(block.element):
-            prose[id(element)] = prose.get(id(element), 0) + size
-            if element.tag in ("article", "main") and not element.doubtful:
-                free, length, _ = articles.get(id(element)) or (not any(e.doubtful for e in _upwards(element)), 0, element)
-                articles[id(element)] = free, length + len(block.text), element
+def drop_asides(page: Page) -> None:
+    """Leave out the blocks in doubtful elements, but for those that hold the article."""
+    if not any(e.doubtful for e in page.elements):
+        return
+    lengths = [len(b.text) for b in page.blocks]
+    rich = [n if r and n >= PROSE and _MARKS.search(b.text) else 0 for b, r, n in zip(page.blocks, selected(page.blocks), lengths)]
+    held, doubted = page.totals(lengths), page.below(lambda e: e.doubtful)
+    articles = [e for e in page.elements if e.tag in ("article", "main") and not e.doubtful and held[e.number]]
     if articles:
-        _, _, article = max(articles.values(), key=lambda a: a[:2])
-        holders = {id(e) for e in _upwards(article)}
+        article = max(articles, key=lambda e: (not doubted[e.number], held[e.number]))
+        holders = {e.number for e in _upwards(article)}
     else:
-        holders = {id(e) for b in found for e in _upwards(b.element) if prose[id(e)] > e.share * total}
-    return [b for b in found if not any(e.doubtful and id(e) not in holders for e in _upwards(b.element))]
+        prose = page.totals(rich)
+        holders = {e.number for e in page.elements if prose[e.number] > e.share * sum(rich)}
+    out = page.below(lambda e: e.doubtful and e.number not in holders)
+    page.blocks = [b for b in page.blocks if not out[b.element.number]]
 
 
-def main_text(page: str | None) -> str:
+def main_text(source: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none."""
-    found = without_asides(blocks(page or ""))
+    page = Page(source or "")
+    if page.blocks:
+        drop_asides(page)
+    found = page.blocks
     if not found:
         return ""
-    held: dict[int, int] = {}
-    total = 0
-    for block, rich in zip(found, selected(found)):
-        if rich:
-            total += len(block.text)
-            element: Element | None = block.element
-            while element:
-                held[id(element)] = held.get(id(element), 0) + len(block.text)
-                element = element.parent
+    sizes = [len(b.text) if rich else 0 for b, rich in zip(found, selected(found))]
+    held = page.totals(sizes)
     # From the block of most text upwards: the article element, else the first holder of most text.
-    element = max(found, key=lambda b: (held.get(id(b.element), 0), len(b.text))).element
-    article = None
-    while element:
-        if element.tag in HOLDERS and 2 * held.get(id(element), 0) > total:
-            article = article or element
-            if element.tag in ("article", "main"):
-                article = element
-                break
-        element = element.parent
-
-    def inside(element: Element | None) -> bool:
-        while element and element is not article:
-            element = element.parent
-        return element is not None
-
-    kept = [inside(b.element) for b in found]
+    start = max(found, key=lambda b: (held[b.element.number], len(b.text))).element
+    holders = [e for e in _upwards(start) if e.tag in HOLDERS and 2 * held[e.number] > sum(sizes)]
+    article = next((e for e in holders if e.tag in ("article", "main")), holders[0] if holders else None)
+    inside = page.below(lambda e: e is article)
+    kept = [inside[b.element.number] for b in found]
     # A title right before an article that is no element of its own kind belongs to it.
     first = kept.index(True) if True in kept else 0
     while article and article.tag not in ("article", "main") and first and found[first - 1].element.tag == "h1":

@@ -79,6 +79,27 @@ def test_wrappers_of_whole_pages_keep_their_article(holder, kind):
     assert html_text.main_text(page) == "\n".join(prose)
 
 
+PROSE = "A paragraph tells of the harbour, its boats, and the people who work there all year."
+
+
+@pytest.mark.parametrize("inner", [
+    f"<p data-x=it's>{PROSE}</p>", f"<p class=\"a\"\">{PROSE}</p>", f"<!-->{'<p>'}{PROSE}</p>", f"<!-- > -->{'<p>'}{PROSE}<!--->",
+    f"<section class=related-work><p>{PROSE}</p></section>", f"<p title = 'a > b'>{PROSE}</p>", f"<p a='b>{PROSE}</p>",
+])
+def test_stray_quotes_comments_and_names_lose_no_text(inner):
+    page = f"<body><nav><a href=x>Menu</a></nav><article><h1>Head</h1>{inner}<div class=comments><p>{PROSE}</div></article></body>"
+    assert html_text.main_text(page) == f"Head\n{PROSE}"
+
+
+def test_deeply_nested_pages_take_seconds():
+    import time
+
+    start = time.process_time()
+    assert html_text.main_text(f"<div><p>{PROSE}" * 50_000).count("\n") == 49_999
+    assert html_text.main_text("<div>" * 50_000 + f"<p>{PROSE}</section>" + "</div>" * 50_000) == PROSE
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("scan", [licenses.scan_licences, secrets.scan_secrets])
 def test_scans_take_odd_rows(spark, scan):
     assert scan(spark.createDataFrame(ODD, DOCS)).count() == len(ODD)
