@@ -107,8 +107,9 @@ def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     holders = docs.join(wanted.select("document").distinct(), _document(docs) == F.col("document"), "left_semi")
     texts = _lines(holders).select("document", F.xxhash64("line").alias("hash"), "line").join(wanted, ["hash", "document"], "left_semi")
     texts = stored(texts.groupBy("hash").agg(F.first("line").alias("line")), "candidate-lines")
-    # All lines of a group against its least, then those not connected with it against all others there.
-    held = group.where("hash != low").select("hash", "low").distinct()
+    # Each line against the least it shares a key with, then those not connected with the least of a
+    # group against all others there. Copies of one line are connected after the first step.
+    held = group.groupBy("hash").agg(F.min("low").alias("low")).where("hash != low")
     links = stored(_similar(held, texts), "line-links")
     connected = components(links)
     of_line = connected.select(F.col("node").alias("hash"), F.col("component").alias("part"))
