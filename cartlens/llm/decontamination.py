@@ -3,9 +3,10 @@
 The walk reads a passage word by word and, by a random bit per step and word, stays or moves on; it
 turns passages a few edits apart into sequences that agree in many places. Hashing a few places,
 many times over, brings such windows and benchmark items together, and the exact edit distance
-between them decides. Windows are as long as the items and start at every word; those with too few
-words of the benchmark cannot be near any item and are passed over. Items too short for an edit are
-searched as they are. Text written without spaces is read character by character.
+between them decides. Windows are as long as the items and start at every word. An item cut into more
+parts than it may have edits keeps one part whole, so windows without any such part cannot be near an
+item and are passed over. Items too short for an edit are searched as they are. Text written without
+spaces is read character by character.
 """
 
 from __future__ import annotations
@@ -66,6 +67,19 @@ def sample_keys(windows: np.ndarray) -> np.ndarray:
     return np.column_stack(keys)
 
 
+def most_edits(length: int) -> int:
+    """Words in which a window may differ from an item of this length."""
+    return length - int(np.ceil(SIMILARITY * length))
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` words in a row."""
+    runs = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        runs = mix(runs * np.uint64(31) + hashes[k : k + len(runs)])
+    return runs
+
+
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Word edit distance between equal rows of two arrays of equal shape."""
     n, length = a.shape
@@ -105,26 +119,40 @@ class LeakFinder:
             order = np.argsort(keys.reshape(-1), kind="stable")
             owners = np.repeat(np.arange(len(items)), keys.shape[1])[order]
             self.lengths[length] = _Items(np.array([n for n, _ in items]), words_of, keys.reshape(-1)[order], owners)
-        every = [i.words.reshape(-1) for i in self.lengths.values()]
-        self.vocabulary = np.unique(np.concatenate(every)) if every else np.zeros(0, np.uint64)
-        # Which words of the vocabulary items of each length have; the last place is any other word.
-        self.has = {n: np.append(np.isin(self.vocabulary, i.words), False) for n, i in self.lengths.items()}
+        # Parts of items by their size: their hashes, and for each length of item which of them it has.
+        self.parts: dict[int, tuple[np.ndarray, dict[int, np.ndarray]]] = {}
+        of_length = {length: self._parts(items.words) for length, items in self.lengths.items()}
+        for size in {size for size, _ in of_length.values()}:
+            same = {length: hashes for length, (s, hashes) in of_length.items() if s == size}
+            every = np.unique(np.concatenate(list(same.values())))
+            self.parts[size] = every, {length: np.isin(every, hashes) for length, hashes in same.items()}
+
+    @staticmethod
+    def _parts(items: np.ndarray) -> tuple[int, np.ndarray]:
+        """Size and hashes of one part more than the items, of one length, may have edits."""
+        number = most_edits(items.shape[1]) + 1
+        size = items.shape[1] // number
+        parts = items[:, : number * size].reshape(-1, size)
+        return size, np.unique(np.concatenate([run_hashes(part, size) for part in parts]))
+
+    def _starts(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each length of item with the places where windows of that length hold a part of one."""
+        for size, (every, by_length) in self.parts.items():
+            runs = run_hashes(hashes, size)
+            part = np.minimum(np.searchsorted(every, runs), len(every) - 1)
+            places = np.flatnonzero(every[part] == runs)
+            part = part[places]
+            for length, has in by_length.items():
+                starts = places[has[part]][:, None] - np.arange(length - size + 1)
+                yield length, np.unique(starts[starts >= 0])
 
     def find(self, words: Words) -> list[tuple[int, int, int, int, int]]:
         """Leaks (text, item, first word, last word + 1, distance), the nearest window of each item."""
         hashes, first, best = words.hashes(), words.first, {}
-        if not len(self.vocabulary) or not len(hashes):
-            return []
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        at[self.vocabulary[at] != hashes] = len(self.vocabulary)
         row = words.rows()
         last = first[1:][row]
-        for length, items in self.lengths.items():
-            if length > len(hashes):
-                continue
-            known = np.concatenate([[0], np.cumsum(self.has[length][at], dtype=np.int32)])
-            enough = known[length:] - known[:-length] >= np.ceil(SIMILARITY * length)
-            starts = np.flatnonzero(enough)
+        for length, starts in self._starts(hashes):
+            items = self.lengths[length]
             starts = starts[starts + length <= last[starts]]
             for part in np.array_split(starts, len(starts) // 4096 + 1) if len(starts) else []:
                 windows = hashes[part[:, None] + np.arange(length)]
@@ -138,7 +166,7 @@ class LeakFinder:
                 pair = np.unique(np.concatenate(pairs))
                 window, item = pair // len(items.words), pair % len(items.words)
                 distance = edit_distances(windows[window], items.words[item])
-                for i in np.flatnonzero(distance <= length - np.ceil(SIMILARITY * length)):
+                for i in np.flatnonzero(distance <= most_edits(length)):
                     start = int(part[window[i]])
                     text = int(row[start])
                     found = int(distance[i]), start - int(first[text]), length

@@ -101,6 +101,33 @@ def test_leaks_within_edit_distance(spark):
     assert decontamination.without_leaks(table, bench).count() == 20
 
 
+def test_leaks_match_every_window(spark):
+    random = np.random.default_rng(11)
+    items = [prose(random, n) for n in (3, 5, 8, 12, 12, 21)]
+    docs = []
+    for i in range(120):
+        item = items[i % 6]
+        changed = list(item)
+        for _ in range(random.integers(0, len(item) // 4 + 2)):
+            at, kind = random.integers(len(changed) + 1), random.integers(3)
+            changed[at : at + (kind != 0)] = prose(random, 1) if kind != 1 else []
+        docs.append((i, " ".join(prose(random, random.integers(0, 12)) + changed + prose(random, random.integers(0, 12))), "x"))
+
+    def near(words, item):
+        n = len(item)
+        windows = [words[s : s + n] for s in range(len(words) - n + 1)]
+        ids = {w: k for k, w in enumerate({*words, *item})}
+        rows = np.array([[ids[w] for w in window] for window in windows]).reshape(-1, n)
+        distances = decontamination.edit_distances(rows, np.tile([ids[w] for w in item], (len(rows), 1)))
+        return len(rows) and distances.min() <= decontamination.most_edits(n)
+
+    want = {(i, k) for i, text, _ in docs for k, item in enumerate(items) if near(text.split(), item)}
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(docs, DOCS), bench).collect()}
+    assert found == want and 60 < len(want) < 120
+    assert decontamination.find_leaks(spark.createDataFrame([], DOCS), bench).count() == 0
+
+
 def test_short_items_and_text_without_spaces(spark):
     question = "港口的船今天什么时候离开码头"
     docs = [(1, "Say: blue harbour lights, please", "x"), (2, "blue lights harbour", "x"), (3, f"他问{question}然后走了", "x"), (4, question, "x")]
