@@ -104,7 +104,8 @@ def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     # One place of each candidate line, so that only documents with such a place are read for texts.
     wanted = signed.join(group.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.min("document").alias("document"))
     wanted = stored(wanted, "wanted-lines")
-    holders = docs.join(wanted.select("document").distinct(), _document(docs) == F.col("document"), "left_semi")
+    own = docs.select("doc_id", "text")
+    holders = own.join(wanted.select("document").distinct(), _document(own) == F.col("document"), "left_semi")
     texts = _lines(holders).select("document", F.xxhash64("line").alias("hash"), "line").join(wanted, ["hash", "document"], "left_semi")
     texts = stored(texts.groupBy("hash").agg(F.first("line").alias("line")), "candidate-lines")
     # Each line against the least it shares a key with, then those not connected with the least of a

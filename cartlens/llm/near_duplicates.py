@@ -31,7 +31,7 @@ from cartlens.llm.wordhash import SPACES, Words, mix, word_pieces
 CHUNKS, SYMBOLS, BITS, ERRORS = 7, 5, 12, 1
 #: Most of the signature's parity bits that may differ between texts compared outside a component.
 #: At similarity 0.8 their number is 3.5 on average, with a standard deviation of 1.8.
-PARITY_ERRORS = 12
+PARITY_ERRORS = 13
 #: Words of 64 bits in the sketch of a set.
 SKETCH = 4
 
@@ -254,5 +254,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     repeated = marked.where("stays")
     whole = F.struct(*(docs[f"`{c}`"] for c in docs.columns))
-    once = docs.join(repeated, same(repeated)).groupBy("_id", "_digest").agg(F.first(whole).alias("row")).select("row.*")
+    once = docs.join(repeated, same(repeated)).groupBy(repeated["_id"], repeated["_digest"]).agg(F.first(whole).alias("row")).select("row.*")
     return docs.join(marked, same(marked), "left_anti").union(once)

@@ -113,7 +113,7 @@ def resample(docs: DataFrame, labels: DataFrame, kept_targets: float = KEPT_TARG
     the weight that the share ``kept_targets`` of the good texts reach. Returns the rows and
     columns of ``docs`` that stay, and ``log_weight``. Null and empty texts have no n-grams and
     weight 0; equal rows share one fate; without good texts all rows stay. Extra columns pass
-    through.
+    through; if one is called ``log_weight`` itself, it stays and the weight is not returned.
     """
     known = label_sample(labels, "quality").select("doc_id", F.col("quality").alias("_quality"))
     flagged = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
@@ -126,8 +126,8 @@ def resample(docs: DataFrame, labels: DataFrame, kept_targets: float = KEPT_TARG
     drawn = F.col("log_weight") - F.log(-F.log(chance))
     scores = stored(flagged.select("doc_id", "held", weight.alias("log_weight")).withColumn("drawn", drawn), "importance")
     least = scores.where("held").agg(F.percentile_approx("log_weight", F.lit(1 - kept_targets), F.lit(10_000))).first()[0]
-    weighed = docs.withColumn("log_weight", weight)
-    if least is None:
-        return weighed
-    cut = highest(scores, "drawn", scores.where(F.col("log_weight") >= least).count())
-    return weighed.where(drawn >= cut)
+    weighed = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), "doc_id", weight.alias("log_weight"))
+    if least is not None:
+        cut = highest(scores, "drawn", scores.where(F.col("log_weight") >= least).count())
+        weighed = weighed.where(drawn >= cut)
+    return weighed.select("row.*", *(["log_weight"] if "log_weight" not in docs.columns else []))

@@ -226,3 +226,17 @@ def test_odd_and_empty_tables(spark, rows):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(rows))
     for kept in (line_dedup.dedup_lines(docs), quality.resample(docs, labels)):
         assert kept.count() == len(rows)
+
+
+def test_extra_columns_keep_their_values(spark):
+    extra = ["_positions", "_document", "_id", "_digest", "log_weight", "document", "positions", "hash"]
+    docs = spark.createDataFrame([(1, "one line of six words here\nshort"), (2, "one line of six words here"), (3, None)], "doc_id long, text string")
+    docs = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in extra})
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    for kept, ids in (
+        (line_dedup.dedup_lines(docs), {1, 3}), (near_duplicates.drop_near_duplicates(docs), {1, 2, 3}),
+        (quality.resample(docs, labels), None), (decontamination.without_leaks(docs, spark.createDataFrame([(1, "six words here short")], "item_id long, text string")), {2, 3}),
+    ):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and (ids is None or {r.doc_id for r in rows} == ids)
+        assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in extra)
