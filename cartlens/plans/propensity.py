@@ -85,14 +85,15 @@ def score(model, sessions: DataFrame) -> DataFrame:
 
 
 def session_purchase_propensity(facts: DataFrame, cutoff=None, horizon_days: int = 7) -> DataFrame:
-    """Open sessions with their purchase probability, most likely first."""
+    """Open sessions with their purchase probability, most likely first; none without events."""
     cutoff = cutoff or default_cutoff(facts, horizon_days)
     sessions = session_features(facts.filter(F.col("event_time").isNotNull()))
+    result = ("user_id", "user_session", "views", "carts", "products", "last_event_at", "purchase_probability")
+    if cutoff is None:
+        return sessions.withColumn("purchase_probability", F.lit(None).cast("double")).select(*result)
     # The cutoff travels as wall-clock text, so no session time zone can shift it.
     boundary = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     past = sessions.filter(F.col("last_event_at") < boundary)
     open_sessions = sessions.filter((F.col("last_event_at") >= boundary) & (F.col("purchases") == 0))
     model = train(past)
-    return score(model, open_sessions).select(
-        "user_id", "user_session", "views", "carts", "products", "last_event_at", "purchase_probability"
-    ).orderBy(F.desc("purchase_probability"), "user_id", "user_session")
+    return score(model, open_sessions).select(*result).orderBy(F.desc("purchase_probability"), "user_id", "user_session")

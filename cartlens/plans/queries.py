@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlens.config import fresh_location
 from cartlens.operators import baskets, cleaning, integrity, light_star, quality, runlog, sketches, strict_star, topk
-from cartlens.plans import etl, loader, propensity, reports, sessions, star_reports
+from cartlens.plans import etl, loader, propensity, recommend, reports, sessions, star_reports
 from cartlens.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from cartlens.sources import csv_lines, tables
 from cartlens.sources.tables import read_shop_events
@@ -648,5 +648,10 @@ def approx_top_viewed_products(spark, data_dir, min_share: float = 0.0075, capac
 
 
 def session_purchase_propensity(spark, data_dir, horizon_days: int = 7):
-    """Open sessions scored by their chance to end in a purchase."""
-    return propensity.session_purchase_propensity(strict(spark, data_dir).facts, horizon_days=horizon_days)
+    """Open visits scored by their chance to end in a purchase, learnt from past visits."""
+    return propensity.session_purchase_propensity(tables.read_visit_events(spark, data_dir), horizon_days=horizon_days)
+
+
+def recommend_products(spark, data_dir, k: int = 10):
+    """Further products for each shopper, learnt from what all shoppers viewed, carted and bought."""
+    return recommend.recommend_products(strict(spark, data_dir).facts, k)

@@ -45,6 +45,11 @@ def read_known_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "known_products")
 
 
+def read_visit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events of visits, in which a purchase ends what came before it."""
+    return read_table(spark, data_dir, "visit_events")
+
+
 SHOP_TABLES = ("shop_events", "event_file_lines", "load_runs", "known_categories", "known_products")
 
 

@@ -104,6 +104,23 @@ def test_propensity_learns_from_earlier_sessions_for_later_ones(spark):
     assert auc > 0.75
 
 
+def test_propensity_of_held_out_visits(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from cartlens.sources import tables
+
+    visits = propensity.session_features(tables.read_visit_events(spark, sf001))
+    half = F.pmod(F.xxhash64("user_session"), F.lit(2)) == 0
+    scored = propensity.train(visits.where(half)).transform(visits.where(~half))
+    assert BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored) > 0.8
+
+
+def test_propensity_without_events_is_empty(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/visit_events.parquet")
+    none = propensity.session_purchase_propensity(events.limit(0))
+    assert none.count() == 0 and none.columns[-1] == "purchase_probability"
+
+
 def test_propensity_scores_are_probabilities(spark, sf001):
     out = q.session_purchase_propensity(spark, sf001)
     probs = [r.purchase_probability for r in out.collect()]
