@@ -30,8 +30,6 @@ SHORTEST = 5
 WALKS, SAMPLES, PLACES = 6, 8, 2
 #: Items held against all documents at once; more are taken block by block.
 BLOCK = 20_000
-#: Bytes of text searched at once: enough that each length of item finds many windows together.
-PIECE_BYTES = 1 << 22
 
 
 def walks(windows: np.ndarray, walk: int) -> np.ndarray:
@@ -198,7 +196,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def scan(batches: Iterator[pa.RecordBatch], ids: list = ids, finder: LeakFinder = finder) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at, _, words in word_pieces(characters_apart(batch.column(1)), NON_ALNUM, PIECE_BYTES):
+                for at, _, words in word_pieces(characters_apart(batch.column(1)), NON_ALNUM):
                     leaks = finder.find(words)
                     columns = [[batch.column(0)[at + t].as_py() for t, *_ in leaks], [ids[i] for _, i, *_ in leaks]]
                     columns += [[leak[k] for leak in leaks] for k in (2, 3, 4)]
@@ -215,7 +213,7 @@ def _is_clean(finder: LeakFinder, text: str) -> F.Column:
     @F.arrow_udf("boolean")
     def clean(texts: pa.Array) -> pa.Array:
         kept = np.ones(len(texts), bool)
-        for at, _, words in word_pieces(characters_apart(texts), NON_ALNUM, PIECE_BYTES):
+        for at, _, words in word_pieces(characters_apart(texts), NON_ALNUM):
             kept[[at + t for t, *_ in finder.find(words)]] = False
         return pa.array(kept)
 

@@ -29,7 +29,7 @@ END_OF_DOCUMENT = 2
 #: Most documents and most tokens of a group; a longer document is a group of its own.
 GROUP_DOCS, GROUP_TOKENS = 8192, 1 << 23
 #: Words that a worker learns before it forgets those it has not met again since the last time.
-MOST_WORDS = 200_000
+MOST_WORDS = 120_000
 
 # Words that lower-casing and splitting into runs of letters and of marks treats as the tokenizer does.
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-Þß-öø-ÿ!-&(-/:-@\[-`{-~]+")
