@@ -217,6 +217,21 @@ def test_nearest_vectors_recall(spark, scale):
     assert len(near) == 30 and np.mean([len(near[q] & exact[q]) / 10 for q in near]) >= 0.9
 
 
+def test_nearest_vectors_without_structure_and_with_copies(spark):
+    random = np.random.default_rng(8)
+    points = random.integers(-9, 10, (4000, 48)) * np.where(np.arange(4000) % 50 == 3, 3, 1)[:, None]
+    points[1000:1300] = points[1000]
+    rows = [(i, p.tolist()) for i, p in enumerate(points.astype(float))]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, 20)
+    near = {}
+    for r in found.collect():
+        near.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    for q in range(0, 4000, 20):
+        scores = points @ points[q]
+        best = [int(i) for i in np.argsort(-scores, kind="stable") if i != q][:20]
+        assert [near[q][i] for i in range(1, 21)] == [(i, scores[i]) for i in best]
+
+
 @pytest.mark.parametrize("rows", [ODD, []])
 def test_odd_and_empty_tables(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
