@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartlens.operators import quality
+from cartlens.operators import quality, strict_star
 from cartlens.operators.dense_ids import with_dense_ids
-from cartlens.schemas import POSITIONED_EVENT_SCHEMA
+from cartlens.schemas import EVENT_SCHEMA, POSITIONED_EVENT_SCHEMA
 
 START, END = dt.datetime(2019, 9, 1), dt.datetime(2019, 12, 31)
 
@@ -117,3 +117,20 @@ def test_dense_ids_any_size_any_ranges(spark, n, ranges):
     got = sorted(ids, key=lambda r: r.event_id)
     assert [r.event_id for r in got] == list(range(5, 5 + n))
     assert [(r.source_file, r.line_no) for r in got] == want
+
+
+def test_facts_numbered_by_place_follow_the_source_order(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_BITS", 3)
+    rows = [(f, n, "view", n % 7 if n % 5 else None) for f in ("b", "a") for n in range(1, 41)]
+    events = spark.createDataFrame(rows, "source_file string, line_no long, event_type string, user_id long")
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in EVENT_SCHEMA if f.name not in events.columns}
+    columns |= {"event_time": F.expr("timestamp_ntz '2019-10-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, line_no div 2)")}
+    columns |= {"product_id": F.lit(1).cast("long"), "price": F.lit(2.0), "user_session": F.concat("source_file", "line_no")}
+    flagged = quality.flag_rows(events.withColumns(columns), scope=["source_file"], places=True).localCheckpoint()
+    clean = quality.clean_strict(flagged)
+    order = [(r.source_file, r.line_no) for r in clean.orderBy("source_file", "line_no").collect()]
+    assert 60 < len(order) < 80
+    ids = {r.user_session: r.event_id for r in strict_star.facts_by_place(clean).collect()}
+    assert ids == {f"{f}{n}": i for i, (f, n) in enumerate(order, 1)}
+    within = {r.user_session: r.event_id for r in strict_star.facts_by_place(clean, ["source_file"]).collect()}
+    assert within == {f"{f}{n}": 1 + sum(x == (f, m) for x in order for m in range(n)) for f, n in order}
