@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.operators.dense_ids import materialise
+
 FEATURES = ("log_views", "log_carts", "has_cart", "log_products", "log_minutes")
 #: Parts that the events of one session are spread over when they meet its purchase time.
 SPREAD = 16
@@ -93,6 +95,8 @@ def session_purchase_propensity(facts: DataFrame, cutoff=None, horizon_days: int
         return sessions.withColumn("purchase_probability", F.lit(None).cast("double")).select(*result)
     # The cutoff travels as wall-clock text, so no session time zone can shift it.
     boundary = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    # Training reads the sessions several times, and the result reads them once more.
+    sessions = materialise(sessions, "sessions")
     past = sessions.filter(F.col("last_event_at") < boundary)
     open_sessions = sessions.filter((F.col("last_event_at") >= boundary) & (F.col("purchases") == 0))
     model = train(past)

@@ -125,3 +125,11 @@ def test_propensity_scores_are_probabilities(spark, sf001):
     out = q.session_purchase_propensity(spark, sf001)
     probs = [r.purchase_probability for r in out.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_propensity_result_reads_stored_sessions(spark, sf001):
+    from cartlens.sources import tables
+
+    scored = propensity.session_purchase_propensity(tables.read_visit_events(spark, sf001))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan and scored.count() > 0
