@@ -47,7 +47,7 @@ class Scratch:
 
     def materialise(self, df: DataFrame, label: str = "stage") -> DataFrame:
         path = self.new_path(label)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression="zstd")
         return self.spark.read.parquet(path)
 
     def remove(self) -> None:
@@ -68,7 +68,7 @@ def materialise(df: DataFrame, label: str = "stage", scratch: Scratch | None = N
         return scratch.materialise(df, label)
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/cartlens-{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 
@@ -107,14 +107,3 @@ def with_dense_ids(
     return out.withColumn(id_col, F.col("_start") + F.col("_offset") + pos).drop(
         "_mid", "_part", "_offset", "_start"
     )
-
-
-def with_ids_within(df: DataFrame, group: str, order: Sequence[str], id_col: str, scratch: Scratch | None = None) -> DataFrame:
-    """``df`` with ``id_col`` = 1, 2, ... following ``order``, starting again for each ``group``.
-
-    Ids run through all groups first and then lose what came before their group, so a group that
-    holds most rows is still spread over all tasks. The table of first ids has one row per group.
-    """
-    ids = with_dense_ids(df, [group, *order], id_col, scratch=scratch)
-    firsts = materialise(ids.groupBy(group).agg(F.min(id_col).alias("_first")), "first-ids", scratch)
-    return ids.join(firsts, group).withColumn(id_col, F.col(id_col) - F.col("_first") + 1).drop("_first")

@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from cartlens import schemas
 from cartlens.functions.quality import QualityRules
 from cartlens.operators import quality, runlog, strict_star
-from cartlens.operators.dense_ids import Scratch, materialise, with_ids_within
+from cartlens.operators.dense_ids import Scratch, materialise
 from cartlens.sources import csv_records
 from cartlens.sources.warehouse import Warehouse
 
@@ -291,7 +291,7 @@ def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules:
     """Clean, check and write the pending files; returns per-file end states (not yet logged)."""
     usable = todo.filter(F.col("error").isNull()).select("source_file", "run_id")
     rows = events.join(usable, "source_file", "left_semi")
-    flagged = materialise(quality.flag_rows(rows, rules, scope=["source_file"]), "load-flagged", scratch)
+    flagged = materialise(quality.flag_rows(rows, rules, ["source_file"], places=True), "load-flagged", scratch)
     clean = quality.clean_strict(flagged)
     reports = materialise(quality.quality_report_by(flagged, "source_file"), "load-reports", scratch)
 
@@ -327,7 +327,7 @@ def _load_batch(star: StarWarehouse, events: DataFrame, todo: DataFrame, rules:
         _first_per_key(dates.join(run_of, "source_file"), "date_key", list(schemas.DIM_DATE.fieldNames()) + ["source_file"]),
         star.visible("dim_date"), "date_key",
     )
-    facts = with_ids_within(strict_star.fact_rows(good), "source_file", ["line_no"], "event_no", scratch).join(run_of, "source_file")
+    facts = strict_star.facts_by_place(good, ["source_file"], "event_no").join(run_of, "source_file")
 
     new_rows = {"dim_category": ("category_id", new_categories), "dim_product": ("product_id", new_products), "dim_date": ("date_key", new_dates)}
     for table, (_, rows) in new_rows.items():
