@@ -34,3 +34,9 @@ def test_recommendations_beat_the_popularity_list(spark):
 
 def test_no_events_give_no_recommendations(spark):
     assert recommend.recommend_products(spark.createDataFrame([(None, 1, "view")], FACTS)).count() == 0
+
+
+def test_shoppers_who_know_most_products_get_further_ones(spark):
+    rows = [(1, p, "view") for p in range(150)] + [(2 + p % 9, p, "view") for p in range(165)]
+    found = recommend.recommend_products(spark.createDataFrame(rows, FACTS), 10).where("user_id = 1").collect()
+    assert sorted(r["rank"] for r in found) == list(range(1, 11)) and all(r.product_id >= 150 for r in found)
