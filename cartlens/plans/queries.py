@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlens.config import fresh_location
 from cartlens.operators import baskets, cleaning, integrity, light_star, quality, runlog, sketches, strict_star, topk
+from cartlens.operators.dense_ids import Scratch
 from cartlens.plans import etl, loader, propensity, recommend, reports, sessions, star_reports
 from cartlens.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from cartlens.sources import csv_lines, tables
@@ -571,16 +572,18 @@ def merge_new_categories(spark, data_dir):
 def merge_new_products(spark, data_dir):
     """Stored products plus unseen strict products; refused when a new product's category is
     neither stored nor among the newly built categories."""
-    s = strict(spark, data_dir)
-    stored = tables.read_known_products(spark, data_dir)
-    new_rows = runlog.unseen_rows(s.products, stored, "product_id")
-    parents = tables.read_known_categories(spark, data_dir).select("category_id").unionByName(
-        s.categories.select("category_id")
-    )
-    runlog.require_parents(new_rows, "category_id", parents, "category_id", "new products")
-    merged = runlog.insert_only_merge(stored, s.products, "product_id")
-    wh = _fresh_warehouse(spark, "merge_products")
-    wh.write(merged, "dim_product")
+    with Scratch(spark) as scratch:
+        # Each product's rows are cleaned once; the check and the merge read the small dimensions.
+        columns = [*POSITION_COLUMNS, "product_id", "category_id", "category_code", "brand", "price"]
+        clean = scratch.materialise(strict_events(spark, data_dir).select(*columns), "clean")
+        categories = scratch.materialise(strict_star.dim_category(clean), "categories")
+        products = scratch.materialise(strict_star.dim_product(clean, categories), "products")
+        stored = tables.read_known_products(spark, data_dir)
+        new_rows = runlog.unseen_rows(products, stored, "product_id")
+        parents = tables.read_known_categories(spark, data_dir).select("category_id").unionByName(categories.select("category_id"))
+        runlog.require_parents(new_rows, "category_id", parents, "category_id", "new products")
+        wh = _fresh_warehouse(spark, "merge_products")
+        wh.write(runlog.insert_only_merge(stored, products, "product_id"), "dim_product")
     return wh.read("dim_product")
 
 
