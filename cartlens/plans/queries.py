@@ -575,7 +575,8 @@ def merge_new_products(spark, data_dir):
     with Scratch(spark) as scratch:
         # Each product's rows are cleaned once; the check and the merge read the small dimensions.
         columns = [*POSITION_COLUMNS, "product_id", "category_id", "category_code", "brand", "price"]
-        clean = scratch.materialise(strict_events(spark, data_dir).select(*columns), "clean")
+        clean = quality.clean_strict(quality.flag_rows(raw_events(spark, data_dir), places=True))
+        clean = scratch.materialise(clean.select(*columns), "clean")
         categories = scratch.materialise(strict_star.dim_category(clean), "categories")
         products = scratch.materialise(strict_star.dim_product(clean, categories), "products")
         stored = tables.read_known_products(spark, data_dir)
