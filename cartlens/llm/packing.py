@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import TYPE_CHECKING
@@ -22,21 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 if TYPE_CHECKING:
-    from tokenizers import Encoding, Tokenizer
+    from tokenizers import Tokenizer
 
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 #: Most documents and most tokens of a group; a longer document is a group of its own.
 GROUP_DOCS, GROUP_TOKENS = 8192, 1 << 23
 #: Words that a worker learns before it forgets those it has not met again since the last time.
-MOST_WORDS = 120_000
+MOST_WORDS = 400_000
 
 # How many tokenizers split texts. It keeps runs of letters whole, and these normalizers leave lower-case ones as they are.
 _LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
-# Special tokens, and characters that only Python takes for white space.
-_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
+# A word of Latin letters, all in lower case and composed, and the signs behind it. An apostrophe may belong to letters.
+_LATIN = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+
+# Special tokens begin so.
+_SPECIAL = b"<|"
 
 
 class WordEncoder:
@@ -57,46 +61,61 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.for_letters = _for_letters(self.definition)
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> Encoding:
-        return self.tokenizer.encode(text, add_special_tokens=False)
+        vocabulary = self.tokenizer.get_vocab()
+        # Tokens that end a word, if the vocabulary tells them apart.
+        self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _encode_apart(self, words: list[str], tokenizer: Tokenizer) -> Iterator[bytes]:
         """The ids of each word, from one call for some hundred words."""
         for at in range(0, len(words), 500):
             part = words[at : at + 500]
             found = tokenizer.encode(" ".join(part), add_special_tokens=False)
-            # A word's ids are those of the tokens that begin in it.
-            begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-            cuts = (4 * np.searchsorted(begins, np.cumsum([0] + [len(w) + 1 for w in part]))).tolist()
-            ids = np.array(found.ids, np.uint32).tobytes()
-            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
-
-    def _learn(self, words: set[str]) -> None:
+            ids = np.array(found.ids, np.uint32)
+            if tokenizer is self.for_letters:
+                cuts = np.flatnonzero(self.closing[ids]) + 1
+            if tokenizer is not self.for_letters or len(cuts) != len(part):
+                # A word's ids are those of the tokens that begin in it.
+                begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(ids))
+                cuts = np.searchsorted(begins, np.cumsum([len(w) + 1 for w in part]))
+            raw, ends = ids.tobytes(), (4 * cuts).tolist()
+            yield from (raw[a:b] for a, b in zip([0, *ends], ends))
+
+    def _learn(self, words: set[bytes]) -> None:
         known = words & self.older.keys()
         self.words.update((w, self.older[w]) for w in known)
-        new = words - known
+        words -= known
         if self.for_letters:
-            letters = [w for w in new if w.isascii() and w.isalpha()]
-            self.words.update(zip(letters, self._encode_apart([w.lower() for w in letters], self.for_letters)))
-            new.difference_update(letters)
-        others = list(new)
-        self.words.update(zip(others, self._encode_apart(others, self.tokenizer)))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+            parts = {w: found.groups() for w in words if (found := _LATIN.fullmatch(w.decode().lower()))}
+            # Letters and the signs behind them have ids of their own, which other words share.
+            letters = {a for a, _ in parts.values()}
+            ids = {a: x for a in letters if (x := self.words.get(a.encode()))}
+            new = list(letters - ids.keys())
+            ids.update(zip(new, self._encode_apart(new, self.for_letters)))
+            signs = list({b for _, b in parts.values()} - {""})
+            signs = {"": b""} | dict(zip(signs, self._encode_apart(signs, self.tokenizer)))
+            self.words.update((w, ids[a] + signs[b]) for w, (a, b) in parts.items())
+            words -= parts.keys()
+        others = list(words)
+        self.words.update(zip(others, self._encode_apart([w.decode() for w in others], self.tokenizer)))
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each UTF-8 text."""
         if not hasattr(self, "tokenizer"):
             self._load()
         if len(self.words) > MOST_WORDS:
             self.older, self.words = self.words, {}
-        split = [None if any(x in t for x in _WHOLE) else t.split() for t in texts]
-        new = {w for words in split if words for w in words if w not in self.words}
+        # A tokenizer with a faster one for letters ignores case.
+        split = [None if _SPECIAL in t else (t.lower() if self.for_letters else t).split() for t in texts]
+        new = set().union(*(words for words in split if words)).difference(self.words)
         if new:
             self._learn(new)
         return [
-            np.array(self._encode(text).ids, np.uint32).tobytes() if words is None else b"".join(map(self.words.__getitem__, words))
+            np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+            if words is None
+            else b"".join(map(self.words.__getitem__, words))
             for text, words in zip(texts, split)
         ]
 
@@ -190,7 +209,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 part = batch.slice(at, 256)
                 ids = [
                     np.frombuffer(x + end, np.uint32).astype(np.uint16 if narrow else np.uint32).tobytes()
-                    for x in encoder([t or "" for t in part.column(1).to_pylist()])
+                    for x in encoder([t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()])
                 ]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

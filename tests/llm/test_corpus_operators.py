@@ -178,6 +178,21 @@ def test_packing_keeps_case_if_the_tokenizer_does(spark, tmp_path):
     assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == want
 
 
+def test_spellings_of_a_word_are_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    definition = Path(packing.default_tokenizer()).read_text(encoding="utf-8")
+    tokenizer, encoder, asked = Tokenizer.from_str(definition), packing.WordEncoder(definition), []
+    apart = encoder._encode_apart
+    monkeypatch.setattr(encoder, "_encode_apart", lambda words, by: asked.extend(words) or apart(words, by))
+    texts = ["harbour école", "Harbour, (HARBOUR) École. HARBOUR! harbour...", "École! it's e\u0301cole =\u0338 a\x85b\x1cc ΣΑΣ İ"]
+    for text in texts:
+        (ids,) = encoder([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked.count("harbour") == asked.count("école") == 1
+    assert not {"harbour,", "harbour!", "école."} & set(asked)
+
+
 def test_toxicity_on_held_out_texts(spark):
     random = np.random.default_rng(4)
     rows = []
