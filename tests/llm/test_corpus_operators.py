@@ -91,6 +91,21 @@ def test_lines_with_up_to_three_edited_words_are_found(spark):
     assert len(want) > 400 and {i for i, *_ in pairs if 1000 + i not in left} == want
 
 
+def test_lines_with_a_common_passage(spark, monkeypatch):
+    """Only a few pairs of different lines are compared, and every near copy among them is found."""
+    random = np.random.default_rng(12)
+    passage = [f"{a}{b}{c}" for a, b, c in zip(prose(random, 16), prose(random, 16), prose(random, 16))]
+    own = [[f"{a}{b}" for a, b in zip(prose(random, 14), prose(random, 14))] for _ in range(300)]
+    docs = [(i, " ".join(passage + words), "x") for i, words in enumerate(own)]
+    docs += [(1000 + i, " ".join(passage + edited(random, words, 1 + i % 3)), "x") for i, words in enumerate(own[:60])]
+    docs += [(2000 + i, " ".join(passage + prose(random, 1)), "x") for i in range(60)]
+    compared, similar = [], line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, texts: compared.append(pairs.count()) or similar(pairs, texts))
+    left = {r.doc_id for r in line_dedup.dedup_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert left == {*range(300), 2000}
+    assert sum(compared) < 20 * len(docs)
+
+
 def test_leaks_within_edit_distance(spark):
     random = np.random.default_rng(2)
     items = [prose(random, n) for n in (12, 20, 35)]
